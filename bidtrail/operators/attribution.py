@@ -13,7 +13,6 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import in_euros
 from bidtrail.functions.traffic import inferred_source, is_focus, source_votes
 from bidtrail.operators.columns import ATTRIBUTED_COLUMNS, LOT
-from bidtrail.operators.listings import listed_categories
 from bidtrail.operators.lists import with_euro_rate
 from bidtrail.operators.relational import fan_out, fill_missing, lookup
 from bidtrail.settings import TrafficSources
@@ -62,13 +61,10 @@ def first_sources(bids: DataFrame, traffic: TrafficSources, per_house: bool = Fa
     )
 
 
-def attribute(
-    bids: DataFrame, listings: DataFrame, rates: DataFrame, traffic: TrafficSources, per_house: bool = False
-) -> DataFrame:
-    """Fill in unknown sources and add `bidder_source`, the euro hammer price and the portal category.
+def credit_sources(bids: DataFrame, traffic: TrafficSources, per_house: bool = False) -> DataFrame:
+    """Fill in unknown sources, and add the `bidder_source` that earns each bid.
 
-    A user who first came to a lot through the focus source is credited to it for all their bids there. A bid
-    appears once per listing of its lot.
+    A user who first came to a lot through the focus source is credited to it for all their bids there.
     """
     visit = ["lot_id", *_user_key(per_house)]
     changes = (
@@ -76,16 +72,22 @@ def attribute(
         .where("recredited_rows > 0 OR assumed_source IS NOT NULL")
         .selectExpr(*visit, "assumed_source", "IF(recredited_rows > 0, first_source, NULL) AS new_credit")
     )
-    listed = fan_out(bids.drop("category_name"), listed_categories(listings), LOT)
-    return (
-        with_euro_rate(lookup(listed, changes, visit), rates)
-        .withColumns(
-            assigned(
-                bidder_source="coalesce(new_credit, traffic_source, assumed_source)",
-                traffic_source="coalesce(traffic_source, assumed_source)",
-                has_entered_match="match_type IN ('strict', 'relaxed')",
-                hammer_price_eur=in_euros("hammer_price"),
-            )
-        )
-        .selectExpr(*ATTRIBUTED_COLUMNS)
+    sources = assigned(
+        bidder_source="coalesce(new_credit, traffic_source, assumed_source)",
+        traffic_source="coalesce(traffic_source, assumed_source)",
+    )
+    return lookup(bids, changes, visit).withColumns(sources).drop("assumed_source", "new_credit")
+
+
+def with_lot_details(
+    credited: DataFrame, lots: DataFrame, houses: DataFrame, listed_categories: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """Give credited bids their lot, house and euro hammer price, once for each listing of the lot."""
+    listed_lots = lookup(fan_out(lots, listed_categories, LOT), houses, ["house_id"])
+    details = assigned(
+        is_client="match_type = 'winning' OR is_client",
+        has_entered_match="match_type IN ('strict', 'relaxed')",
+        hammer_price_eur=in_euros("hammer_price"),
     )
+    bids = with_euro_rate(lookup(credited, listed_lots, LOT, "inner"), rates)
+    return bids.withColumns(details).selectExpr(*ATTRIBUTED_COLUMNS)

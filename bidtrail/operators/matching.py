@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import assigned
 from bidtrail.functions.times import second_of
-from bidtrail.operators.columns import BID, LOT, LOT_BID_COLUMNS
-from bidtrail.operators.relational import keep_first, lookup
+from bidtrail.operators.columns import BID, LOT
+from bidtrail.operators.relational import fan_out, keep_first, lookup, stack
 
 MATCH_COLUMNS = [
     "house_id",
@@ -36,27 +36,28 @@ SALE_BID_COLUMNS = [
     "session_id",
     "event_ts",
 ]
+# Without a sale, a bid tells nothing unless it can be followed to a browser session.
+_IS_OF_USE = "session_id IS NOT NULL OR hammer_price IS NOT NULL"
 
 
-def lots_with_bids(lots: DataFrame, clean_bids: DataFrame, houses: DataFrame) -> DataFrame:
-    """Lots beside each of their tracked bids. A row needs a sale or a browser session to be of any use."""
-    named_lots = lookup(lots, houses.select("house_id", "house_name"), ["house_id"])
-    bids = clean_bids.drop("house_name")
-    # An outer join from lots to bids could not be split for a lot with very many bids; an inner join can.
-    tracked = named_lots.join(bids, LOT).where("session_id IS NOT NULL OR hammer_price IS NOT NULL")
-    sold = named_lots.where("hammer_price IS NOT NULL")
-    untracked = sold.join(bids.select(*LOT).distinct(), LOT, "left_anti")
-    return tracked.unionByName(untracked, allowMissingColumns=True).selectExpr(*LOT_BID_COLUMNS)
+def bids_with_lots(bids: DataFrame, lots: DataFrame) -> DataFrame:
+    """The tracked bids on the given lots, each with its lot's columns."""
+    return lots.join(bids, LOT).where(_IS_OF_USE)
 
 
-def match_bids(lot_bids: DataFrame, entered_bids: DataFrame, tolerance_seconds: int) -> DataFrame:
+def lots_with_bids(lots: DataFrame, bids: DataFrame) -> DataFrame:
+    """Like `bids_with_lots`, and one row for each sold lot that has no tracked bid."""
+    return fan_out(lots, bids, LOT).where(_IS_OF_USE)
+
+
+def match_bids(first_bids: DataFrame, entered_bids: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Tie each tracked bid to one entered bid of the same lot and amount, adding its id, user and type.
 
     The match is 'strict' if the two clocks agree within the tolerance, 'relaxed' if the record is merely the
     nearest in time, and 'unmatched' if the house has no such amount. Ties go to the first id in text order.
     There is one tracked bid per lot and amount, so an entered bid is a candidate at most once.
     """
-    tracked = lot_bids.where("url IS NOT NULL")
+    tracked = first_bids.where("url IS NOT NULL")
     candidates = (
         tracked.select(*BID, "event_ts")
         .join(entered_bids, BID)
@@ -70,13 +71,13 @@ def match_bids(lot_bids: DataFrame, entered_bids: DataFrame, tolerance_seconds:
     return tracked.join(best, BID, "left").withColumn("match_type", F.expr(match_type))
 
 
-def sale_bids(lot_bids: DataFrame, clean_bids: DataFrame, default_currency: str) -> DataFrame:
+def sale_bids(lot_bids: DataFrame, first_bids: DataFrame, default_currency: str) -> DataFrame:
     """Where the tracker saw no lot page, the recorded sale as a bid of match type 'winning'.
 
     Houses do not record their currency, so the row is made once in each currency that the house's tracked
     bids came in.
     """
-    currencies = clean_bids.where("currency IS NOT NULL").select("house_id", "currency").distinct()
+    currencies = first_bids.where("currency IS NOT NULL").select("house_id", "currency").distinct()
     return lookup(lot_bids.where("url IS NULL").drop("currency"), currencies, ["house_id"]).withColumns(
         assigned(
             amount="hammer_price",
@@ -87,3 +88,9 @@ def sale_bids(lot_bids: DataFrame, clean_bids: DataFrame, default_currency: str)
             is_client="true",
         )
     )
+
+
+def identified(matches: DataFrame, sales: DataFrame) -> DataFrame:
+    """Matched bids and sale bids together. Their lots' columns stay behind, to keep the next shuffles light."""
+    seen = ["url", "currency", "traffic_source", "session_id", "event_ts"]
+    return stack(matches, sales).selectExpr(*BID, *seen, "entered_bid_id", "user_id", "bid_type", "match_type")

@@ -54,13 +54,13 @@ def fill_missing(rows: DataFrame, column: str, facts: DataFrame, keys: Sequence[
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join on non-null keys in which either side may hold the hot key.
+    """A left join from rows with unique keys to any number of partners each.
 
-    Spark can split only the left side of a left join. Here keys without a partner get a blank one, so that
-    an inner join, which splits on both sides, loses no row.
+    Spark cannot split the right side of a left join, so this takes the inner join, which it can split, and
+    adds the rows without a partner.
     """
-    lonely = lookup(rows.select(*keys).distinct(), partners.select(*keys).distinct(), keys, "left_anti")
-    return rows.join(stack(partners, lonely), list(keys))
+    lonely = rows.join(partners.select(*keys).distinct(), list(keys), "left_anti")
+    return stack(rows.join(partners, list(keys)), lonely)
 
 
 def stack(*tables: DataFrame) -> DataFrame:

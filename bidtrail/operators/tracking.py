@@ -13,7 +13,6 @@ from bidtrail.functions.times import month_of, month_start, within
 from bidtrail.functions.traffic import resolved_program
 from bidtrail.functions.urls import lot_in_url
 from bidtrail.operators.columns import BID, LOT
-from bidtrail.operators.listings import listed_categories
 from bidtrail.operators.relational import fill_missing, keep_first, lookup
 from bidtrail.settings import HouseAlias, Period
 
@@ -96,9 +95,9 @@ def merge_first_bids(stored: DataFrame, candidates: DataFrame, delivery: DataFra
     return lookup(stored, touched, LOT, "left_anti").unionByName(decided)
 
 
-def with_house_and_category(bids: DataFrame, houses: DataFrame, listings: DataFrame) -> DataFrame:
+def with_house_and_category(bids: DataFrame, houses: DataFrame, listed_categories: DataFrame) -> DataFrame:
     """Add the house's name and client flag, and one portal category however often the lot was listed."""
-    categories = listed_categories(listings).groupBy(*LOT).agg(*named(category_name="max(category_name)"))
+    categories = listed_categories.groupBy(*LOT).agg(*named(category_name="max(category_name)"))
     return lookup(lookup(bids, houses, ["house_id"]), categories, LOT)
 
 

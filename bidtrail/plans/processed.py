@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bidtrail.operators import attribution, listings, matching, sales, wins
-from bidtrail.operators.relational import stack
+from bidtrail.operators.columns import LOT_BID_COLUMNS
+from bidtrail.operators.relational import lookup
 from bidtrail.plans import raw
 from bidtrail.plans.run import Run, table
 
@@ -13,15 +14,9 @@ from bidtrail.plans.run import Run, table
 @table(cluster_by=["lot_id", "house_id"])
 def lots_with_tracked_bids(run: Run) -> DataFrame:
     """The period's tracked or sold lots, once for each of their tracked bids."""
-    return matching.lots_with_bids(
-        run.rows(raw.extract_auction_lots), run.rows(raw.clean_tracked_bids), run.rows(raw.houses)
-    )
-
-
-@table()
-def lot_bids(run: Run) -> DataFrame:
-    """What matching needs of the lots and their tracked bids; attribution looks the category up anew."""
-    return run.shared_without(lots_with_tracked_bids, "category_name", "lot_end_ts")
+    lots, bids = run.all_shared(raw.extract_auction_lots, raw.clean_tracked_bids)
+    named_lots = lookup(lots, run.rows(raw.houses).drop("is_client"), ["house_id"])
+    return matching.lots_with_bids(named_lots, bids.drop("house_name")).selectExpr(*LOT_BID_COLUMNS)
 
 
 def recorded_bids(run: Run) -> DataFrame:
@@ -33,33 +28,42 @@ def recorded_bids(run: Run) -> DataFrame:
 
 @table()
 def matched_bids(run: Run) -> DataFrame:
-    """Each tracked bid with the house's own record of it."""
-    return matching.match_bids(run.rows(lot_bids), recorded_bids(run), run.settings.match_tolerance_seconds)
+    """Each tracked bid on the period's lots, with the house's own record of it."""
+    tracked = run.shared(raw.first_tracked_bids)
+    matches = matching.match_bids(tracked, recorded_bids(run), run.settings.match_tolerance_seconds)
+    return matching.bids_with_lots(matches, run.rows(raw.extract_auction_lots))
 
 
 @table()
 def sale_bids(run: Run) -> DataFrame:
     """The recorded sale as a bid, for each sold lot that the tracker missed."""
-    return matching.sale_bids(
-        run.rows(lot_bids), run.rows(raw.clean_tracked_bids), run.settings.default_currency
-    )
+    lots, tracked = run.all_shared(raw.extract_auction_lots, raw.first_tracked_bids)
+    return matching.sale_bids(matching.lots_with_bids(lots, tracked), tracked, run.settings.default_currency)
 
 
 @table()
 def identified_bids(run: Run) -> DataFrame:
     """All bids with their user, as far as one is known."""
-    return stack(run.rows(matched_bids), run.rows(sale_bids)).drop("gap_seconds")
+    run.all_shared(raw.extract_auction_lots, raw.first_tracked_bids)
+    return matching.identified(run.rows(matched_bids), run.rows(sale_bids))
+
+
+@table()
+def lot_listings(run: Run) -> DataFrame:
+    """The portal category of each listing under which a lot's bids are reported."""
+    listed = run.rows(raw.combine_listings)
+    if run.settings.latest_listing_only:
+        listed = listings.latest_per_lot(listed)
+    return listings.listed_categories(listed)
 
 
 @table(cluster_by=["lot_id", "house_id"])
 def attributed_bids(run: Run) -> DataFrame:
     """Tracked bids and untracked sales with their user, each credited to a traffic source."""
-    settings = run.settings
-    listed = run.rows(raw.combine_listings)
-    if settings.latest_listing_only:
-        listed = listings.latest_per_lot(listed)
-    bids, rates = run.shared(identified_bids), run.rows(raw.currency_rates)
-    return attribution.attribute(bids, listed, rates, settings.traffic, settings.users_per_house)
+    bids, listed = run.all_shared(identified_bids, lot_listings)
+    credited = attribution.credit_sources(bids, run.settings.traffic, run.settings.users_per_house)
+    lots, houses, rates = map(run.rows, [raw.extract_auction_lots, raw.houses, raw.currency_rates])
+    return attribution.with_lot_details(credited, lots, houses, listed, rates)
 
 
 @table(cluster_by=["lot_id", "house_id"])

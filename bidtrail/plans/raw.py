@@ -96,7 +96,7 @@ def placed_bids(run: Run) -> DataFrame:
 @table()
 def extract_tracked_bids(run: Run) -> DataFrame:
     """The bids that the tracker saw, repeats included, with their house, lot and amount."""
-    return tracking.fill_lots(run.rows(placed_bids))
+    return tracking.fill_lots(run.shared(placed_bids))
 
 
 @table()
@@ -114,9 +114,8 @@ def first_tracked_bids(run: Run) -> DataFrame:
 @table(cluster_by=["lot_id", "house_id"])
 def clean_tracked_bids(run: Run) -> DataFrame:
     """The earliest tracked bid per house, lot and amount, with house name and portal category."""
-    return tracking.with_house_and_category(
-        run.shared(first_tracked_bids), run.rows(houses), run.rows(combine_listings)
-    )
+    listed = listings.listed_categories(run.rows(combine_listings))
+    return tracking.with_house_and_category(run.shared(first_tracked_bids), run.rows(houses), listed)
 
 
 @table()

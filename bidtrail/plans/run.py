@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtrail.session import prepare, scratch_folder
+from bidtrail.session import in_parallel, prepare, scratch_folder
 from bidtrail.settings import DEFAULTS, Settings
 from bidtrail.sources.files import FileSources
 from bidtrail.sources.folders import Folder
@@ -84,10 +84,9 @@ class Run:
             self.adopt(table, self.rows(table).checkpoint())
         return self.rows(table)
 
-    def shared_without(self, table: Table, *columns: str) -> DataFrame:
-        """Like `shared`, but spares the work behind the named columns, and so serves this caller only."""
-        rows = self.rows(table).drop(*columns)
-        return rows if self.has(table) else rows.checkpoint()
+    def all_shared(self, *tables: Table) -> list[DataFrame]:
+        """`shared` for tables that do not depend on each other, computed side by side."""
+        return in_parallel(self.spark, self.shared, tables)
 
     def store(self, table: Table, **notes: Any) -> DataFrame:
         """Create or replace the table in the warehouse, and use the stored rows from now on."""
