@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import named
 from bidtrail.functions.traffic import majority_source, source_votes
+from bidtrail.models.linear import weighted_sum
 from bidtrail.models.splits import IS_TRAINING, data_split
 from bidtrail.operators.tracking import IS_BID
 from bidtrail.settings import TrafficSources
@@ -29,16 +30,16 @@ def score_sessions(events: DataFrame, traffic: TrafficSources) -> DataFrame:
     """
     events = events.where("session_id IS NOT NULL").withColumn("signals", F.expr(_SIGNALS))
     counts = [F.count_if(F.array_contains("signals", signal)) for signal in _common_signals(events)]
-    features = F.transform(F.array(F.count("*"), *counts), F.log1p)
+    features = {f"feature_{number}": F.log1p(count) for number, count in enumerate([F.count("*"), *counts])}
     sessions = (
         events.groupBy("session_id")
-        .agg(*source_votes(traffic), *named(has_bid=f"any({IS_BID})", features=features))
+        .agg(*source_votes(traffic), *named(has_bid=f"any({IS_BID})", **features))
         .where("has_bid")
-        .select("session_id", majority_source(traffic).alias("known_source"), "features")
+        .withColumn("known_source", majority_source(traffic))
+        .drop("first_source")
         .withColumn("data_split", data_split("session_id", "known_source"))
         .withColumn("label", (F.col("known_source") == traffic.focus).cast("double"))
         .checkpoint()
-        .withColumn("features", array_to_vector("features"))
     )
 
     training = sessions.where(IS_TRAINING)
@@ -47,8 +48,9 @@ def score_sessions(events: DataFrame, traffic: TrafficSources) -> DataFrame:
         # Without examples of both kinds there is nothing to tell apart.
         probability = F.lit(0.5 if focus_share is None else focus_share)
     else:
-        sessions = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-3).fit(training).transform(sessions)
-        probability = vector_to_array("probability")[1]
+        examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+        model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-3).fit(examples)
+        probability = 1 / (1 + F.exp(-weighted_sum(list(features), model.coefficients.toArray(), model.intercept)))
     return sessions.select("session_id", "known_source", "data_split", probability.alias("focus_probability"))
 
 

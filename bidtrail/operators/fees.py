@@ -16,7 +16,7 @@ from bidtrail.functions.times import month_of
 from bidtrail.functions.traffic import is_focus
 from bidtrail.operators.columns import HOUSE_MONTH
 from bidtrail.operators.funnel import in_reported_months
-from bidtrail.operators.relational import side_by_side, stack
+from bidtrail.operators.relational import not_among, side_by_side, stack
 from bidtrail.operators.wins import IS_WIN
 from bidtrail.settings import FeeCalendar, Period, TrafficSources, ValueTiers
 
@@ -83,8 +83,7 @@ def calendar_gaps(fees: DataFrame, pricing: DataFrame, period: Period, calendar:
     nothing = "CAST(0 AS DECIMAL(38, 4))"
     charges = assigned(month_hammer=nothing, month_hammer_eur=nothing, fee_eur=f"CAST({fee} AS DECIMAL(38, 2))")
     return (
-        billable_months(pricing, period, calendar)
-        .join(fees, HOUSE_MONTH, "left_anti")
+        not_among(billable_months(pricing, period, calendar), fees, HOUSE_MONTH)
         .join(names, "house_id", "left")
         .join(pricing, "house_id", "left")
         .withColumns(charges)

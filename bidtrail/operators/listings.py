@@ -9,7 +9,7 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import parse_id
 from bidtrail.functions.times import within
 from bidtrail.functions.urls import last_segment
-from bidtrail.operators.relational import keep_last, lookup
+from bidtrail.operators.relational import among, keep_last
 from bidtrail.settings import Period
 
 LISTING_COLUMNS = [
@@ -32,7 +32,7 @@ def listings_of_store(
     """One store's listings for the given houses, created in the period. `lot_ref` is the url's last part."""
     created = listings.where((F.col("store") == store) & within("created_ts", period))
     return (
-        lookup(created, houses, ["house_id"], "left_semi")
+        among(created, houses, ["house_id"])
         .join(categories, "category_id", "left")
         .withColumn("lot_ref", last_segment("url"))
         .selectExpr(*LISTING_COLUMNS)

@@ -47,6 +47,16 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`, compared as in `lookup`."""
+    return lookup(rows, others.selectExpr(*keys), keys, "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`, compared as in `lookup`."""
+    return lookup(rows, others.selectExpr(*keys), keys, "left_anti")
+
+
 def fill_missing(rows: DataFrame, column: str, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Take `column` from `facts` where a row lacks it. Rows that have it skip the join and its shuffle."""
     filled = lookup(rows.where(f"{column} IS NULL").drop(column), facts, keys)

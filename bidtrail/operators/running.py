@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidtrail.operators.relational import lookup
+from bidtrail.operators.relational import among, lookup, not_among
 
 MAX_ROWS_PER_WINDOW = 500_000
 
@@ -33,7 +33,7 @@ def with_earlier_max(
 
     # Slice borders come from a sample, so they are fixed before they are used twice.
     sliced = (
-        lookup(rows, large, keys, "left_semi")
+        among(rows, large, keys)
         .repartitionByRange(*keys, *order)
         .withColumn("slice", F.spark_partition_id())
         .checkpoint()
@@ -46,7 +46,7 @@ def with_earlier_max(
     )
     in_slices = F.greatest(name, _earlier_max(column, slice_keys, order))
     large_rows = lookup(sliced, inherited, slice_keys).withColumn(name, in_slices).drop("slice")
-    return lookup(rows, large, keys, "left_anti").withColumn(name, in_one_window).unionByName(large_rows)
+    return not_among(rows, large, keys).withColumn(name, in_one_window).unionByName(large_rows)
 
 
 def _earlier_max(column: str, keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from bidtrail.functions.times import month_of, month_start, within
 from bidtrail.functions.traffic import resolved_program
 from bidtrail.functions.urls import lot_in_url
 from bidtrail.operators.columns import BID, LOT
-from bidtrail.operators.relational import fill_missing, keep_first, lookup
+from bidtrail.operators.relational import among, fill_missing, keep_first, lookup, not_among
 from bidtrail.settings import HouseAlias, Period
 
 IS_BID = "event_category = 'bid' AND event_action = 'placed'"
@@ -89,10 +89,10 @@ def merge_first_bids(stored: DataFrame, candidates: DataFrame, delivery: DataFra
     A delivery can move the bids of a label from one of that label's lots, or from no lot, to another. So
     exactly those lots are decided anew, which also brings back any bid that a moved one had displaced.
     """
-    relabelled = lookup(candidates, delivery.select(*LABEL).distinct(), LABEL, "left_semi")
+    relabelled = among(candidates, delivery.select(*LABEL).distinct(), LABEL)
     touched = relabelled.selectExpr("explode(array(lot_id, NULL)) AS lot_id", "house_id").distinct()
-    decided = first_bids(lookup(fill_lots(candidates), touched, LOT, "left_semi"))
-    return lookup(stored, touched, LOT, "left_anti").unionByName(decided)
+    decided = first_bids(among(fill_lots(candidates), touched, LOT))
+    return not_among(stored, touched, LOT).unionByName(decided)
 
 
 def with_house_and_category(bids: DataFrame, houses: DataFrame, listed_categories: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import in_euros
 from bidtrail.operators.columns import LOT
 from bidtrail.operators.lists import with_euro_rate
-from bidtrail.operators.relational import keep_first, lookup
+from bidtrail.operators.relational import among, keep_first, lookup
 
 IS_WIN = "winning_sign = 'win'"
 
@@ -63,7 +63,7 @@ def _best_claims(sold: DataFrame) -> DataFrame:
 def _losing_bids(sold: DataFrame) -> DataFrame:
     """Bids below the hammer price lose on any lot; only the few that reach it need a look at their lot."""
     unnamed = sold.where(f"NOT {_IS_NAMED} AND {_IS_PLAUSIBLE}")
-    overruled = lookup(unnamed.where(_REACHES_HAMMER), _lots_with_named_bid(sold), LOT, "left_semi")
+    overruled = among(unnamed.where(_REACHES_HAMMER), _lots_with_named_bid(sold), LOT)
     return unnamed.where(f"NOT {_REACHES_HAMMER}").unionByName(overruled)
 
 

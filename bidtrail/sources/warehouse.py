@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,15 +55,14 @@ class StoredTable:
         column = self.spec.partition_by
         if column is None:
             raise ValueError(f"table {self.spec.name} is not partitioned")
-        before = self.folder.names()
-        written = Observation()
-        rows = self._arrange(rows.where(F.col(column).isin(list(ids))))
-        writer = rows.observe(written, F.collect_set(column).alias("ids")).write
+        partitions = [self.folder / f"{column}={value:d}" for value in ids]
+        old_files = [partition.names() for partition in partitions]
+        writer = self._arrange(rows.where(F.col(column).isin(list(ids)))).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite", column)
         # A dynamic overwrite passes over partitions that receive no rows, which would keep their old ones.
-        for emptied in set(ids) - set(written.get["ids"]):
-            if (name := f"{column}={emptied}") in before:
-                rows.drop(column).limit(0).write.parquet((self.folder / name).path, "overwrite")
+        for partition, files in zip(partitions, old_files):
+            if files and partition.names() == files:
+                rows.drop(column).where("false").write.parquet(partition.path, "overwrite")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if keys := self.spec.cluster_by:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidtrail.operators.relational import keep_last, lookup
+from bidtrail.operators.relational import keep_last, not_among
 from bidtrail.sources.batches import BatchTable
 from bidtrail.sources.folders import Folder
 from bidtrail.sources.warehouse import StoredTable, TableSpec, Warehouse
@@ -44,7 +44,7 @@ class UpsertTable:
             return stored.read()
         changed = self.changes.read_numbered(batches)
         changed = (keep_last(changed, self.keys, ["batch"]) if len(batches) > 1 else changed).drop("batch")
-        return lookup(stored.read(), changed, self.keys, "left_anti").unionByName(changed)
+        return not_among(stored.read(), changed, self.keys).unionByName(changed)
 
     def _unfolded(self, stored: StoredTable) -> list[int]:
         return [batch for batch in self.changes.batches() if batch > last_batch(stored)]
@@ -69,7 +69,7 @@ class DistinctRows:
         if earlier_batches:
             first, last = rows.agg(F.min(self.time) - self.reach, F.max(self.time) + self.reach).first()
             earlier = earlier.where(F.col(self.time).between(first, last))
-            unseen = lookup(unseen, earlier, rows.columns, "left_anti")
+            unseen = not_among(unseen, earlier, rows.columns)
         self.table.put(batch, unseen)
         return self.table.read([batch]), earlier
 
