@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import named
 from bidtrail.operators.relational import lookup, stack
+from bidtrail.session import written_out
 
 
 def browser_visits(matches: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _in_both_directions(links: DataFrame) -> DataFrame:
     both = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
-    return links.where("node <> neighbour").selectExpr(both).distinct().checkpoint()
+    return written_out(links.where("node <> neighbour").selectExpr(both).distinct())
 
 
 def borrowed_sources(visits: DataFrame, user_sources: DataFrame, max_users: int) -> DataFrame:
@@ -77,12 +78,12 @@ def borrowed_sources(visits: DataFrame, user_sources: DataFrame, max_users: int)
     known = user_sources.selectExpr("user_id", "user_id AS donor_user_id")
     reached = [known.withColumn("hops", F.lit(0))]
     # Each pass holds only the visits of the users just reached, who have a donor, and of those still waiting.
-    open_visits = lookup(_shared_visits(visits, max_users).drop("first_user"), known, ["user_id"]).checkpoint()
+    open_visits = written_out(lookup(_shared_visits(visits, max_users).drop("first_user"), known, ["user_id"]))
     while not (frontier := open_visits.where("donor_user_id IS NOT NULL")).isEmpty():
         nearest = named(donor_user_id="min(donor_user_id)")
         waiting = open_visits.where("donor_user_id IS NULL").drop("donor_user_id")
         offers = lookup(waiting, frontier.groupBy("session_id").agg(*nearest), ["session_id"], "inner")
-        open_visits = lookup(waiting, offers.groupBy("user_id").agg(*nearest), ["user_id"]).checkpoint()
+        open_visits = written_out(lookup(waiting, offers.groupBy("user_id").agg(*nearest), ["user_id"]))
         served = open_visits.where("donor_user_id IS NOT NULL").drop("session_id")
         reached.append(served.withColumn("hops", F.lit(len(reached))))
 

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.sources.folders import Folder
 
@@ -71,6 +71,18 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read back from a scratch table: the way to cut lineage in a loop.
+
+    A `checkpoint()` would keep Spark's size estimate, which every join multiplies. After a dozen passes that
+    number has millions of digits and planning stalls. A table has its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark).path
+    rows.write.parquet(path, "append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs side by side, in the caller's job group. The first item's error is raised."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -45,10 +45,11 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Mapping | tuple]) ->
 
 
 def deliver(folder: Path | str, table: str, rows: Sequence[Mapping | tuple]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It is hidden until complete, in case a stream is watching."""
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), files / f"part-{len(list(files.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[table], rows), files / "_arriving")
+    (files / "_arriving").rename(files / f"part-{len(list(files.iterdir())):03d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping | tuple]) -> str:
