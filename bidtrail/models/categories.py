@@ -8,34 +8,68 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidtrail.functions.expressions import named
 from bidtrail.models.splits import IS_TRAINING, data_split
 
 # Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
 _WORD_FEATURES = 2**15
+# Each of a title's first words has a place of its own; all later ones share this one.
+_LAST_PLACE = 4
+# How many times a word in the most telling place is counted.
+_FULL_WEIGHT = 10
 
 
 def predict_categories(listings: DataFrame, categories: DataFrame) -> DataFrame:
     """The likeliest category of each titled listing, by naive Bayes over its lower-cased words."""
     known = categories.selectExpr("category_id", "category_id AS known_category_id")
+    tokenizer = RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
     titled = (
-        listings.where("title IS NOT NULL")
+        tokenizer.transform(listings.where("title IS NOT NULL"))
         .join(known, "category_id", "left")
-        .select("listing_id", "title", "known_category_id")
+        .selectExpr("listing_id", "array_distinct(words) AS words", "known_category_id")
         .withColumn("data_split", data_split("listing_id", "known_category_id"))
         .checkpoint()
     )
 
-    training = titled.where(IS_TRAINING)
     category = F.lit(None)
-    if not training.isEmpty():
+    if not titled.where(IS_TRAINING).isEmpty():
+        weights = F.lit(_place_weights(titled.where(IS_TRAINING)))
+        weighted = F.transform(
+            "words", lambda word, place: F.array_repeat(word, weights[F.least(place, F.lit(_LAST_PLACE))])
+        )
+        titled = titled.withColumn("words", F.flatten(weighted))
+        training = titled.where(IS_TRAINING)
         steps = [
-            RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES, binary=True),
-            # Smoothing is spread over all hashed features, used or not, so it has to be slight.
-            NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol=""),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES),
+            NaiveBayes(probabilityCol="", rawPredictionCol=""),
         ]
         labels = StringIndexer(inputCol="known_category_id", outputCol="label").fit(training)
         titled = Pipeline(stages=steps).fit(labels.transform(training)).transform(titled)
         category = F.lit(labels.labels)[F.col("prediction").cast("int")]
     predicted = category.cast("bigint").alias("predicted_category_id")
     return titled.select("listing_id", "known_category_id", "data_split", predicted)
+
+
+def _place_weights(training: DataFrame) -> list[int]:
+    """How often to count the word in each place of a title.
+
+    Catalogue titles follow a pattern, such as object, material, maker, and only some parts reveal the
+    category. Naive Bayes would take every rare word of the others for strong evidence. So a place counts by
+    how much more often than by chance two titles with the same word there have the same category.
+    """
+    # The share of agreeing pairs within a group, from the group's count per category.
+    agreement = named(size="sum(count)", agreement="try_divide(sum(pow(count, 2) - count), pow(sum(count), 2) - sum(count))")
+    chance = training.groupBy("known_category_id").count().agg(*agreement).first().agreement or 0
+    places = (
+        training.selectExpr("known_category_id", "posexplode(words) AS (place, word)")
+        .groupBy("word", "known_category_id", *named(place=f"least(place, {_LAST_PLACE})"))
+        .count()
+        .groupBy("word", "place")
+        .agg(*agreement)
+        .where("size > 1")
+        .groupBy("place")
+        .agg(F.expr("sum(size * agreement) / sum(size)"))
+    )
+    gains = {place: max(share - chance, 0) for place, share in places.collect()}
+    best = max(gains.values(), default=0)
+    return [round(_FULL_WEIGHT * gains.get(place, 0) / best) if best else 1 for place in range(_LAST_PLACE + 1)]

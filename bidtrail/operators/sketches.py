@@ -69,8 +69,10 @@ def frequent_pages(clicks: DataFrame, min_share: float) -> DataFrame:
         .agg(*named(clicks="count(*)", sketch=f"approx_top_k_accumulate(page, {tracked})"))
     )
     pages = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / min_share)})"
+    # Grouping by a constant gives no row for an empty log, where a plain aggregate of no sketches would fail.
     return (
-        partial.agg(*named(total_clicks="sum(clicks)", pages=pages))
+        partial.groupBy(F.lit("all"))
+        .agg(*named(total_clicks="sum(clicks)", pages=pages))
         .selectExpr("inline(pages) AS (page, clicks)", "total_clicks")
         .where(F.col("clicks") >= F.col("total_clicks") * (0.9 * min_share))
     )

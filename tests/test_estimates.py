@@ -164,7 +164,7 @@ def test_estimates_cope_with_next_to_no_data(spark, tmp_path, rows):
         tracking_events=bids[:rows],
         tracking_clicks=[{"url": "a"}, {"url": ""}][:rows],
         listings=[{"listing_id": number, "store": "live", "title": "Vase"} for number in range(rows)],
-        inventory=[{"lot_id": lot, "house_id": 0} for lot in (1, 2)],
+        inventory=[{"lot_id": lot, "house_id": 0, "category_id": lot} for lot in (1, 2)],
         lot_wins=[{"lot_id": lot, "house_id": 0, "amount": 20 * lot} for lot in (1, 2)][:rows],
         bid_audit=[(1, 0, 10), (2, 0, 10)],
     )
