@@ -58,7 +58,8 @@ def _place_weights(training: DataFrame) -> list[int]:
     how much more often than by chance two titles with the same word there have the same category.
     """
     # The share of agreeing pairs within a group, from the group's count per category.
-    agreement = named(size="sum(count)", agreement="try_divide(sum(pow(count, 2) - count), pow(sum(count), 2) - sum(count))")
+    agreeing = "try_divide(sum(pow(count, 2) - count), pow(sum(count), 2) - sum(count))"
+    agreement = named(size="sum(count)", agreement=agreeing)
     chance = training.groupBy("known_category_id").count().agg(*agreement).first().agreement or 0
     places = (
         training.selectExpr("known_category_id", "posexplode(words) AS (place, word)")

@@ -7,7 +7,6 @@ User ids are taken as one set for all houses unless `per_house` says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import in_euros

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import money_sum
-from bidtrail.functions.times import month_of
+from bidtrail.functions.times import month_of, outside_months
 from bidtrail.functions.traffic import is_focus
 from bidtrail.operators.columns import HOUSE_MONTH
 from bidtrail.operators.funnel import in_reported_months
@@ -73,17 +73,17 @@ def billable_months(pricing: DataFrame, period: Period, calendar: FeeCalendar) -
         one_row.select(*named(house_id=F.lit(house_id), report_month=F.explode(F.lit(list(months)))))
         for house_id, months in calendar.seasonal.items()
     ]
-    return stack(regular, *seasons).distinct()
+    return stack(regular, *seasons).where(F.col("report_month").isin(period.months())).distinct()
 
 
-def calendar_gaps(fees: DataFrame, pricing: DataFrame, period: Period, calendar: FeeCalendar) -> DataFrame:
+def calendar_gaps(billable: DataFrame, fees: DataFrame, pricing: DataFrame) -> DataFrame:
     """The billable months that `monthly_fees` lacks, charged at the fixed or the minimum fee."""
     names = fees.groupBy("house_id").agg(*named(house_name="max(house_name)"))
     fee = "CASE pricing_type WHEN 'Fixed' THEN fixed_fee_eur WHEN 'Hybrid' THEN min_fee_eur END"
     nothing = "CAST(0 AS DECIMAL(38, 4))"
     charges = assigned(month_hammer=nothing, month_hammer_eur=nothing, fee_eur=f"CAST({fee} AS DECIMAL(38, 2))")
     return (
-        not_among(billable_months(pricing, period, calendar), fees, HOUSE_MONTH)
+        not_among(billable, fees, HOUSE_MONTH)
         .join(names, "house_id", "left")
         .join(pricing, "house_id", "left")
         .withColumns(charges)
@@ -131,15 +131,22 @@ def value_tiers(
         .agg(money_sum("price_increment_eur").alias("raised"))
     )
     total = F.zeroifnull("raised")
-    tier = F.when(total >= bounds.high_from, "High").when(total >= bounds.mid_from, "Mid").otherwise("Low")
     houses = billed.select("house_id").distinct().join(raised, "house_id", "left")
-    return houses.select("house_id", *named(year_increment_eur=total, value_tier=tier))
+    return houses.select("house_id", *named(year_increment_eur=total, value_tier=_value_tier(total, bounds)))
 
 
-def report(fees: DataFrame, gaps: DataFrame, metrics: DataFrame, tiers: DataFrame) -> DataFrame:
+def report(
+    fees: DataFrame, gaps: DataFrame, metrics: DataFrame, excluded_months: Sequence[str], bounds: ValueTiers
+) -> DataFrame:
     """Every billed month with its focus metrics and its house's tier. A month without sales shows zeros."""
+    counted = F.when(outside_months("report_month", excluded_months), F.col("price_increment_eur"))
+    total = F.sum(counted.otherwise(0)).over(Window.partitionBy("house_id"))
     return (
         stack(fees.join(metrics, HOUSE_MONTH, "left"), gaps)
-        .join(tiers, "house_id")
-        .selectExpr(*FEE_COLUMNS, *(f"coalesce({name}, 0) AS {name}" for name in FOCUS_METRICS), "value_tier")
+        .selectExpr(*FEE_COLUMNS, *(f"coalesce({name}, 0) AS {name}" for name in FOCUS_METRICS))
+        .withColumn("value_tier", _value_tier(total, bounds))
     )
+
+
+def _value_tier(total: Column, bounds: ValueTiers) -> Column:
+    return F.when(total >= bounds.high_from, "High").when(total >= bounds.mid_from, "Mid").otherwise("Low")

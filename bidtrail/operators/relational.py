@@ -88,6 +88,15 @@ def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def retype(rows: DataFrame, **types: str) -> DataFrame:
+    """Give columns new types. What does not fit becomes null, and a bigint is rounded rather than cut off."""
+    casts = {}
+    for name, kind in types.items():
+        value = f"round(TRY_CAST({name} AS DECIMAL(38, 18)))" if kind == "bigint" else name
+        casts[name] = F.expr(f"TRY_CAST({value} AS {kind})")
+    return rows.withColumns(casts)
+
+
 def or_total(dimension: str) -> Column:
     """A never-null dimension after `cube`, as text: 'Total' on the rows that sum over it."""
     return F.expr(f"coalesce(CAST({dimension} AS STRING), '{TOTAL}')")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators.relational import among, lookup, not_among
 
-MAX_ROWS_PER_WINDOW = 500_000
+MAX_ROWS_PER_WINDOW = 100_000
 
 
 def with_earlier_max(

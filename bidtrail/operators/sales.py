@@ -8,7 +8,7 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import money_sum
 from bidtrail.functions.times import month_of, within
 from bidtrail.operators.columns import LOT, SALE_COLUMNS
-from bidtrail.operators.relational import side_by_side
+from bidtrail.operators.relational import retype, side_by_side
 from bidtrail.settings import Period
 
 
@@ -60,14 +60,7 @@ def bids_on_lots(entered_bids: DataFrame, lots: DataFrame) -> DataFrame:
 
 def with_plain_numbers(lots: DataFrame) -> DataFrame:
     """Lots for tools without decimals: prices rounded to whole numbers, charges as floating-point numbers."""
-    return lots.withColumns(
-        assigned(
-            hammer_price="CAST(round(hammer_price) AS BIGINT)",
-            initial_price="CAST(round(initial_price) AS BIGINT)",
-            buyers_premium="CAST(buyers_premium AS DOUBLE)",
-            commission="CAST(commission AS DOUBLE)",
-        )
-    )
+    return retype(lots, hammer_price="bigint", initial_price="bigint", buyers_premium="double", commission="double")
 
 
 def rows_per_house(houses: DataFrame, lots: DataFrame, bids: DataFrame) -> DataFrame:

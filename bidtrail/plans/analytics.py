@@ -39,6 +39,7 @@ def bids_with_price_tier(run: Run) -> DataFrame:
 @table(cluster_by=["price_tier", "bidder_source"])
 def winning_bids_with_price_tier(run: Run) -> DataFrame:
     """The bids of sold lots, marked as won or not, with their lot's price tier."""
+    run.shared(processed.attributed_bids)
     return tiers.tiered_winning_bids(run.rows(processed.winning_bids), run.rows(lot_price_tiers))
 
 
@@ -53,7 +54,8 @@ def measured_increments(run: Run) -> DataFrame:
 @table(cluster_by=["lot_id"])
 def lot_focus_increment(run: Run) -> DataFrame:
     """For each sold lot, how far bidders from the focus source pushed the price and whether one won."""
-    return increments.tiered_increments(run.rows(measured_increments), run.rows(lot_price_tiers))
+    run.shared(processed.attributed_bids)
+    return increments.tiered_increments(*run.all_shared(measured_increments, lot_price_tiers))
 
 
 def lot_increments(run: Run) -> DataFrame:
@@ -63,13 +65,8 @@ def lot_increments(run: Run) -> DataFrame:
 
 def _activity(run: Run) -> tuple[DataFrame, ...]:
     """Clicks, registrations, bids, wins and increments: what both the funnel and the fee report sum up."""
-    return (
-        run.rows(raw.monthly_clicks),
-        run.rows(raw.extract_registrations),
-        run.shared(processed.attributed_bids),
-        run.shared(processed.winning_bids),
-        lot_increments(run),
-    )
+    tables = raw.monthly_clicks, raw.extract_registrations, processed.attributed_bids, processed.winning_bids
+    return *run.all_shared(*tables), lot_increments(run)
 
 
 @table()
@@ -105,9 +102,9 @@ def monthly_fee(run: Run) -> DataFrame:
 @table()
 def fee_calendar_gaps(run: Run) -> DataFrame:
     """The months in which a house owes a fee although it sold nothing."""
-    return fees.calendar_gaps(
-        run.shared(monthly_fee), run.rows(raw.house_pricing), run.settings.period, run.settings.fee_calendar
-    )
+    pricing = run.rows(raw.house_pricing)
+    due = fees.billable_months(pricing, run.settings.period, run.settings.fee_calendar)
+    return fees.calendar_gaps(run.of_chosen_houses(due), run.shared(monthly_fee), pricing)
 
 
 @table()
@@ -127,7 +124,5 @@ def house_value_tier(run: Run) -> DataFrame:
 @table()
 def fee_report(run: Run) -> DataFrame:
     """Per house and month, the platform fee beside what the focus source brought."""
-    metrics = run.rows(monthly_focus_metrics)
-    return fees.report(
-        run.shared(monthly_fee), run.rows(fee_calendar_gaps), metrics, run.rows(house_value_tier)
-    )
+    metrics, gaps, settings = run.rows(monthly_focus_metrics), run.rows(fee_calendar_gaps), run.settings
+    return fees.report(run.shared(monthly_fee), gaps, metrics, settings.excluded_months, settings.value_tiers)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bidtrail.functions.times import within
 from bidtrail.operators import listings, lists, sales, tracking
@@ -14,9 +13,7 @@ from bidtrail.settings import Period
 @table(bounded_by="houses")
 def houses(run: Run) -> DataFrame:
     """The auction houses in scope, one row each."""
-    listed = lists.clean_houses(run.read("houses"))
-    chosen = run.settings.house_ids
-    return listed if chosen is None else listed.where(F.col("house_id").isin(list(chosen)))
+    return lists.clean_houses(run.read("houses"))
 
 
 @table(bounded_by="currency_rates")

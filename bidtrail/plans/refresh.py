@@ -32,8 +32,7 @@ DATA_STAGES = [
     ],
     [raw.combine_listings],
     [raw.clean_tracked_bids],
-    [processed.lots_with_tracked_bids],
-    [processed.attributed_bids],
+    [processed.lots_with_tracked_bids, processed.attributed_bids],
     [processed.winning_bids, analytics.lot_price_tiers],
     [analytics.bids_with_price_tier, analytics.winning_bids_with_price_tier, analytics.lot_focus_increment],
     [analytics.funnel_stats, analytics.fee_report],

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,7 @@ class Run:
         self.settings = settings
         self._rows: dict[str, DataFrame] = {}
         self._computed: set[str] = set()
+        self._locks: dict[str, RLock] = {}
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -69,23 +71,32 @@ class Run:
         return Warehouse(root, self.settings.database)
 
     def read(self, name: str) -> DataFrame:
-        """An input table."""
-        return self.sources.read(name)
+        """An input table, for the houses that the run is about."""
+        return self.of_chosen_houses(self.sources.read(name))
+
+    def of_chosen_houses(self, rows: DataFrame) -> DataFrame:
+        """The rows of the settings' `house_ids`; all if there are none, or if rows belong to no house."""
+        chosen = self.settings.house_ids
+        if chosen is None or "house_id" not in rows.columns:
+            return rows
+        return rows.where(F.col("house_id").isin(list(chosen)))
 
     def rows(self, table: Table) -> DataFrame:
         """A table for a single use: as a plan that Spark can prune, unless it has been computed anyway."""
-        if table.name not in self._rows:
-            self._remember(table, table.build(self))
-        return self._rows[table.name]
+        with self._lock(table):
+            if table.name not in self._rows:
+                self._remember(table, table.build(self))
+            return self._rows[table.name]
 
     def shared(self, table: Table) -> DataFrame:
         """A table for several uses: computed once into the checkpoint folder, unless it is stored."""
-        if not self.has(table):
-            self.adopt(table, self.rows(table).checkpoint())
-        return self.rows(table)
+        with self._lock(table):
+            if not self.has(table):
+                self.adopt(table, self.rows(table).checkpoint())
+            return self.rows(table)
 
     def all_shared(self, *tables: Table) -> list[DataFrame]:
-        """`shared` for tables that do not depend on each other, computed side by side."""
+        """`shared` for several tables, computed side by side."""
         return in_parallel(self.spark, self.shared, tables)
 
     def store(self, table: Table, **notes: Any) -> DataFrame:
@@ -103,6 +114,9 @@ class Run:
         self._remember(table, rows)
         self._computed.add(table.name)
 
+    def _lock(self, table: Table) -> RLock:
+        return self._locks.setdefault(table.name, RLock())
+
     def _remember(self, table: Table, rows: DataFrame) -> None:
         size = self.sources.size(table.bounded_by) if table.bounded_by else None
         is_small = size is not None and size <= BROADCAST_LIMIT_BYTES

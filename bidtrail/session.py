@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,30 +49,38 @@ def set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str
     return unset
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def prepare(spark: SparkSession) -> None:
     """Make any session fit for the jobs: skewed joins get split and `checkpoint()` has a folder."""
     set_where_unset(spark, JOIN_DEFAULTS)
-    context = spark.sparkContext
-    if context.getCheckpointDir() is not None:
-        return
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="bidtrail-")
-        Folder(spark, folder).delete_on_exit()
-    context.setCheckpointDir(folder)
+    _shared_folder(spark)
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder inside the session's shared checkpoint folder, removed when the application ends."""
-    prepare(spark)
-    folder = Folder(spark, spark.sparkContext.getCheckpointDir()) / f"bidtrail-{uuid.uuid4().hex}"
+    folder = Folder(spark, _shared_folder(spark)) / f"bidtrail-{uuid.uuid4().hex}"
     folder.create()
     folder.delete_on_exit()
     return folder
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session without a cluster is given one if it has none."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_single_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = Path(tempfile.mkdtemp(prefix="bidtrail-")).as_uri()
+        Folder(spark, folder).delete_on_exit()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
 def written_out(rows: DataFrame) -> DataFrame:
     """The rows, computed once and read back from a scratch table: the way to cut lineage in a loop.
 

@@ -101,7 +101,7 @@ class Settings:
     # Catalog database in which stored tables are also registered, for dashboards and SQL users.
     database: str | None = None
 
-    # Narrows the hand-kept house list to these houses.
+    # Narrows the whole run to these houses.
     house_ids: tuple[int, ...] | None = None
     aliases: tuple[HouseAlias, ...] = (
         HouseAlias("quillhall", 101),

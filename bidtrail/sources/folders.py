@@ -21,8 +21,12 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._locate())
 
+    def delete(self) -> None:
+        """Remove the folder. Only for one that the caller made itself in this run."""
+        self._files.delete(self._locate(), True)
+
     def delete_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for a folder that the caller just made."""
+        """Like `delete`, but once the application ends."""
         self._files.deleteOnExit(self._locate())
 
     def holds(self, name: str) -> bool:

@@ -3,7 +3,7 @@
 A table is plain Parquet in `<root>/<table>/v<number>/`. Replacing it writes the next number and then adds a
 small `_table.json` there; the highest number that has this file is the table. So a failed write leaves the
 old rows readable, a table can be rewritten from its own rows, and nothing relies on renaming folders, which
-object stores cannot do in one step. Older versions are left for the storage's retention rules.
+object stores cannot do in one step. Versions from earlier runs are left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from bidtrail.sources.folders import Folder
 
 _COMPLETION_FILE = "_table.json"
+# A stream replaces its table again and again. Of its own versions it keeps this many, for slow readers.
+_OWN_VERSIONS_KEPT = 5
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,7 @@ class Warehouse:
     def __init__(self, root: Folder, database: str | None = None):
         self.root = root
         self.database = database
+        self._own_versions: dict[str, list[Folder]] = {}
 
     def find(self, name: str) -> StoredTable | None:
         """The table's newest complete version, if it has one."""
@@ -140,6 +143,11 @@ class Warehouse:
         folder.write_text(_COMPLETION_FILE, json.dumps(record, indent=2))
         self._register(table)
 
+        own = self._own_versions.setdefault(spec.name, [])
+        own.append(folder)
+        if len(own) > _OWN_VERSIONS_KEPT:
+            own.pop(0).delete()
+
     def _versions(self, name: str) -> list[int]:
         return sorted(int(entry[1:]) for entry in (self.root / name).names() if re.fullmatch(r"v\d+", entry))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bidtrail.plans.run import Run
-from bidtrail.session import set_where_unset
+from bidtrail.session import is_single_process, set_where_unset
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,7 +57,7 @@ def start(
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Options for a stream to copy as it starts, which other streams of the session should not inherit."""
     options = dict(_STATE_ON_DISK)
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_process(spark):
         # Spark never merges state partitions, and on one machine its default of 200 is all overhead.
         options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     changed = set_where_unset(spark, options)

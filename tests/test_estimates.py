@@ -54,7 +54,8 @@ def test_hammer_quantiles_lie_near_their_positions(spark, data_dir):
     exact = """SELECT house_id, category_id, list(amount ORDER BY amount) FROM lot_wins
                JOIN inventory USING (house_id, lot_id) WHERE amount IS NOT NULL GROUP BY ALL"""
     result = rows_of(estimates.approx_hammer_quantiles(spark, data_dir))
-    for (*key, size, least, p50, p80, greatest), (*group, amounts) in zip(result, rows_of(run_sql(data_dir, exact)), strict=True):
+    groups = rows_of(run_sql(data_dir, exact))
+    for (*key, size, least, p50, p80, greatest), (*group, amounts) in zip(result, groups, strict=True):
         assert (key, size, least, greatest) == (group, len(amounts), amounts[0], amounts[-1])
         assert_near_position(amounts, p50, 0.5)
         assert_near_position(amounts, p80, 0.8)
@@ -127,7 +128,8 @@ def test_most_held_out_titles_get_their_category(spark, realistic_dir):
 
 
 def test_categories_come_from_training_rows_whatever_the_title(spark):
-    titles = [(1, "Glass vase", 7), (2, "Oak chair", 8), (5, " GLASS VASE ", 9), (6, "oak", 99), (7, "", None), (8, None, 7)]
+    titles = [(1, "Glass vase", 7), (2, "Oak chair", 8), (5, " GLASS VASE ", 9)]
+    titles += [(6, "oak", 99), (7, "", None), (8, None, 7)]
     listings = frame(spark, "listing_id BIGINT, title STRING, category_id BIGINT", titles)
     known = frame(spark, SCHEMAS["categories"], [(7, "Glass"), (8, "Furniture"), (9, None)])
     guesses = dict(rows_of(categories.predict_categories(listings, known), "listing_id", "predicted_category_id"))
@@ -147,7 +149,8 @@ def test_the_price_model_beats_a_constant_rise_on_held_out_lots(spark, realistic
 
 
 def test_held_out_prices_do_not_reach_the_price_model(spark, awkward_dir):
-    inventory, sales, audit, bids = map(FileSources(spark, awkward_dir).read, ["inventory", "lot_wins", "bid_audit", "entered_bids"])
+    read = FileSources(spark, awkward_dir).read
+    inventory, sales, audit, bids = map(read, ["inventory", "lot_wins", "bid_audit", "entered_bids"])
     repriced = sales.withColumn("amount", F.expr("IF(lot_id % 5 = 0 AND amount > 0, 1, amount)"))
     first, second = (
         [row[-1] for row in rows_of(prices.predict_prices(inventory, won, audit, bids))] for won in (sales, repriced)
@@ -158,7 +161,10 @@ def test_held_out_prices_do_not_reach_the_price_model(spark, awkward_dir):
 
 @pytest.mark.parametrize("rows", [0, 1, 2])
 def test_estimates_cope_with_next_to_no_data(spark, tmp_path, rows):
-    bids = [{"event_category": "bid", "event_action": "placed", "session_id": n, "traffic_source": s} for n, s in [(1, "focus"), (2, "other")]]
+    bids = [
+        {"event_category": "bid", "event_action": "placed", "session_id": session, "traffic_source": source}
+        for session, source in [(1, "focus"), (2, "other")]
+    ]
     inputs = write_tables(
         tmp_path,
         tracking_events=bids[:rows],
@@ -168,8 +174,9 @@ def test_estimates_cope_with_next_to_no_data(spark, tmp_path, rows):
         lot_wins=[{"lot_id": lot, "house_id": 0, "amount": 20 * lot} for lot in (1, 2)][:rows],
         bid_audit=[(1, 0, 10), (2, 0, 10)],
     )
-    for name in ("session_source_model", "listing_category_model", "hammer_price_model", "approx_top_clicked_pages", "approx_hammer_quantiles"):
-        assert len(rows_of(getattr(estimates, name)(spark, inputs))) == rows
+    models = [estimates.session_source_model, estimates.listing_category_model, estimates.hammer_price_model]
+    for job in [*models, estimates.approx_top_clicked_pages, estimates.approx_hammer_quantiles]:
+        assert len(rows_of(job(spark, inputs))) == rows
     assert rows_of(estimates.approx_distinct_bidders(spark, inputs)) == []
 
 

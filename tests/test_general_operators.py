@@ -12,7 +12,7 @@ import pytest
 
 from bidtrail.operators.engagement import bidding_summary
 from bidtrail.operators.quantiles import exact_quantiles
-from bidtrail.operators.relational import fan_out, fill_missing, keep_first, keep_last, side_by_side
+from bidtrail.operators.relational import fan_out, fill_missing, keep_first, keep_last, retype, side_by_side
 from bidtrail.operators.running import with_earlier_max
 from bidtrail.sources.files import FileSources
 from tests.support import assert_matches_sql, frame, rows_of, sql_options
@@ -46,11 +46,16 @@ def test_side_by_side_keeps_the_keys_of_every_table(spark):
     assert rows_of(side_by_side(["key"], *tables)) == [(1, 5, 0), (2, 0, 4)]
 
 
+def test_retyping_text_rounds_and_gives_null_for_nonsense(spark):
+    rows = frame(spark, "price STRING", [("12",), ("12.5",), ("abc",), ("1e30",), (None,)])
+    assert rows_of(retype(rows, price="bigint")) == [(None,), (None,), (None,), (12,), (13,)]
+
+
 @pytest.mark.parametrize(
     ("kind", "draw"),
     [
         ("BIGINT", lambda rng: rng.choice([0, 1, rng.randint(-(10**15), 10**15), 10**17 + rng.randint(0, 9)])),
-        ("DECIMAL(24, 4)", lambda rng: Decimal(rng.choice([7, rng.randint(-999, 999), 10**21 + rng.randint(0, 9)])) / 100),
+        ("DECIMAL(24, 4)", lambda rng: Decimal(rng.choice([0, -5000, 10**21]) + rng.randint(-99, 99)) / 100),
         ("DOUBLE", lambda rng: rng.choice([1.0, 1 + rng.random() * 1e-9, rng.gauss(0, 1e6), rng.random() * 1e-12])),
     ],
 )

@@ -49,7 +49,9 @@ def test_clusters_hold_everyone_who_can_be_reached(spark, visits):
 
 
 @pytest.mark.parametrize(
-    ("visits", "known"), [(tangle(2), range(0, 600, 9)), (chain(30), [3, 4]), (tangle(3), [])], ids=["tangle", "chain", "none"]
+    ("visits", "known"),
+    [(tangle(2), range(0, 600, 9)), (chain(30), [3, 4]), (tangle(3), [])],
+    ids=["tangle", "chain", "none"],
 )
 def test_the_donor_is_the_nearest_known_user(spark, visits, known):
     sources = frame(spark, "user_id BIGINT, inferred_source STRING", [(user, f"source {user}") for user in known])

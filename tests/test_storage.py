@@ -31,6 +31,13 @@ def test_a_replaced_table_keeps_nothing_of_the_old_one(spark, warehouse):
     assert later_session.get("numbers").spec.description == NUMBERS.description
 
 
+def test_a_run_clears_away_only_versions_that_it_wrote_itself(spark, warehouse):
+    Warehouse(warehouse.root).replace(NUMBERS, spark.range(1))
+    for size in range(2, 9):
+        warehouse.replace(NUMBERS, spark.range(size, numPartitions=1))
+    assert [int(name[1:]) for name in (warehouse.root / "numbers").names()] == [1, 4, 5, 6, 7, 8]
+
+
 def test_rows_can_be_appended(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(1))
     warehouse.get("numbers").append(spark.range(2))
@@ -115,7 +122,8 @@ def test_scratch_data_lies_in_the_shared_checkpoint_folder(spark):
 
 
 def test_any_name_survives_a_csv_upload(spark, tmp_path):
-    names = [" padded ", 'say "hi", then', '"', "\\", 'end\\"', "#1", "two\nlines", "a\r\nb", "a\rb", "Å😀", "\t", "null"]
+    names = [" padded ", 'say "hi", then', '"', "\\", 'end\\"', "#1", "null"]
+    names += ["two\nlines", "a\r\nb", "a\rb", "Å😀", "\t"]
     houses = frame(spark, SCHEMAS["houses"], [(number, name, True) for number, name in enumerate(names)])
     write_csv(houses, str(tmp_path / "houses.csv"))
     assert rows_of(extracts.load_houses(spark, str(tmp_path))) == rows_of(houses)
