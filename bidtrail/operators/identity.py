@@ -55,13 +55,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS id)" for end in ("node", "neighbour"))
         merge = links.groupBy("node").agg(*named(component=f"min(least({own}, {other})).id")).checkpoint()
         merges.append(merge)
-        half_merged = links.join(merge, "node").selectExpr("neighbour AS node", "component AS neighbour")
-        links = _in_both_directions(half_merged.join(merge, "node").selectExpr("component AS node", "neighbour"))
+        half_merged = lookup(links, merge, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
+        merged = lookup(half_merged, merge, ["node"]).selectExpr("component AS node", "neighbour")
+        links = _in_both_directions(merged)
 
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS label")
-        labels = merge.join(later, "component", "left").selectExpr("node", "nvl(label, component) AS component")
+        labels = lookup(merge, later, ["component"]).selectExpr("node", "nvl(label, component) AS component")
     return labels.checkpoint()
 
 

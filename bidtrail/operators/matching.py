@@ -42,7 +42,7 @@ _IS_OF_USE = "session_id IS NOT NULL OR hammer_price IS NOT NULL"
 
 def bids_with_lots(bids: DataFrame, lots: DataFrame) -> DataFrame:
     """The tracked bids on the given lots, each with its lot's columns."""
-    return lots.join(bids, LOT).where(_IS_OF_USE)
+    return lookup(bids, lots, LOT, "inner").where(_IS_OF_USE)
 
 
 def lots_with_bids(lots: DataFrame, bids: DataFrame) -> DataFrame:

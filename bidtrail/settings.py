@@ -84,7 +84,7 @@ class FeeCalendar:
 class StreamPace:
     """How a stream takes in its files. Without an `interval` it reads what has arrived and stops.
 
-    Changes to a large table are folded into it every `fold_every` batches.
+    Changes to a large table are folded into it every `fold_every` batches, and when the stream ends.
     """
 
     interval: str | None = None

@@ -22,14 +22,17 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A running stream, and a way to read what it has stored so far."""
+    """A running stream, a way to read what it has stored so far, and what is left to do when it ends."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    finish: Callable[[], None] | None = None
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, then read."""
         self.query.awaitTermination()
+        if self.finish:
+            self.finish()
         return self.read()
 
 

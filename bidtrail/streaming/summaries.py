@@ -125,18 +125,18 @@ def follow_sessions(run: Run) -> Feed:
 
 
 def _replace_each_batch(
-    run: Run, spec: TableSpec, summary: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    run: Run, spec: TableSpec, summary: DataFrame, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> Feed:
     """For summaries that the calendar and the house list keep small: write the whole table every time."""
 
     def write(rows: DataFrame, batch: int) -> None:
-        run.warehouse.replace(spec, finish(rows), last_batch=batch)
+        run.warehouse.replace(spec, derive(rows), last_batch=batch)
 
-    run.warehouse.get_or_create(spec, finish(summary).schema)
+    run.warehouse.get_or_create(spec, derive(summary).schema)
     return Feed(start(run, spec.name, summary, "complete", write), lambda: run.warehouse.read(spec.name))
 
 
 def _upsert_each_batch(run: Run, spec: TableSpec, summary: DataFrame, keys: Sequence[str]) -> Feed:
     """For summaries that grow with the log: write only the rows that a batch changed."""
     table = UpsertTable(run.warehouse, spec, summary.schema, keys, run.settings.stream.fold_every)
-    return Feed(start(run, spec.name, summary, "update", table.upsert), table.read)
+    return Feed(start(run, spec.name, summary, "update", table.upsert), table.read, finish=table.fold)

@@ -18,7 +18,7 @@ class UpsertTable:
     """A large keyed table under frequent small changes.
 
     Rewriting it for every batch would cost the table's size each time. Instead a batch stores only its
-    changed rows, readers lay those over the table, and every `fold_every` batches they are folded into it.
+    changed rows, `read` lays those over the table, and every `fold_every` batches they are folded into it.
     """
 
     def __init__(
@@ -32,10 +32,18 @@ class UpsertTable:
         warehouse.get_or_create(spec, schema)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows, at most one per key."""
-        self.changes.put(batch, rows)
-        if len(self._unfolded(self.warehouse.get(self.spec.name))) >= self.fold_every:
-            self.warehouse.replace(self.spec, self.read(), last_batch=batch)
+        """Insert or replace rows, at most one per key. A stream's first batch is the whole table."""
+        if batch == 0:
+            self.warehouse.replace(self.spec, rows, last_batch=batch)
+        else:
+            self.changes.put(batch, rows)
+            self.fold(at_least=self.fold_every)
+
+    def fold(self, at_least: int = 1) -> None:
+        """Make the stored table itself current, if that many batches are waiting."""
+        batches = self._unfolded(self.warehouse.get(self.spec.name))
+        if len(batches) >= at_least:
+            self.warehouse.replace(self.spec, self.read(), last_batch=batches[-1])
 
     def read(self) -> DataFrame:
         stored = self.warehouse.get(self.spec.name)

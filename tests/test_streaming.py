@@ -60,7 +60,8 @@ def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
         return {"session_id": 1, "traffic_source": source, "event_ts": f"2025-01-01 {time}"}
 
     inputs = write_tables(tmp_path, tracking_events=[event("other", "10:00")])
-    feed = summaries.follow_sessions(Run(spark, inputs, Settings(stream=StreamPace(interval="100 milliseconds"))))
+    run = Run(spark, inputs, Settings(stream=StreamPace(interval="100 milliseconds")))
+    feed = summaries.follow_sessions(run)
     try:
         feed.query.processAllAvailable()
         assert rows_of(feed.read(), "inferred_source") == [("other",)]
@@ -70,6 +71,8 @@ def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
         assert "rocksdbSstFileSize" in feed.query.lastProgress.stateOperators[0].customMetrics
     finally:
         feed.query.stop()
+    feed.result()
+    assert rows_of(run.warehouse.read("live_sessions"), "inferred_source") == [("focus",)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
