@@ -15,6 +15,7 @@ from bidtrail.session import session_builder
 # The arguments that only some jobs take.
 _JOB_ARGUMENTS = {
     "run_id": {"help": "resume the refresh with this id, or start one under it"},
+    "from_ingested": {"action": "store_true", "help": "take lots and entered bids from the ingested tables"},
     "house_id": {"type": int, "required": True, "help": "the house to load again"},
     "lots_per_house": {"type": int, "help": "how many lots to list for each house"},
     "min_share": {"type": float, "help": "the share of all clicks from which a page is listed"},
@@ -49,6 +50,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--target", help="folder of the stored tables, instead of the configured one")
         command.add_argument("--output", help="new folder to write the result to, instead of printing it")
         command.add_argument("--show", type=int, default=40, help="how many rows to print")
-        for argument in _JOB_ARGUMENTS.keys() & inspect.signature(job).parameters:
+        for argument in sorted(_JOB_ARGUMENTS.keys() & inspect.signature(job).parameters):
             command.add_argument(f"--{argument.replace('_', '-')}", **_JOB_ARGUMENTS[argument])
     return parser

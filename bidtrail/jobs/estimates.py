@@ -39,7 +39,7 @@ def listing_category_model(spark: SparkSession, inputs: Inputs, settings: Settin
     """A category for every titled listing, so that those without one need not drop out of reports."""
     run = Run(spark, inputs, settings)
     newest = listings.newest_versions(run.read("listings"))
-    return categories.predict_categories(newest, run.rows(raw.categories))
+    return categories.predict_categories(newest, run.for_lookup(raw.categories))
 
 
 def hammer_price_model(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:

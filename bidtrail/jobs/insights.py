@@ -76,7 +76,7 @@ def registration_to_bid_conversion(
 def lot_click_performance(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The attention that the portal drew to each lot, beside how the lot fared."""
     run = Run(spark, inputs, settings)
-    clicks = tracking.with_house(run.read("tracking_clicks"), run.rows(raw.houses), settings.aliases)
+    clicks = tracking.with_house(run.read("tracking_clicks"), run.for_lookup(raw.houses), settings.aliases)
     return engagement.lot_clicks(run.rows(raw.extract_auction_lots), processed.recorded_bids(run), clicks)
 
 

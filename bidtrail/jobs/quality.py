@@ -14,14 +14,14 @@ def resolve_tracking_houses(spark: SparkSession, inputs: Inputs, settings: Setti
     """The traffic under each tracker program and its house. Much without a house means a missing alias."""
     run = Run(spark, inputs, settings)
     logs = run.read("tracking_events"), run.read("tracking_clicks")
-    return audits.program_traffic(*logs, run.rows(raw.houses), settings.aliases)
+    return audits.program_traffic(*logs, run.for_lookup(raw.houses), settings.aliases)
 
 
 def tracked_bid_intake_audit(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """What became of every bid event on its way into the tracked bids."""
     run = Run(spark, inputs, settings)
     return audits.bid_intake(
-        run.read("tracking_events"), run.rows(raw.houses), settings.aliases, settings.tracked_bid_period
+        run.read("tracking_events"), run.for_lookup(raw.houses), settings.aliases, settings.tracked_bid_period
     )
 
 
@@ -29,7 +29,7 @@ def source_integrity_audit(spark: SparkSession, inputs: Inputs, settings: Settin
     """The faults in each house's database through which the extracts lose or misread rows."""
     run = Run(spark, inputs, settings)
     tables = map(run.read, ["auctions", "inventory", "lot_wins", "entered_bids"])
-    return audits.source_integrity(run.rows(raw.categories), *tables)
+    return audits.source_integrity(run.for_lookup(raw.categories), *tables)
 
 
 def tracking_coverage_by_month(
@@ -54,7 +54,7 @@ def sales_reconciliation(spark: SparkSession, inputs: Inputs, settings: Settings
 def currency_audit(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Each house's bid currencies. Several double its untracked sales; one without a rate has no euros."""
     run = Run(spark, inputs, settings)
-    bids, rates = run.rows(raw.placed_bids), run.rows(raw.currency_rates)
+    bids, rates = run.rows(raw.placed_bids), run.for_lookup(raw.currency_rates)
     return audits.currencies(bids, settings.currency_corrections, rates)
 
 

@@ -16,13 +16,20 @@ CENTRAL_TABLES = [processed.attributed_bids, processed.winning_bids, analytics.l
 
 
 def full_refresh(
-    spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, run_id: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    settings: Settings = DEFAULTS,
+    run_id: str | None = None,
+    from_ingested: bool = False,
 ) -> DataFrame:
     """Rebuild every stored table from the inputs, and report the rows in each.
 
-    Pass the `run_id` of a refresh that stopped to keep the tables that it completed.
+    Pass the `run_id` of a refresh that stopped to keep the tables that it completed. With `from_ingested`, lots
+    and entered bids are those that `ingest_all_houses` and `reload_house` left in the target.
     """
     run = Run(spark, inputs, settings)
+    if from_ingested:
+        ingest.use_ingested(run)
     refresh.refresh(run, run_id)
     return refresh.row_counts(run, refresh.DATA_TABLES)
 
@@ -62,7 +69,7 @@ def extract_from_source_databases(
 def reload_house(
     spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, *, house_id: int
 ) -> DataFrame:
-    """Load one house again into the stored tables, sparing the others, and report all houses' bid totals."""
+    """Load one house again into the tables of `ingest_all_houses`, and report all houses' bid totals."""
     return sales.bid_totals(ingest.reload_house(Run(spark, inputs, settings), house_id))
 
 

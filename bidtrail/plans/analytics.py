@@ -47,7 +47,7 @@ def winning_bids_with_price_tier(run: Run) -> DataFrame:
 def measured_increments(run: Run) -> DataFrame:
     """Each sold lot's price increment, before its tier is added."""
     return increments.measure_increments(
-        run.shared(processed.winning_bids), run.rows(raw.currency_rates), run.settings.traffic
+        run.shared(processed.winning_bids), run.for_lookup(raw.currency_rates), run.settings.traffic
     )
 
 
@@ -90,21 +90,20 @@ def funnel_long(run: Run) -> DataFrame:
 @table()
 def funnel_report(run: Run) -> DataFrame:
     """Each funnel metric beside its total, with the focus source's share of the total and of its clicks."""
-    return funnel.report(run.rows(funnel_long), run.rows(raw.houses), run.settings.traffic)
+    return funnel.report(run.rows(funnel_long), run.for_lookup(raw.houses), run.settings.traffic)
 
 
 @table()
 def monthly_fee(run: Run) -> DataFrame:
     """Each house's platform fee in the months in which it sold something."""
-    return fees.monthly_fees(run.rows(processed.winning_bids), run.rows(raw.house_pricing))
+    return fees.monthly_fees(run.rows(processed.winning_bids), run.for_lookup(raw.house_pricing))
 
 
 @table()
 def fee_calendar_gaps(run: Run) -> DataFrame:
     """The months in which a house owes a fee although it sold nothing."""
-    pricing = run.rows(raw.house_pricing)
-    due = fees.billable_months(pricing, run.settings.period, run.settings.fee_calendar)
-    return fees.calendar_gaps(run.of_chosen_houses(due), run.shared(monthly_fee), pricing)
+    due = fees.billable_months(run.rows(raw.house_pricing), run.settings.period, run.settings.fee_calendar)
+    return fees.calendar_gaps(run.of_chosen_houses(due), run.shared(monthly_fee), run.for_lookup(raw.house_pricing))
 
 
 @table()

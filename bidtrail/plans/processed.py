@@ -15,7 +15,7 @@ from bidtrail.plans.run import Run, table
 def lots_with_tracked_bids(run: Run) -> DataFrame:
     """The period's tracked or sold lots, once for each of their tracked bids."""
     lots, bids = run.all_shared(raw.extract_auction_lots, raw.clean_tracked_bids)
-    named_lots = lookup(lots, run.rows(raw.houses).drop("is_client"), ["house_id"])
+    named_lots = lookup(lots, run.for_lookup(raw.houses).drop("is_client"), ["house_id"])
     return matching.lots_with_bids(named_lots, bids.drop("house_name")).selectExpr(*LOT_BID_COLUMNS)
 
 
@@ -62,13 +62,13 @@ def attributed_bids(run: Run) -> DataFrame:
     """Tracked bids and untracked sales with their user, each credited to a traffic source."""
     bids, listed = run.all_shared(identified_bids, lot_listings)
     credited = attribution.credit_sources(bids, run.settings.traffic, run.settings.users_per_house)
-    lots, houses, rates = map(run.rows, [raw.extract_auction_lots, raw.houses, raw.currency_rates])
-    return attribution.with_lot_details(credited, lots, houses, listed, rates)
+    houses, rates = run.for_lookup(raw.houses), run.for_lookup(raw.currency_rates)
+    return attribution.with_lot_details(credited, run.shared(raw.extract_auction_lots), houses, listed, rates)
 
 
 @table(cluster_by=["lot_id", "house_id"])
 def winning_bids(run: Run) -> DataFrame:
     """The bids of sold lots, with exactly one win per lot and its commissions."""
     return wins.winning_bids(
-        run.shared(attributed_bids), run.rows(raw.currency_rates), run.settings.house_commission_rate
+        run.shared(attributed_bids), run.for_lookup(raw.currency_rates), run.settings.house_commission_rate
     )

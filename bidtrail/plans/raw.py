@@ -25,7 +25,7 @@ def currency_rates(run: Run) -> DataFrame:
 @table(bounded_by="house_pricing")
 def house_pricing(run: Run) -> DataFrame:
     """Each house's fee terms, with its minimum and fixed fee in euros."""
-    return lists.clean_pricing(run.read("house_pricing"), run.rows(currency_rates))
+    return lists.clean_pricing(run.read("house_pricing"), run.for_lookup(currency_rates))
 
 
 @table(bounded_by="categories")
@@ -44,7 +44,7 @@ def period_lots(run: Run) -> DataFrame:
 def extract_auction_lots(run: Run) -> DataFrame:
     """Every lot of the period's auctions, with its category, opening price, sale result and charges."""
     return sales.with_sale_results(
-        run.rows(period_lots), run.rows(categories), run.read("lot_wins"), run.read("bid_audit")
+        run.rows(period_lots), run.for_lookup(categories), run.read("lot_wins"), run.read("bid_audit")
     )
 
 
@@ -56,7 +56,7 @@ def extract_entered_bids(run: Run) -> DataFrame:
 
 def _listings_of(run: Run, store: str, period: Period) -> DataFrame:
     return listings.listings_of_store(
-        run.read("listings"), run.rows(categories), run.rows(houses), store, period
+        run.read("listings"), run.for_lookup(categories), run.for_lookup(houses), store, period
     )
 
 
@@ -81,7 +81,7 @@ def combine_listings(run: Run) -> DataFrame:
 def bids_among(run: Run, events: DataFrame) -> DataFrame:
     """The placed bids that the run's settings admit, from any part or stream of the event log."""
     settings = run.settings
-    return tracking.placed_bids(events, run.rows(houses), settings.aliases, settings.tracked_bid_period)
+    return tracking.placed_bids(events, run.for_lookup(houses), settings.aliases, settings.tracked_bid_period)
 
 
 @table()
@@ -112,19 +112,19 @@ def first_tracked_bids(run: Run) -> DataFrame:
 def clean_tracked_bids(run: Run) -> DataFrame:
     """The earliest tracked bid per house, lot and amount, with house name and portal category."""
     listed = listings.listed_categories(run.rows(combine_listings))
-    return tracking.with_house_and_category(run.shared(first_tracked_bids), run.rows(houses), listed)
+    return tracking.with_house_and_category(run.shared(first_tracked_bids), run.for_lookup(houses), listed)
 
 
 @table()
 def extract_registrations(run: Run) -> DataFrame:
     """The registrations completed at the houses in the period."""
     events = run.read("tracking_events").where(within("event_ts", run.settings.period))
-    return tracking.registrations(events, run.rows(houses), run.settings.aliases)
+    return tracking.registrations(events, run.for_lookup(houses), run.settings.aliases)
 
 
 @table()
 def monthly_clicks(run: Run) -> DataFrame:
     """The portal's clicks to each house per month."""
     clicks, settings = run.read("tracking_clicks"), run.settings
-    months = tracking.monthly_clicks(clicks, run.rows(houses), settings.aliases, settings.period)
+    months = tracking.monthly_clicks(clicks, run.for_lookup(houses), settings.aliases, settings.period)
     return months.drop("last_click_ts")

@@ -85,9 +85,15 @@ class Run:
         """A table for a single use: as a plan that Spark can prune, unless it has been computed anyway."""
         with self._lock(table):
             if table.name not in self._rows:
-                self._remember(table, table.build(self))
+                self._rows[table.name] = table.build(self)
             return self._rows[table.name]
 
+    def for_lookup(self, table: Table) -> DataFrame:
+        """A list to join large tables to: broadcast if the input that bounds it is measured to be small."""
+        size = self.sources.size(table.bounded_by) if table.bounded_by else None
+        is_small = size is not None and size <= BROADCAST_LIMIT_BYTES
+        return F.broadcast(self.rows(table)) if is_small else self.rows(table)
+
     def shared(self, table: Table) -> DataFrame:
         """A table for several uses: computed once into the checkpoint folder, unless it is stored."""
         with self._lock(table):
@@ -111,13 +117,8 @@ class Run:
 
     def adopt(self, table: Table, rows: DataFrame) -> None:
         """Use rows that already exist as the table."""
-        self._remember(table, rows)
+        self._rows[table.name] = rows
         self._computed.add(table.name)
 
     def _lock(self, table: Table) -> RLock:
         return self._locks.setdefault(table.name, RLock())
-
-    def _remember(self, table: Table, rows: DataFrame) -> None:
-        size = self.sources.size(table.bounded_by) if table.bounded_by else None
-        is_small = size is not None and size <= BROADCAST_LIMIT_BYTES
-        self._rows[table.name] = F.broadcast(rows) if is_small else rows

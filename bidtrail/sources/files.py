@@ -49,10 +49,12 @@ class FileSources:
 
     def stream(self, table: str, max_files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
-        # A stream refuses the plain path of a single file, but takes a pattern that matches only that path.
-        pattern = self.folder / f"{{{table}.parquet}}"
+        name = f"{table}.parquet"
+        if not self.folder.holds_folder(name):
+            # A stream refuses the plain path of a single file, but takes a pattern that matches only that file.
+            name = f"{{{name}}}"
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern.path)
+        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet((self.folder / name).path)
 
     def size(self, table: str) -> int | None:
         """The table's size in bytes, or None where the source cannot tell."""

@@ -32,6 +32,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def holds_folder(self, name: str) -> bool:
+        """Whether an entry, which must exist, is a folder."""
+        return self._files.getFileStatus(self._locate(name)).isDirectory()
+
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if it does not exist."""
         location = self._locate()

@@ -34,13 +34,17 @@ def route_events(events: DataFrame) -> dict[str, DataFrame]:
 def follow_intake(run: Run) -> Feed:
     """Append each event to the table of its route. The feed reads as row counts per route, house and month."""
     wanted = arrivals(run, "tracking_events").where(f"({tracking.IS_BID}) OR ({tracking.IS_REGISTRATION})")
-    events = tracking.with_house(wanted, run.rows(raw.houses), run.settings.aliases, keep_unknown=True)
+    events = tracking.with_house(wanted, run.for_lookup(raw.houses), run.settings.aliases, keep_unknown=True)
     folder = run.warehouse.root / _NAME
     tables = {route: BatchTable(folder / route, rows.schema) for route, rows in route_events(events).items()}
 
     def write(batch_rows: DataFrame, batch: int) -> None:
-        for route, rows in route_events(batch_rows).items():
-            tables[route].put(batch, rows)
+        batch_rows.persist()
+        try:
+            for route, rows in route_events(batch_rows).items():
+                tables[route].put(batch, rows)
+        finally:
+            batch_rows.unpersist()
 
     def count_stored() -> DataFrame:
         return (

@@ -33,7 +33,7 @@ def arriving_bids(run: Run) -> DataFrame:
 
 def follow_clicks(run: Run) -> Feed:
     clicks, settings = arrivals(run, "tracking_clicks"), run.settings
-    months = tracking.monthly_clicks(clicks, run.rows(raw.houses), settings.aliases, settings.period)
+    months = tracking.monthly_clicks(clicks, run.for_lookup(raw.houses), settings.aliases, settings.period)
     return _replace_each_batch(run, CLICKS, months)
 
 
@@ -41,7 +41,7 @@ def follow_gaps(run: Run) -> Feed:
     """A silence of over 24 hours cannot lie within a day, so each day's first and last event are enough."""
     events = arrivals(run, "tracking_events").where("event_ts IS NOT NULL")
     days = (
-        tracking.with_house(events, run.rows(raw.houses), run.settings.aliases)
+        tracking.with_house(events, run.for_lookup(raw.houses), run.settings.aliases)
         .groupBy("house_id", *named(day="CAST(event_ts AS DATE)"))
         .agg(*named(first_ts="min(event_ts)", last_ts="max(event_ts)"))
     )
@@ -61,7 +61,7 @@ def follow_registrations(run: Run) -> Feed:
     """Counts grow by the registrations not seen before, however long ago a repeat's original came."""
     day = ["house_id", "event_date", "user_source"]
     registrations = tracking.registrations(
-        arrivals(run, "tracking_events"), run.rows(raw.houses), run.settings.aliases
+        arrivals(run, "tracking_events"), run.for_lookup(raw.houses), run.settings.aliases
     )
     rows = registrations.dropna(subset=["session_id", "event_ts"]).select(
         "house_id",

@@ -6,11 +6,14 @@ import pytest
 
 from bidtrail.jobs import upkeep
 from bidtrail.jobs.sql import sql_for
-from bidtrail.plans import ingest
+from bidtrail.operators.matching import MATCH_COLUMNS
+from bidtrail.plans import ingest, processed
 from bidtrail.plans.run import Run
 from bidtrail.settings import Settings
+from bidtrail.sources.databases import HOUSE_TABLES
 from bidtrail.sources.files import FileSources
-from tests.support import assert_matches_sql, assert_same, rows_of, run_sql
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, write_tables
 
 
 class FlakySources(FileSources):
@@ -59,6 +62,15 @@ def test_a_house_that_left_the_list_leaves_the_tables(spark, awkward_dir, settin
     assert set(rows_of(warehouse.read(ingest.BIDS.name), "house_id")) == {(103,), (106,)}
 
 
+def test_attribution_can_run_on_ingested_tables_without_the_houses(spark, awkward_dir, settings, tmp_path):
+    upkeep.ingest_all_houses(spark, awkward_dir, settings)
+    remaining = {name: rows for name, rows in awkward_tables(seed=1).items() if name not in HOUSE_TABLES}
+    run = Run(spark, write_tables(tmp_path / "inputs", **remaining), settings)
+    ingest.use_ingested(run)
+    matches = run.rows(processed.matched_bids).select(*MATCH_COLUMNS)
+    assert_matches_sql(matches, awkward_dir, "match_tracked_bids")
+
+
 def test_reloading_a_house_completes_it_and_leaves_the_others_stale(spark, awkward_dir, settings, warehouse):
     bids = ingest.bids_of(Run(spark, awkward_dir), [101, 103])
     warehouse.replace(ingest.BIDS, bids.where("month(bid_ts) < 6"))
