@@ -47,7 +47,7 @@ def funnel_bidder_metrics(spark: SparkSession, inputs: Inputs, settings: Setting
 def funnel_winner_metrics(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The winning part of the funnel: winners, what they paid, and the increment on the lots they won."""
     run = Run(spark, inputs, settings)
-    wins = run.shared(processed.winning_bids)
+    wins = processed.shared_outcomes(run)
     return funnel.winner_metrics(wins, analytics.lot_increments(run), settings.excluded_months)
 
 

@@ -51,11 +51,8 @@ def timed_bids(entered_bids: DataFrame) -> DataFrame:
 
 def bids_on_lots(entered_bids: DataFrame, lots: DataFrame) -> DataFrame:
     """The bids placed on the given lots, each with its lot's auction."""
-    bids = timed_bids(entered_bids).join(lots, LOT)
-    return bids.select(
-        *("house_id", "auction_id", "end_ts", "lot_id"),
-        *("entered_bid_id", "user_id", "amount", "bid_ts", "bid_type"),
-    )
+    bid = ["entered_bid_id", "user_id", "amount", "bid_ts", "bid_type"]
+    return timed_bids(entered_bids).join(lots, LOT).select("house_id", "auction_id", "end_ts", "lot_id", *bid)
 
 
 def with_plain_numbers(lots: DataFrame) -> DataFrame:

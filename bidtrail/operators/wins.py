@@ -18,6 +18,24 @@ from bidtrail.operators.lists import with_euro_rate
 from bidtrail.operators.relational import among, keep_first, lookup
 
 IS_WIN = "winning_sign = 'win'"
+# What price increments, the funnel and the fees read of the win table: well under half its bytes.
+OUTCOME_COLUMNS = [
+    *LOT,
+    "house_name",
+    "sale_month",
+    "initial_price",
+    "hammer_price",
+    "hammer_price_eur",
+    "buyers_premium",
+    "commission",
+    "total_commission_eur",
+    "amount",
+    "currency",
+    "event_ts",
+    "user_id",
+    "bidder_source",
+    "winning_sign",
+]
 
 _IS_NAMED = "coalesce(entered_bid_id = winning_bid_id, false)"
 _REACHES_HAMMER = "coalesce(amount >= hammer_price, false)"

@@ -39,7 +39,6 @@ def bids_with_price_tier(run: Run) -> DataFrame:
 @table(cluster_by=["price_tier", "bidder_source"])
 def winning_bids_with_price_tier(run: Run) -> DataFrame:
     """The bids of sold lots, marked as won or not, with their lot's price tier."""
-    run.shared(processed.attributed_bids)
     return tiers.tiered_winning_bids(run.rows(processed.winning_bids), run.rows(lot_price_tiers))
 
 
@@ -47,13 +46,14 @@ def winning_bids_with_price_tier(run: Run) -> DataFrame:
 def measured_increments(run: Run) -> DataFrame:
     """Each sold lot's price increment, before its tier is added."""
     return increments.measure_increments(
-        run.shared(processed.winning_bids), run.for_lookup(raw.currency_rates), run.settings.traffic
+        processed.shared_outcomes(run), run.for_lookup(raw.currency_rates), run.settings.traffic
     )
 
 
 @table(cluster_by=["lot_id"])
 def lot_focus_increment(run: Run) -> DataFrame:
     """For each sold lot, how far bidders from the focus source pushed the price and whether one won."""
+    # Both branches start from the attributed bids, which must not be computed once for each.
     run.shared(processed.attributed_bids)
     return increments.tiered_increments(*run.all_shared(measured_increments, lot_price_tiers))
 
@@ -65,8 +65,8 @@ def lot_increments(run: Run) -> DataFrame:
 
 def _activity(run: Run) -> tuple[DataFrame, ...]:
     """Clicks, registrations, bids, wins and increments: what both the funnel and the fee report sum up."""
-    tables = raw.monthly_clicks, raw.extract_registrations, processed.attributed_bids, processed.winning_bids
-    return *run.all_shared(*tables), lot_increments(run)
+    traffic = run.all_shared(raw.monthly_clicks, raw.extract_registrations, processed.attributed_bids)
+    return *traffic, processed.shared_outcomes(run), lot_increments(run)
 
 
 @table()
@@ -96,7 +96,7 @@ def funnel_report(run: Run) -> DataFrame:
 @table()
 def monthly_fee(run: Run) -> DataFrame:
     """Each house's platform fee in the months in which it sold something."""
-    return fees.monthly_fees(run.rows(processed.winning_bids), run.for_lookup(raw.house_pricing))
+    return fees.monthly_fees(run.rows(processed.bid_outcomes), run.for_lookup(raw.house_pricing))
 
 
 @table()

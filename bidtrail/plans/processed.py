@@ -72,3 +72,14 @@ def winning_bids(run: Run) -> DataFrame:
     return wins.winning_bids(
         run.shared(attributed_bids), run.for_lookup(raw.currency_rates), run.settings.house_commission_rate
     )
+
+
+@table()
+def bid_outcomes(run: Run) -> DataFrame:
+    """The winning bids, cut to the columns that get summed up."""
+    return run.rows(winning_bids).selectExpr(*wins.OUTCOME_COLUMNS)
+
+
+def shared_outcomes(run: Run) -> DataFrame:
+    """`bid_outcomes` for several uses. Columns of a stored table need no checkpoint of their own."""
+    return run.rows(bid_outcomes) if run.has(winning_bids) else run.shared(bid_outcomes)

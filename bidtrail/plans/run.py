@@ -22,6 +22,7 @@ from bidtrail.sources.warehouse import TableSpec, Warehouse
 BROADCAST_LIMIT_BYTES = 2**20
 
 Inputs = str | FileSources
+Build = Callable[["Run"], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Table:
     """How to build a table and how to store it. `bounded_by` names an input that it never outgrows."""
 
     spec: TableSpec
-    build: Callable[[Run], DataFrame]
+    build: Build
     bounded_by: str | None = None
 
     @property
@@ -37,14 +38,12 @@ class Table:
         return self.spec.name
 
 
-def table(
-    cluster_by: Sequence[str] = (), partition_by: str | None = None, bounded_by: str | None = None
-) -> Callable[[Callable[[Run], DataFrame]], Table]:
+def table(cluster_by: Sequence[str] = (), bounded_by: str | None = None) -> Callable[[Build], Table]:
     """Declare a table by the function that builds it, which also gives it its name and description."""
 
-    def declare(build: Callable[[Run], DataFrame]) -> Table:
+    def declare(build: Build) -> Table:
         description = (inspect.getdoc(build) or "").partition("\n")[0]
-        return Table(TableSpec(build.__name__, description, tuple(cluster_by), partition_by), build, bounded_by)
+        return Table(TableSpec(build.__name__, description, tuple(cluster_by)), build, bounded_by)
 
     return declare
 

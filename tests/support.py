@@ -85,7 +85,11 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: Path | str, name: str) -> None:
-    assert_same(result, run_sql(data_dir, sql_for(name)))
+    try:
+        assert_same(result, run_sql(data_dir, sql_for(name)))
+    except AssertionError as error:
+        error.add_note(f"comparing {name} on {data_dir}")
+        raise
 
 
 @contextmanager

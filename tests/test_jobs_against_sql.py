@@ -7,6 +7,7 @@ import pytest
 from bidtrail.jobs.catalog import JOBS
 from bidtrail.jobs.sql import has_sql, sql_for
 from bidtrail.plans.run import Run
+from bidtrail.session import in_parallel
 from tests.support import assert_matches_sql, run_sql, write_tables
 
 # These manage a target folder or need databases, and are compared with their SQL in tests of their own.
@@ -14,19 +15,18 @@ TESTED_ELSEWHERE = {"full_refresh", "refresh_central_tables", "extract_from_sour
 STATED_IN_SQL = [name for name in JOBS if has_sql(name) and name not in TESTED_ELSEWHERE]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
-def common_run(request, spark, data_root, awkward_dir, tmp_path_factory) -> Run:
-    """One run for all jobs on a data set, so that the tables they share are computed once."""
-    if request.param == "empty":
-        return Run(spark, write_tables(tmp_path_factory.mktemp("empty")))
-    return Run(spark, awkward_dir if request.param == "awkward" else str(data_root / request.param))
+@pytest.fixture(scope="module")
+def runs(spark, data_root, awkward_dir, tmp_path_factory) -> dict[str, Run]:
+    """One run per data set for all jobs, so that the tables they share are computed once."""
+    folders = [str(data_root / "sf0.01"), awkward_dir, write_tables(tmp_path_factory.mktemp("empty"))]
+    return {folder: Run(spark, folder) for folder in folders}
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_returns_the_rows_of_its_sql(name, common_run, monkeypatch):
-    job, data_dir = JOBS[name], common_run.sources.folder.path
-    monkeypatch.setattr(f"{job.__module__}.Run", lambda *arguments: common_run)
-    assert_matches_sql(job(common_run.spark, data_dir), data_dir, name)
+def test_job_returns_the_rows_of_its_sql(spark, runs, monkeypatch, name):
+    job = JOBS[name]
+    monkeypatch.setattr(f"{job.__module__}.Run", lambda spark, inputs, settings: runs[inputs])
+    in_parallel(spark, lambda data_dir: assert_matches_sql(job(spark, data_dir), data_dir, name), runs)
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,6 +122,13 @@ def test_scratch_data_lies_in_the_shared_checkpoint_folder(spark):
     assert shared in scratch_folder(spark).path
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_any_name_survives_a_csv_upload(spark, tmp_path):
     names = [" padded ", 'say "hi", then', '"', "\\", 'end\\"', "#1", "null"]
     names += ["two\nlines", "a\r\nb", "a\rb", "Å😀", "\t"]
