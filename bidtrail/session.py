@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.sources.folders import Folder
 
-JOIN_DEFAULTS = {
-    # One lot, user or label may hold a third of a table. Left alone, Spark splits a join partition only at
-    # five times the median size, and not at all if that costs the next step another shuffle.
+# One lot, user or label may hold a third of a table. Left alone, Spark splits a join partition only at five times
+# the median size, and not at all if that costs the next step another shuffle.
+SKEW_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    # Spares the sort of a join whose smaller side is measured to be at most this large in every partition.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 _CONCURRENT_JOBS = 8
 
@@ -55,7 +53,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def prepare(spark: SparkSession) -> None:
     """Make any session fit for the jobs: skewed joins get split and `checkpoint()` has a folder."""
-    set_where_unset(spark, JOIN_DEFAULTS)
+    set_where_unset(spark, SKEW_DEFAULTS)
     _shared_folder(spark)
 
 
