@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import named
+from bidtrail.operators.graphs import connected_components
 from bidtrail.operators.relational import lookup, stack
 from bidtrail.session import written_out
 
@@ -42,35 +43,6 @@ def clusters(visits: DataFrame, max_users: int) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each node of (`node`, `neighbour`) links, a `component` label that exactly its component shares.
-
-    Every pass merges each node into the one among itself and its neighbours that has the smallest hash.
-    That shrinks every component by a constant factor, so a chain takes a number of passes logarithmic in its
-    length, each cheaper than the last (Bögeholz, Brand and Todor, "In-database connected component analysis").
-    """
-    merges: list[DataFrame] = []
-    links = _in_both_directions(links)
-    while not merges or not links.isEmpty():
-        own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS id)" for end in ("node", "neighbour"))
-        merge = links.groupBy("node").agg(*named(component=f"min(least({own}, {other})).id")).checkpoint()
-        merges.append(merge)
-        half_merged = lookup(links, merge, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
-        merged = lookup(half_merged, merge, ["node"]).selectExpr("component AS node", "neighbour")
-        links = _in_both_directions(merged)
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS label")
-        labels = lookup(merge, later, ["component"]).selectExpr("node", "nvl(label, component) AS component")
-    return labels.checkpoint()
-
-
-def _in_both_directions(links: DataFrame) -> DataFrame:
-    both = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
-    return written_out(links.where("node <> neighbour").selectExpr(both).distinct())
-
-
 def borrowed_sources(visits: DataFrame, user_sources: DataFrame, max_users: int) -> DataFrame:
     """For each user, the nearest linked user with a known source (the smallest id on a tie), and that source.
 

@@ -1,10 +1,10 @@
-"""A running maximum within groups, of which one may be too large for a task."""
+"""Running maxima and totals within groups, of which one may be too large for a task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bidtrail.operators.relational import among, lookup, not_among
@@ -49,6 +49,33 @@ def with_earlier_max(
     return not_among(rows, large, keys).withColumn(name, in_one_window).unionByName(large_rows)
 
 
+def with_earlier_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tie_breaks: Sequence[str] = (), **totals: str
+) -> DataFrame:
+    """Add, for each `name=column`, the sum of that column over the earlier rows of the same key.
+
+    All rows are cut into consecutive slices by `keys` and `order`. Each slice adds up its own rows and inherits the
+    sums of the slices before it, so a key may span many tasks. `tie_breaks` only order rows within a slice.
+    """
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()).checkpoint()
+    slice_keys = [*keys, "slice"]
+    inherited = (
+        sliced.groupBy(*slice_keys)
+        .agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+        .select(*slice_keys, *(_earlier_sum(name, keys, ["slice"]).alias(name) for name in totals))
+    )
+    in_slice = {name: _earlier_sum(column, slice_keys, [*order, *tie_breaks]) for name, column in totals.items()}
+    summed = lookup(sliced, inherited, slice_keys).withColumns({name: F.col(name) + in_slice[name] for name in totals})
+    return summed.drop("slice")
+
+
 def _earlier_max(column: str, keys: Sequence[str], order: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.max(column).over(earlier)
+    return F.max(column).over(_earlier_rows(keys, order))
+
+
+def _earlier_sum(column: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.coalesce(F.sum(column).over(_earlier_rows(keys, order)), F.lit(0))
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

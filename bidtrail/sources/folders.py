@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._locate()).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._locate())
 
@@ -55,11 +60,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which appears under its name either whole or not at all."""
         pending = self._locate(f"_pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(pending, self._locate(name)):
