@@ -56,13 +56,17 @@ def extract_tracked_bids(spark: SparkSession, inputs: Inputs, settings: Settings
 
 
 def correct_bid_currency(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the tracked bids, then update that table for the houses known to report a wrong currency."""
+    """Update the stored tracked bids for the houses known to report a wrong currency.
+
+    That is the table of a refresh or of `extract_tracked_bids`, or both. Only a target with neither reads the log.
+    """
     run = Run(spark, inputs, settings)
-    run.store(raw.extract_tracked_bids)
-    return run.warehouse.rewrite(
-        raw.extract_tracked_bids.name,
-        lambda bids: tracking.correct_currency(bids, settings.currency_corrections),
-    )
+    corrected = [
+        run.warehouse.rewrite(table.name, lambda bids: tracking.correct_currency(bids, settings.currency_corrections))
+        for table in (raw.correct_bid_currency, raw.extract_tracked_bids)
+        if run.warehouse.find(table.name)
+    ]
+    return corrected[0] if corrected else run.store(raw.correct_bid_currency)
 
 
 def clean_tracked_bids(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:

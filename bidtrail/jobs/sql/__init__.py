@@ -16,9 +16,12 @@ def has_sql(name: str) -> bool:
     return name in _STATEMENTS
 
 
-def sql_for(name: str) -> str:
-    """The named statement, made to stand alone by putting those that it uses in front of it."""
-    steps: dict[str, str] = {}
+def sql_for(name: str, **filters: str) -> str:
+    """The named statement, made to stand alone by putting those that it uses in front of it.
+
+    With `table="condition"`, it sees only those rows of that input table.
+    """
+    steps = {table: f"{table} AS (FROM main.{table} WHERE {condition})" for table, condition in filters.items()}
 
     def include(step: str) -> None:
         text = _STATEMENTS[step].read_text(encoding="utf-8")

@@ -7,9 +7,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from bidtrail.operators.columns import TOTAL
 
+BROADCAST_LIMIT_ROWS = 2000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
     """Per key, the row that comes first by the `order` expressions, nulls first, beside any `measures`.
@@ -73,6 +76,15 @@ def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFr
     return stack(rows.join(partners, list(keys)), lonely)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """A derived list for look-ups: computed once and broadcast if it proves to be short, else left as it is."""
+    head = [text for (text,) in rows.select(F.to_json(F.struct("*"))).take(BROADCAST_LIMIT_ROWS + 1)]
+    if len(head) > BROADCAST_LIMIT_ROWS:
+        return rows
+    listed = F.from_json(F.lit(f"[{','.join(head)}]"), ArrayType(rows.schema))
+    return F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, null in the columns that a table lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

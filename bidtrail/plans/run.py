@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 from threading import RLock
 from typing import Any
@@ -12,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidtrail.functions.traffic import resolved_program
+from bidtrail.operators.relational import broadcast_if_few
 from bidtrail.session import in_parallel, prepare, scratch_folder
 from bidtrail.settings import DEFAULTS, Settings
 from bidtrail.sources.files import FileSources
@@ -67,18 +70,41 @@ class Run:
     def warehouse(self) -> Warehouse:
         target = self.settings.target
         root = Folder(self.spark, target) if target else scratch_folder(self.spark)
-        return Warehouse(root, self.settings.database)
+        return Warehouse(root, self.settings.database, self.settings.keep_versions)
 
-    def read(self, name: str) -> DataFrame:
-        """An input table, for the houses that the run is about."""
-        return self.of_chosen_houses(self.sources.read(name))
+    @cached_property
+    def period_sources(self) -> FileSources:
+        return self.sources.for_period(self.settings.period)
+
+    def as_of(self, day: date | None) -> Run:
+        """A new run into the same warehouse, which sees only the tracker's rows that arrived before the day."""
+        earlier = Run(self.spark, self.sources, replace(self.settings, loaded_before=day))
+        earlier.warehouse = self.warehouse
+        return earlier
 
-    def of_chosen_houses(self, rows: DataFrame) -> DataFrame:
-        """The rows of the settings' `house_ids`; all if there are none, or if rows belong to no house."""
-        chosen = self.settings.house_ids
-        if chosen is None or "house_id" not in rows.columns:
+    def read(self, name: str) -> DataFrame:
+        """An input table, as far as the run is about it."""
+        return self.in_scope(self.sources.read(name))
+
+    def read_for_period(self, name: str) -> DataFrame:
+        """A table of the houses, for a caller that wants only the period's lots and their opening prices."""
+        return self.in_scope(self.period_sources.read(name))
+
+    def read_list(self, name: str) -> DataFrame:
+        """A hand-kept list. One that is measured to be small comes as one partition, and so needs no shuffle."""
+        return self.read(name).coalesce(1) if self._is_small(name) else self.read(name)
+
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        """The rows that `house_ids` and `loaded_before` leave. Tracker rows of no listed house stay."""
+        if self.settings.loaded_before and "load_date" in rows.columns:
+            rows = rows.where(F.col("load_date") < self.settings.loaded_before)
+        if self.settings.house_ids is None:
             return rows
-        return rows.where(F.col("house_id").isin(list(chosen)))
+        is_chosen = F.col("house_id").isin(list(self.settings.house_ids))
+        if "program_id" in rows.columns:
+            others = self.sources.read("houses").where(~is_chosen).selectExpr("CAST(house_id AS STRING) AS program")
+            return rows.join(others, resolved_program(self.settings.aliases) == F.col("program"), "left_anti")
+        return rows.where(is_chosen) if "house_id" in rows.columns else rows
 
     def rows(self, table: Table) -> DataFrame:
         """A table for a single use: as a plan that Spark can prune, unless it has been computed anyway."""
@@ -88,10 +114,10 @@ class Run:
             return self._rows[table.name]
 
     def for_lookup(self, table: Table) -> DataFrame:
-        """A list to join large tables to: broadcast if the input that bounds it is measured to be small."""
-        size = self.sources.size(table.bounded_by) if table.bounded_by else None
-        is_small = size is not None and size <= BROADCAST_LIMIT_BYTES
-        return F.broadcast(self.rows(table)) if is_small else self.rows(table)
+        """A list to join large tables to: broadcast if it, or the input that bounds it, is measured to be small."""
+        if self.sources.size(table.bounded_by) is None:
+            return broadcast_if_few(self.rows(table))
+        return F.broadcast(self.rows(table)) if self._is_small(table.bounded_by) else self.rows(table)
 
     def shared(self, table: Table) -> DataFrame:
         """A table for several uses: computed once into the checkpoint folder, unless it is stored."""
@@ -104,6 +130,10 @@ class Run:
         """`shared` for several tables, computed side by side."""
         return in_parallel(self.spark, self.shared, tables)
 
+    def together(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        """The results of independent steps, taken side by side."""
+        return in_parallel(self.spark, lambda step: step(), steps)
+
     def store(self, table: Table, **notes: Any) -> DataFrame:
         """Create or replace the table in the warehouse, and use the stored rows from now on."""
         stored = self.warehouse.replace(table.spec, self.rows(table), **notes)
@@ -119,5 +149,9 @@ class Run:
         self._rows[table.name] = rows
         self._computed.add(table.name)
 
+    def _is_small(self, name: str) -> bool:
+        size = self.sources.size(name)
+        return size is not None and size <= BROADCAST_LIMIT_BYTES
+
     def _lock(self, table: Table) -> RLock:
         return self._locks.setdefault(table.name, RLock())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -82,14 +83,10 @@ class FeeCalendar:
 
 @dataclass(frozen=True)
 class StreamPace:
-    """How a stream takes in its files. Without an `interval` it reads what has arrived and stops.
-
-    Changes to a large table are folded into it every `fold_every` batches, and when the stream ends.
-    """
+    """How a stream takes in its files. Without an `interval` it reads what has arrived and stops."""
 
     interval: str | None = None
     max_files_per_batch: int = 1000
-    fold_every: int = 20
 
 
 @dataclass(frozen=True)
@@ -100,6 +97,12 @@ class Settings:
     target: str | None = None
     # Catalog database in which stored tables are also registered, for dashboards and SQL users.
     database: str | None = None
+    # How many of the versions that a job writes of one table stay, the current one included.
+    keep_versions: int = 5
+    # Partitions of a table that streams or merges change by key. A table keeps the number that it started with.
+    key_buckets: int = 32
+    # The wait before a house whose connection failed is tried again.
+    retry_pause_seconds: int = 10
 
     # Narrows the whole run to these houses.
     house_ids: tuple[int, ...] | None = None
@@ -116,6 +119,8 @@ class Settings:
     tracked_bid_period: Period = Period(date(2024, 12, 1), date(2026, 1, 1))
     archive_period: Period = Period(date(2024, 11, 1), date(2025, 5, 31))
     live_period: Period = Period(date(2025, 6, 1), date(2025, 12, 31))
+    # Shows the tracker's logs as they were on this day, without the rows that arrived on it or later.
+    loaded_before: date | None = None
     # Months in which the tracker was down, left out wherever sources are compared.
     excluded_months: tuple[str, ...] = ("2025-06", "2025-07")
 
@@ -127,6 +132,8 @@ class Settings:
     latest_listing_only: bool = False
     # A browser with more users than this is a public terminal and links nobody.
     max_users_per_browser: int = 5
+    # The session model hashes event kinds and url parameters into this many features.
+    session_features: int = 2**15
 
     # The true currency of houses whose tracker reports another one.
     currency_corrections: Mapping[int, str] = field(default_factory=lambda: {103: "DKK", 106: "EUR"})
@@ -138,5 +145,9 @@ class Settings:
 
     stream: StreamPace = StreamPace()
 
+    def digest(self) -> str:
+        """A fingerprint by which stored tables show whether they were made under these settings."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()
+
 
 DEFAULTS = Settings()

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from bidtrail.sources.folders import Folder
 
@@ -17,7 +15,7 @@ class BatchTable:
 
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
-        self.schema = StructType([*schema, StructField("batch", LongType())])
+        self.schema = schema
 
     def put(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, in place of whatever an interrupted attempt left of it."""
@@ -33,16 +31,10 @@ class BatchTable:
             numbers.pop()
         return numbers
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all complete ones."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
-
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its `batch` number."""
-        reader = self.folder.spark.read.schema(self.schema)
-        if batches:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(self._folder_of(batch).path for batch in batches))
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        paths = (self._folder_of(batch).path for batch in self.batches())
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def _folder_of(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidtrail.settings import Period
 from bidtrail.sources.folders import Folder
 from bidtrail.sources.schemas import HAND_KEPT, SCHEMAS
 
@@ -47,6 +48,10 @@ class FileSources:
         """The rows that some houses have in a table."""
         return self.read(table).where(F.col("house_id").isin(list(house_ids)))
 
+    def for_period(self, period: Period) -> FileSources:
+        """Sources for the period's extracts, which may leave out other lots' rows and all but opening prices."""
+        return self
+
     def stream(self, table: str, max_files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
         name = f"{table}.parquet"

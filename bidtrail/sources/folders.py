@@ -18,6 +18,14 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     @property
     def uri(self) -> str:
         """The full path with its scheme, which means the same on every machine."""

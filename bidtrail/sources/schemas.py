@@ -29,6 +29,10 @@ SCHEMAS = {
         event_value STRING, currency STRING, traffic_source STRING, session_id BIGINT,
         event_ts TIMESTAMP_NTZ, load_date DATE""",
     "tracking_clicks": "program_id STRING, url STRING, event_ts TIMESTAMP_NTZ, load_date DATE",
+    # Lots prepared for a study of the focus source's effect, with their bidders already counted.
+    "study_lots": """
+        lot_id BIGINT, house_id BIGINT, category_id BIGINT, initial_price DECIMAL(14, 2),
+        hammer_price DECIMAL(14, 2), focus_bidders BIGINT, rival_bidders BIGINT""",
 }
 
 HAND_KEPT = ("houses", "currency_rates", "house_pricing")

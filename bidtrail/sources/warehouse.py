@@ -3,100 +3,132 @@
 A table is plain Parquet in `<root>/<table>/v<number>/`. Replacing it writes the next number and then adds a
 small `_table.json` there; the highest number that has this file is the table. So a failed write leaves the
 old rows readable, a table can be rewritten from its own rows, and nothing relies on renaming folders, which
-object stores cannot do in one step. Versions from earlier runs are left to the storage's retention rules.
+object stores cannot do in one step. For a partitioned table that file names each partition's folder, so a new
+version can leave unchanged partitions where they are.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bidtrail.settings import DEFAULTS
 from bidtrail.sources.folders import Folder
 
 _COMPLETION_FILE = "_table.json"
-# A stream replaces its table again and again. Of its own versions it keeps this many, for slow readers.
-_OWN_VERSIONS_KEPT = 5
+_PART = "part"
+# Ids grow with time, so the keys that one delivery touches lie in few such ranges.
+_IDS_PER_RANGE = 4096
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, what it holds and how its files are arranged."""
+    """A table's name, what it holds and how its files are arranged.
+
+    `partition_by` is a column or SQL expression that gives every row a whole number.
+    """
 
     name: str
     description: str
     cluster_by: Sequence[str] = ()
     partition_by: str | None = None
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions to which the rows belong."""
+        return [number for (number,) in rows.selectExpr(self.partition_by).distinct().collect()]
+
+
+def key_bucket(buckets: int, *columns: str, ranges_of: str | None = None) -> str:
+    """A `partition_by` that spreads keys over so many buckets, keeping neighbouring ids of one column together."""
+    terms = [*columns, f"{ranges_of} DIV {_IDS_PER_RANGE}"] if ranges_of else columns
+    return f"pmod(xxhash64({', '.join(terms)}), {buckets:d})"
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One version of a table. `notes` are facts that its writer recorded together with the rows."""
+    """One version of a table.
+
+    `notes` are facts that its writer recorded together with the rows. `partitions` gives the folder of each
+    partition that has rows, starting with the name of the version that wrote it.
+    """
 
     spec: TableSpec
     schema: StructType
     folder: Folder
     notes: Mapping[str, Any]
+    partitions: dict[int, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        return rows.select(*self.schema.names) if self.spec.partition_by else rows
+    def read(self, only: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or `only` those of some partitions."""
+        paths = [self.folder.path]
+        if self.spec.partition_by:
+            wanted = self.partitions.keys() if only is None else self.partitions.keys() & only
+            paths = [self.path_of(number) for number in sorted(wanted)]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> None:
-        self._arrange(rows).write.parquet(self.folder.path, "append", self.spec.partition_by)
+    def path_of(self, partition: int) -> str:
+        return (self.folder.parent / self.partitions[partition]).path
 
-    def replace_partitions(self, rows: DataFrame, ids: Sequence[int]) -> None:
-        """Make `rows` the whole content of the partitions `ids`, leaving all other files as they are."""
-        column = self.spec.partition_by
-        if column is None:
-            raise ValueError(f"table {self.spec.name} is not partitioned")
-        partitions = [self.folder / f"{column}={value:d}" for value in ids]
-        old_files = [partition.names() for partition in partitions]
-        writer = self._arrange(rows.where(F.col(column).isin(list(ids)))).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite", column)
-        # A dynamic overwrite passes over partitions that receive no rows, which would keep their old ones.
-        for partition, files in zip(partitions, old_files):
-            if files and partition.names() == files:
-                rows.drop(column).where("false").write.parquet(partition.path, "overwrite")
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame) -> None:
+        """Add files to a table without partitions."""
         if keys := self.spec.cluster_by:
-            # Files cover narrow key ranges, so readers can skip most of them. The hash lets a frequent key
-            # span many files instead of going through one task.
-            row_hash = F.expr(f"xxhash64({', '.join(rows.columns)})")
-            return rows.repartitionByRange(*keys, row_hash).sortWithinPartitions(*keys)
-        if self.spec.partition_by:
-            return rows.hint("rebalance", self.spec.partition_by)
-        return rows
+            # Files cover narrow key ranges, so readers can skip most of them. The ranges come from a sample, for
+            # which the rows are not to be computed twice. Their numbers let a frequent key span many files.
+            numbered = rows.withColumn("row_number", F.monotonically_increasing_id()).checkpoint()
+            rows = numbered.repartitionByRange(*keys, "row_number").drop("row_number").sortWithinPartitions(*keys)
+        rows.write.parquet(self.folder.path, "append")
+
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
+        """In a version not yet complete, empty some partitions and make `rows` the whole content of theirs."""
+        if self.spec.partition_by is None:
+            raise ValueError(f"table {self.spec.name} is not partitioned")
+        target = self.folder / uuid.uuid4().hex
+        labelled = rows.withColumn(_PART, F.expr(self.spec.partition_by))
+        labelled.hint("rebalance", _PART).write.parquet(target.path, partitionBy=_PART)
+        for number in emptied:
+            self.partitions.pop(number, None)
+        for name in target.names():
+            if name.startswith(f"{_PART}="):
+                self.partitions[int(name.removeprefix(f"{_PART}="))] = f"{self.folder.name}/{target.name}/{name}"
 
 
 class Warehouse:
     """Stored tables under one root, for one writer at a time.
 
-    With a `database`, each table is also registered there under its name, with its description as comment.
+    With a `database`, each table is also registered there under its name, with its description as comment. Of the
+    versions that this object writes, it keeps each table's newest `keep_versions` and deletes the others. It never
+    deletes what was there before; `superseded` tells what of that is no longer needed.
     """
 
-    def __init__(self, root: Folder, database: str | None = None):
+    def __init__(self, root: Folder, database: str | None = None, keep_versions: int = DEFAULTS.keep_versions):
+        if keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1, for the current version")
         self.root = root
         self.database = database
-        self._own_versions: dict[str, list[Folder]] = {}
+        self.keep_versions = keep_versions
+        self._own_versions: dict[str, list[StoredTable]] = {}
+        self._own_folders: set[str] = set()
 
-    def find(self, name: str) -> StoredTable | None:
-        """The table's newest complete version, if it has one."""
-        for version in reversed(self._versions(name)):
-            folder = self._version_folder(name, version)
+    def versions(self, name: str) -> Iterator[StoredTable]:
+        """The table's complete versions in storage, newest first."""
+        for folder in reversed(self._version_folders(name)):
             if folder.holds(_COMPLETION_FILE):
                 record = json.loads(folder.read_text(_COMPLETION_FILE))
-                schema = StructType.fromJson(record["schema"])
-                return StoredTable(TableSpec(**record["spec"]), schema, folder, record["notes"])
-        return None
+                spec, schema = TableSpec(**record["spec"]), StructType.fromJson(record["schema"])
+                yield StoredTable(spec, schema, folder, record["notes"], _partitions(record, folder))
+
+    def find(self, name: str) -> StoredTable | None:
+        """The table's newest complete version, if it has one."""
+        return next(self.versions(name), None)
 
     def get(self, name: str) -> StoredTable:
         table = self.find(name)
@@ -117,7 +149,7 @@ class Warehouse:
     def replace(self, spec: TableSpec, rows: DataFrame, **notes: Any) -> DataFrame:
         """Create or replace a table, and return its stored rows."""
         with self.next_version(spec, rows.schema, **notes) as table:
-            table.append(rows)
+            (table.replace_partitions if spec.partition_by else table.append)(rows)
         return table.read()
 
     def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -125,34 +157,50 @@ class Warehouse:
         table = self.get(name)
         return self.replace(table.spec, change(table.read()))
 
-    def replace_partitions(self, name: str, rows: DataFrame, ids: Sequence[int]) -> DataFrame:
-        """Replace some partitions of a table where it lies, and return all its rows."""
-        table = self.get(name)
-        table.replace_partitions(rows, ids)
-        self._register(table)
-        return table.read()
+    @contextmanager
+    def amended(self, current: StoredTable, **notes: Any) -> Iterator[StoredTable]:
+        """Like `next_version`, but starting with the partitions of the current one."""
+        with self.next_version(current.spec, current.schema, **notes) as table:
+            table.partitions.update(current.partitions)
+            yield table
 
     @contextmanager
     def next_version(self, spec: TableSpec, schema: StructType, **notes: Any) -> Iterator[StoredTable]:
         """An empty version to write into, which becomes the table if the block ends without an error."""
-        folder = self._version_folder(spec.name, max(self._versions(spec.name), default=0) + 1)
+        last = max((int(folder.name[1:]) for folder in self._version_folders(spec.name)), default=0)
+        folder = self.root / spec.name / f"v{last + 1:06d}"
         folder.create()
+        self._own_folders.add(folder.path)
         table = StoredTable(spec, schema.toNullable(), folder, notes)
         yield table
         record = {"spec": asdict(spec), "schema": table.schema.jsonValue(), "notes": notes}
-        folder.write_text(_COMPLETION_FILE, json.dumps(record, indent=2))
+        folder.write_text(_COMPLETION_FILE, json.dumps(record | {"partitions": table.partitions}, indent=2))
         self._register(table)
 
-        own = self._own_versions.setdefault(spec.name, [])
-        own.append(folder)
-        if len(own) > _OWN_VERSIONS_KEPT:
-            own.pop(0).delete()
-
-    def _versions(self, name: str) -> list[int]:
-        return sorted(int(entry[1:]) for entry in (self.root / name).names() if re.fullmatch(r"v\d+", entry))
-
-    def _version_folder(self, name: str, version: int) -> Folder:
-        return self.root / name / f"v{version:06d}"
+        kept = self._own_versions.setdefault(spec.name, [])
+        kept.append(table)
+        if len(kept) > self.keep_versions:
+            self._free(kept.pop(0), kept)
+
+    def superseded(self, name: str) -> list[Folder]:
+        """The folders that are older than the table's newest `keep_versions` and hold nothing of theirs."""
+        kept = list(self.versions(name))[: self.keep_versions]
+        needed = _folders_needed_by(kept)
+        older = (folder for folder in self._version_folders(name) if kept and folder.name < kept[-1].folder.name)
+        return [folder for folder in older if folder.name not in needed]
+
+    def _free(self, old: StoredTable, kept: Sequence[StoredTable]) -> None:
+        """Delete what this object wrote for a version, as far as no kept version shares it."""
+        (old.folder / _COMPLETION_FILE).delete()
+        home, needed = old.folder.parent, _folders_needed_by(kept)
+        unshared = set(old.partitions.values()).difference(*(table.partitions.values() for table in kept))
+        for path in unshared | (_folders_needed_by([old]) - needed):
+            if (home / path.partition("/")[0]).path in self._own_folders:
+                (home / path).delete()
+
+    def _version_folders(self, name: str) -> list[Folder]:
+        versions = (entry for entry in (self.root / name).names() if re.fullmatch(r"v\d{6,}", entry))
+        return [self.root / name / version for version in sorted(versions, key=lambda version: int(version[1:]))]
 
     def _register(self, table: StoredTable) -> None:
         if self.database is None:
@@ -164,11 +212,28 @@ class Warehouse:
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} already exists and is not an external table")
             spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        partitioning = f"PARTITIONED BY ({table.spec.partition_by})" if table.spec.partition_by else ""
+        by_column = table.spec.partition_by in table.schema.names
+        column = table.spec.partition_by if by_column else _PART
+        partitioning = f"PARTITIONED BY ({column}{'' if by_column else ' BIGINT'})" if table.spec.partition_by else ""
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet {partitioning} "
             "COMMENT :description LOCATION :path",
             {"name": name, "description": table.spec.description, "path": table.folder.path},
         )
-        if partitioning:
+        if table.partitions:
+            paths = {f"path{n}": table.path_of(number) for n, number in enumerate(table.partitions)}
+            added = (f"PARTITION ({column} = {n}) LOCATION :{path}" for n, path in zip(table.partitions, paths))
+            # Until its partitions have been recovered once, Spark looks for them under the table's location alone.
             spark.catalog.recoverPartitions(name)
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(added)}", {"name": name, **paths})
+
+
+def _partitions(record: Mapping[str, Any], folder: Folder) -> dict[int, str]:
+    """A version's partitions: those that it lists or, if it has no list, its own `<column>=<number>` folders."""
+    if "partitions" in record:
+        return {int(number): path for number, path in record["partitions"].items()}
+    return {int(name.partition("=")[2]): f"{folder.name}/{name}" for name in folder.names() if "=" in name}
+
+
+def _folders_needed_by(tables: Iterable[StoredTable]) -> set[str]:
+    return {path.partition("/")[0] for table in tables for path in (table.folder.name, *table.partitions.values())}

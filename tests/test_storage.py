@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from bidtrail.jobs import extracts
 from bidtrail.operators.sales import with_plain_numbers
 from bidtrail.session import scratch_folder
+from bidtrail.settings import Settings
 from bidtrail.sources.batches import BatchTable
 from bidtrail.sources.files import FileSources, write_csv
 from bidtrail.sources.folders import Folder
@@ -24,6 +26,11 @@ HOUSE_ROWS = "house_id BIGINT, name STRING"
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
 
+def replace_houses(warehouse, rows, emptied):
+    with warehouse.amended(warehouse.get("by_house")) as table:
+        table.replace_partitions(rows, emptied)
+
+
 def test_a_replaced_table_keeps_nothing_of_the_old_one(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(5))
     warehouse.replace(NUMBERS, spark.range(7, 9))
@@ -54,6 +61,20 @@ def test_a_failed_rewrite_leaves_the_table_readable_and_can_be_repeated(spark, w
     assert rows_of(warehouse.read("numbers")) == [("0",), ("1",), ("2",)]
 
 
+def test_currency_corrections_update_the_stored_bids_without_reading_the_log(spark, awkward_dir, warehouse, tmp_path):
+    extracts.extract_tracked_bids(spark, awkward_dir, Settings(target=warehouse.root.path))
+    extracts.correct_bid_currency(spark, str(tmp_path / "nothing"), Settings(target=warehouse.root.path))
+    assert_matches_sql(warehouse.read("extract_tracked_bids"), awkward_dir, "correct_bid_currency")
+
+
+def test_a_clustered_write_computes_its_rows_once(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: computed.add(1) or number, "long")
+    rows = spark.range(100).select(counted("id").alias("key"))
+    warehouse.replace(TableSpec("clustered", "", cluster_by=["key"]), rows)
+    assert computed.value == 100
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="numbers"):
         warehouse.read("numbers")
@@ -79,14 +100,25 @@ def test_clustered_files_cover_narrow_ranges_and_share_a_frequent_key(spark, war
 
 def test_replacing_partitions_spares_the_others_and_can_empty_one(spark, warehouse):
     warehouse.replace(BY_HOUSE, frame(spark, HOUSE_ROWS, [(1, "old"), (2, "old"), (3, "old")]))
-    spared = Path(warehouse.get("by_house").folder.path) / "house_id=3"
+    spared = Path(warehouse.get("by_house").path_of(3))
     files = {file: file.stat().st_mtime_ns for file in spared.iterdir()}
     for _ in range(2):
-        stored = warehouse.replace_partitions("by_house", frame(spark, HOUSE_ROWS, [(1, "new")]), [1, 2, 4])
-        assert rows_of(stored) == [(1, "new"), (3, "old")]
+        replace_houses(warehouse, frame(spark, HOUSE_ROWS, [(1, "new")]), [1, 2, 4])
+        assert rows_of(warehouse.read("by_house")) == [(1, "new"), (3, "old")]
     assert {file: file.stat().st_mtime_ns for file in spared.iterdir()} == files
 
 
+def test_freeing_spares_shared_partitions_and_those_of_an_earlier_run(spark, warehouse):
+    warehouse.replace(BY_HOUSE, frame(spark, HOUSE_ROWS, [(1, "earlier run"), (3, "earlier run")]))
+    later = Warehouse(warehouse.root, keep_versions=1)
+    for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(1, "c")]):
+        replace_houses(later, frame(spark, HOUSE_ROWS, rows), [])
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet((warehouse.root / "by_house").path)
+    assert rows_of(later.read("by_house")) == [(1, "c"), (2, "a"), (3, "earlier run")]
+    assert rows_of(on_disk) == [(1, "c"), (1, "earlier run"), (2, "a"), (3, "earlier run")]
+    assert later.superseded("by_house") == []
+
+
 def test_the_catalog_follows_the_stored_tables(spark, tmp_path):
     warehouse = Warehouse(Folder(spark, tmp_path), database="published")
     warehouse.replace(NUMBERS, spark.range(5))
@@ -95,7 +127,7 @@ def test_the_catalog_follows_the_stored_tables(spark, tmp_path):
     assert spark.catalog.getTable("published.numbers").description == NUMBERS.description
 
     warehouse.replace(BY_HOUSE, frame(spark, HOUSE_ROWS, [(1, "a")]))
-    warehouse.replace_partitions("by_house", frame(spark, HOUSE_ROWS, [(2, "b")]), [2])
+    replace_houses(warehouse, frame(spark, HOUSE_ROWS, [(2, "b")]), [2])
     assert rows_of(spark.table("published.by_house"), "house_id", "name") == [(1, "a"), (2, "b")]
 
 
