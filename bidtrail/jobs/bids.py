@@ -27,7 +27,8 @@ def match_tracked_bids(spark: SparkSession, inputs: Inputs, settings: Settings =
 
 def untracked_sale_bids(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The bids made up from recorded sales, so that a sale the tracker missed still counts."""
-    return Run(spark, inputs, settings).rows(processed.sale_bids).select(*matching.SALE_BID_COLUMNS)
+    sales = Run(spark, inputs, settings).rows(processed.identified_bids).where("url IS NULL")
+    return sales.selectExpr("*", "true AS is_client").select(*matching.SALE_BID_COLUMNS)
 
 
 def infer_user_source(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,7 +60,7 @@ def reduce_wins(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAUL
 
 def synthetic_wins(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The wins added for lots on which the tracker saw bidding, but not the bid that won."""
-    return wins.synthetic_wins(Run(spark, inputs, settings).rows(processed.attributed_bids))
+    return wins.synthetic_wins(Run(spark, inputs, settings).shared(processed.attributed_bids))
 
 
 def winning_bids(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:

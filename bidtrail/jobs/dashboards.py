@@ -12,7 +12,7 @@ from bidtrail.settings import DEFAULTS, Settings
 
 def lot_price_tiers(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each lot's Low, Mid or High tier, by the exact percentiles of the prices of all lots."""
-    return Run(spark, inputs, settings).store(analytics.lot_price_tiers)
+    return Run(spark, inputs, settings).store(analytics.lot_price_tiers).orderBy("lot_id", "house_id")
 
 
 def lot_price_tiers_approx(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,4 +94,4 @@ def house_value_tier(spark: SparkSession, inputs: Inputs, settings: Settings = D
 
 def fee_report(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Store, per house and billed month, what the house paid beside what the focus source brought it."""
-    return Run(spark, inputs, settings).store(analytics.fee_report)
+    return Run(spark, inputs, settings).store(analytics.fee_report).orderBy("house_id", "report_month")

@@ -7,13 +7,14 @@ User ids are taken as one set for all houses unless `per_house` says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import in_euros
 from bidtrail.functions.traffic import inferred_source, is_focus, source_votes
 from bidtrail.operators.columns import ATTRIBUTED_COLUMNS, LOT
 from bidtrail.operators.lists import with_euro_rate
-from bidtrail.operators.relational import fan_out, fill_missing, lookup
+from bidtrail.operators.relational import fill_missing, lookup
 from bidtrail.settings import TrafficSources
 
 
@@ -82,11 +83,13 @@ def with_lot_details(
     credited: DataFrame, lots: DataFrame, houses: DataFrame, listed_categories: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """Give credited bids their lot, house and euro hammer price, once for each listing of the lot."""
-    listed_lots = lookup(fan_out(lots, listed_categories, LOT), houses, ["house_id"])
+    listed = listed_categories.groupBy(*LOT, "category_name").agg(*named(listings="count(*)"))
+    listed_lots = lookup(lots.join(listed, LOT, "left"), houses, ["house_id"])
     details = assigned(
         is_client="match_type = 'winning' OR is_client",
         has_entered_match="match_type IN ('strict', 'relaxed')",
         hammer_price_eur=in_euros("hammer_price"),
     )
     bids = with_euro_rate(lookup(credited, listed_lots, LOT, "inner"), rates)
-    return bids.withColumns(details).selectExpr(*ATTRIBUTED_COLUMNS)
+    once_per_listing = F.expr("explode(sequence(1, coalesce(listings, 1)))")
+    return bids.withColumns(details).withColumn("listing", once_per_listing).selectExpr(*ATTRIBUTED_COLUMNS)

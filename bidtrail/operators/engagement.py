@@ -94,10 +94,9 @@ def registration_conversion(registrations: DataFrame, tracked_bids: DataFrame) -
 def lot_clicks(lots: DataFrame, entered_bids: DataFrame, house_clicks: DataFrame) -> DataFrame:
     """Each lot's clicks from the portal, in all and before its auction ended, beside its number of bids."""
     lots = lots.select(*LOT, "sale_month", "hammer_price", "end_ts").checkpoint()
-    # Clicks on front pages have no lot, and so no partner in the look-up.
     clicks = house_clicks.where("event_ts IS NOT NULL").withColumn("lot_id", lot_in_url("url"))
     clicked = (
-        lookup(clicks, lots, LOT, "inner")
+        lookup(clicks.where("lot_id IS NOT NULL"), lots, LOT, "inner")
         .groupBy(*LOT)
         .agg(*named(clicks="count(*)", clicks_before_end="count_if(event_ts < end_ts)"))
     )

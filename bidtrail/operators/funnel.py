@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import money_sum, rounded_ratio
 from bidtrail.functions.times import month_of, outside_months
 from bidtrail.functions.traffic import is_focus, source_label
-from bidtrail.operators.columns import TOTAL
-from bidtrail.operators.relational import or_total, side_by_side, stack
+from bidtrail.operators.columns import LOT, TOTAL
+from bidtrail.operators.relational import or_total, stack
 from bidtrail.operators.wins import IS_WIN
 from bidtrail.settings import TrafficSources
 
@@ -81,58 +81,15 @@ def house_winners(wins: DataFrame, excluded_months: Sequence[str]) -> DataFrame:
 
 def bidder_metrics(bids: DataFrame, wins: DataFrame, excluded_months: Sequence[str]) -> DataFrame:
     """Bids and bidders per house and source. Underbidders won nothing at the house, under any source."""
-    bids = in_reported_months(bids, excluded_months)
-    users = bids.groupBy("user_id", "house_id", source_label("bidder_source").alias("user_source")).agg(
-        *named(bids="count(*)", on_several_lots="min(lot_id) < max(lot_id)")
-    )
-    winners = house_winners(wins, excluded_months).withColumn("has_won", F.lit(True))
-    groups = (
-        users.join(winners, ["user_id", "house_id"], "left")
-        .groupBy(*GROUP)
-        .agg(
-            *named(
-                bidders="count(user_id)",
-                bids="sum(bids)",
-                underbidders="count(user_id) FILTER (WHERE has_won IS NULL)",
-                multi_lot_bidders="count(user_id) FILTER (WHERE on_several_lots)",
-            )
-        )
-        .withColumn("avg_bids_per_user", F.zeroifnull(rounded_ratio("bids", "bidders", 2)))
-    )
-    lots = bids.groupBy("house_id").agg(*named(lots_with_bids="count(DISTINCT lot_id)"))
-    return groups.join(lots, "house_id").selectExpr(*GROUP, *BIDDER_METRICS)
+    bids, wins = (in_reported_months(rows, excluded_months) for rows in (bids, wins))
+    return _summed(_user_shares(bids, wins), _lot_shares(bids)).where("bids > 0").selectExpr(*GROUP, *BIDDER_METRICS)
 
 
 def winner_metrics(wins: DataFrame, increments: DataFrame, excluded_months: Sequence[str]) -> DataFrame:
     """Wins and their money per house and source. A lot's increment is booked under its winner's source."""
-    sums = side_by_side(GROUP, *_winner_sums(wins, increments, excluded_months))
-    return _with_won_lots_per_user(sums).selectExpr(*GROUP, *WINNER_METRICS)
-
-
-def _winner_sums(wins: DataFrame, increments: DataFrame, excluded_months: Sequence[str]) -> list[DataFrame]:
-    won = in_reported_months(wins, excluded_months).where(IS_WIN)
-    sales = won.groupBy("house_id", source_label("bidder_source").alias("user_source")).agg(
-        *named(
-            winners="count(DISTINCT user_id)",
-            won_lots="count(*)",
-            won_value=money_sum("hammer_price"),
-            won_value_eur=money_sum("hammer_price_eur"),
-            buyers_premium=money_sum("buyers_premium"),
-            commission=money_sum("commission"),
-            total_commission=money_sum("buyers_premium + commission"),
-            total_commission_eur=money_sum("total_commission_eur"),
-        )
-    )
-    raised = (
-        in_reported_months(increments, excluded_months)
-        .groupBy("house_id", source_label("winner_source").alias("user_source"))
-        .agg(*(money_sum(name).alias(name) for name in ("price_increment", "price_increment_eur")))
-    )
-    return [sales, raised]
-
-
-def _with_won_lots_per_user(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("avg_won_lots_per_user", rounded_ratio("won_lots", "winners", 2))
+    wins, increments = (in_reported_months(rows, excluded_months) for rows in (wins, increments))
+    sums = _summed(_user_shares(wins.limit(0), wins), _increment_shares(increments))
+    return sums.selectExpr(*GROUP, *WINNER_METRICS)
 
 
 def by_source(
@@ -147,20 +104,69 @@ def by_source(
 
     Clicks are known per house only, so each source with bids shows those of its whole house.
     """
-    clicks = (
-        monthly_clicks.where(outside_months("click_month", excluded_months))
-        .groupBy("house_id")
-        .agg(*named(clicks="sum(clicks)"))
-    )
+    bids, wins, increments = (in_reported_months(rows, excluded_months) for rows in (bids, wins, increments))
+    clicks = monthly_clicks.where(outside_months("click_month", excluded_months)).select("house_id", "clicks")
     registered = (
         registrations.withColumn("month", month_of("event_ts"))
         .where(outside_months("month", excluded_months))
-        .groupBy("house_id", source_label("traffic_source").alias("user_source"))
-        .agg(*named(registered="count(session_id)"))
+        .select(*_group_of("traffic_source"), *named(registered="int(session_id IS NOT NULL)"))
+    )
+    sums = _summed(clicks, registered, _user_shares(bids, wins), _lot_shares(bids), _increment_shares(increments))
+    return sums.selectExpr(*GROUP, *METRICS)
+
+
+def _group_of(source: str) -> list[Column]:
+    return [F.col("house_id"), source_label(source).alias("user_source")]
+
+
+def _user_shares(bids: DataFrame, wins: DataFrame) -> DataFrame:
+    """What each user adds to the metrics of each house and source. Bids without a user count, but as nobody's."""
+    money = {
+        "won_value": "hammer_price",
+        "won_value_eur": "hammer_price_eur",
+        "buyers_premium": "buyers_premium",
+        "commission": "commission",
+        "total_commission": "buyers_premium + commission",
+        "total_commission_eur": "total_commission_eur",
+    }
+    user = ["user_id", *_group_of("bidder_source")]
+    deeds = stack(bids.select(*user, "lot_id"), wins.where(IS_WIN).select(*user, *named(won="true", **money)))
+    users = deeds.groupBy("user_id", *GROUP).agg(
+        *named(bids="count_if(won IS NULL)", won_lots="count(won)", on_several_lots="min(lot_id) < max(lot_id)"),
+        *(money_sum(name).alias(name) for name in money),
+    )
+    traits = {
+        "bidders": "bids > 0",
+        # This window spans one user's sources at one house.
+        "underbidders": "sum(won_lots) OVER (PARTITION BY user_id, house_id) = 0",
+        "multi_lot_bidders": "on_several_lots",
+        "winners": "won_lots > 0",
+    }
+    heads = (f"int(user_id IS NOT NULL AND {trait}) AS {name}" for name, trait in traits.items())
+    return users.selectExpr(*GROUP, "bids", "won_lots", *money, *heads)
+
+
+def _lot_shares(bids: DataFrame) -> DataFrame:
+    return bids.select(*LOT).distinct().selectExpr("house_id", "1 AS lots_with_bids")
+
+
+def _increment_shares(increments: DataFrame) -> DataFrame:
+    return increments.select(*_group_of("winner_source"), "price_increment", "price_increment_eur")
+
+
+def _summed(*shares: DataFrame) -> DataFrame:
+    """The metrics per house and source, in one shuffle. A share without a source goes to each source with bids."""
+    rows = stack(*shares)
+    kinds = {name: kind for name, kind in rows.dtypes if name not in GROUP}
+    sums = {name: money_sum(name) if "decimal" in kind else f"coalesce(sum({name}), 0)" for name, kind in kinds.items()}
+    house_wide = sums.keys() & _HOUSE_WIDE
+    spread = {name: f"IF(bids > 0, sum({name}) OVER (PARTITION BY house_id), 0)" for name in house_wide}
+    derived = assigned(
+        avg_bids_per_user=F.zeroifnull(rounded_ratio("bids", "bidders", 2)),
+        avg_won_lots_per_user=rounded_ratio("won_lots", "winners", 2),
+        **spread,
     )
-    bidding = bidder_metrics(bids, wins, excluded_months).join(clicks, "house_id", "left")
-    sums = side_by_side(GROUP, bidding, registered, *_winner_sums(wins, increments, excluded_months))
-    return _with_won_lots_per_user(sums).selectExpr(*GROUP, *METRICS)
+    return rows.groupBy(*GROUP).agg(*named(**sums)).withColumns(derived).where("user_source IS NOT NULL")
 
 
 def with_totals(funnel: DataFrame) -> DataFrame:

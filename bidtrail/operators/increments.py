@@ -10,7 +10,7 @@ from bidtrail.functions.traffic import is_focus
 from bidtrail.operators.columns import LOT
 from bidtrail.operators.lists import with_euro_rate
 from bidtrail.operators.relational import lookup
-from bidtrail.operators.tiers import TIER_LABELS, with_tier
+from bidtrail.operators.tiers import TIER_LABELS
 from bidtrail.settings import TrafficSources
 
 _MEASURES = [
@@ -29,6 +29,8 @@ _MEASURES = [
     "winner_source",
 ]
 _EXPLANATION = ["first_bid_source", "calculation_method"]
+_ATTRIBUTION = ["has_focus", "winner_source", "price_increment", "price_increment_eur"]
+PUBLISHED_COLUMNS = ["house_id", "lot_id", "sale_month", *_ATTRIBUTION]
 
 
 def measure_increments(wins: DataFrame, rates: DataFrame, traffic: TrafficSources) -> DataFrame:
@@ -39,8 +41,11 @@ def measure_increments(wins: DataFrame, rates: DataFrame, traffic: TrafficSource
     """
     bids = wins.withColumn("from_focus", is_focus("bidder_source", traffic))
     first = "min(struct(event_ts, amount, bidder_source, from_focus))"
-    lots = bids.groupBy(*LOT).agg(
+    entries = bids.where("from_focus").groupBy(*LOT).agg(*named(entry="min(struct(event_ts, amount))"))
+    is_prior = "NOT from_focus AND event_ts < entry.event_ts AND amount < entry.amount"
+    lots = lookup(bids, entries, LOT).groupBy(*LOT).agg(
         *named(
+            prior_bid=f"max(amount) FILTER (WHERE {is_prior})",
             sale_month="max(sale_month)",
             hammer_price="max(hammer_price)",
             initial_price="max(initial_price)",
@@ -65,21 +70,28 @@ def measure_increments(wins: DataFrame, rates: DataFrame, traffic: TrafficSource
                                    WHEN prior_bid IS NOT NULL THEN 'prior_bid'
                                    ELSE 'initial_price' END""",
     )
-    priced = with_euro_rate(lots.join(_prior_bids(bids), LOT, "left"), rates)
-    return priced.withColumns(results).selectExpr(*_MEASURES, *_EXPLANATION)
-
-
-def _prior_bids(bids: DataFrame) -> DataFrame:
-    """Per lot, the greatest bid that is both earlier and lower than the first one from the focus source."""
-    entries = bids.where("from_focus").groupBy(*LOT).agg(*named(entry="min(struct(event_ts, amount))"))
-    return (
-        lookup(bids.where("NOT from_focus"), entries, LOT, "inner")
-        .where("event_ts < entry.event_ts AND amount < entry.amount")
-        .groupBy(*LOT)
-        .agg(*named(prior_bid="max(amount)"))
-    )
+    return with_euro_rate(lots, rates).withColumns(results).selectExpr(*_MEASURES, *_EXPLANATION)
 
 
 def tiered_increments(increments: DataFrame, lot_tiers: DataFrame) -> DataFrame:
     """The increments with the price tier of their lots."""
-    return with_tier(increments, lot_tiers).selectExpr(*_MEASURES, *TIER_LABELS, *_EXPLANATION)
+    tiered = increments.join(lot_tiers.select(*LOT, *TIER_LABELS), LOT, "left")
+    return tiered.selectExpr(*_MEASURES, *TIER_LABELS, *_EXPLANATION)
+
+
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lots that were 'added', 'removed' or 'changed' between two increment tables, with old and new values."""
+    values = f"struct({', '.join(_ATTRIBUTION)})"
+    old = before.selectExpr(*LOT, "sale_month AS old_month", f"{values} AS old")
+    new = after.selectExpr(*LOT, "sale_month AS new_month", f"{values} AS new")
+    return (
+        old.join(new, LOT, "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            "house_id",
+            "lot_id",
+            "coalesce(new_month, old_month) AS sale_month",
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
+            *(f"{side}.{name} AS {side}_{name}" for name in _ATTRIBUTION for side in ("old", "new")),
+        )
+    )

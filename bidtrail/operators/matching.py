@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail.functions.expressions import assigned
 from bidtrail.functions.times import second_of
 from bidtrail.operators.columns import BID, LOT
-from bidtrail.operators.relational import fan_out, keep_first, lookup, stack
+from bidtrail.operators.relational import fan_out, keep_first, lookup
 
 MATCH_COLUMNS = [
     "house_id",
@@ -36,6 +35,19 @@ SALE_BID_COLUMNS = [
     "session_id",
     "event_ts",
 ]
+# The columns of a bid's lot stay behind until it is credited, which keeps the shuffles on the way light.
+IDENTIFIED_COLUMNS = [
+    *BID,
+    "url",
+    "currency",
+    "traffic_source",
+    "session_id",
+    "event_ts",
+    "entered_bid_id",
+    "user_id",
+    "bid_type",
+    "match_type",
+]
 # Without a sale, a bid tells nothing unless it can be followed to a browser session.
 _IS_OF_USE = "session_id IS NOT NULL OR hammer_price IS NOT NULL"
 
@@ -57,9 +69,8 @@ def match_bids(first_bids: DataFrame, entered_bids: DataFrame, tolerance_seconds
     nearest in time, and 'unmatched' if the house has no such amount. Ties go to the first id in text order.
     There is one tracked bid per lot and amount, so an entered bid is a candidate at most once.
     """
-    tracked = first_bids.where("url IS NOT NULL")
     candidates = (
-        tracked.select(*BID, "event_ts")
+        first_bids.select(*BID, "event_ts")
         .join(entered_bids, BID)
         .withColumn("gap_seconds", F.abs(second_of("event_ts") - second_of("bid_ts")))
         .selectExpr(*BID, "entered_bid_id", "user_id", "bid_type", "gap_seconds")
@@ -68,29 +79,33 @@ def match_bids(first_bids: DataFrame, entered_bids: DataFrame, tolerance_seconds
     best = keep_first(candidates, BID, [closeness, "CAST(entered_bid_id AS STRING) AS id_text"])
     match_type = f"""CASE WHEN entered_bid_id IS NULL THEN 'unmatched'
                           WHEN gap_seconds <= {tolerance_seconds:d} THEN 'strict' ELSE 'relaxed' END"""
-    return tracked.join(best, BID, "left").withColumn("match_type", F.expr(match_type))
+    return first_bids.join(best, BID, "left").withColumn("match_type", F.expr(match_type))
 
 
-def sale_bids(lot_bids: DataFrame, first_bids: DataFrame, default_currency: str) -> DataFrame:
-    """Where the tracker saw no lot page, the recorded sale as a bid of match type 'winning'.
+def house_currencies(first_bids: DataFrame) -> DataFrame:
+    """The currencies in which each house's tracked bids came. Houses do not record one themselves."""
+    return first_bids.where("currency IS NOT NULL").select("house_id", "currency").distinct()
 
-    Houses do not record their currency, so the row is made once in each currency that the house's tracked
-    bids came in.
-    """
-    currencies = first_bids.where("currency IS NOT NULL").select("house_id", "currency").distinct()
-    return lookup(lot_bids.where("url IS NULL").drop("currency"), currencies, ["house_id"]).withColumns(
-        assigned(
-            amount="hammer_price",
-            currency=F.coalesce("currency", F.lit(default_currency)),
-            entered_bid_id="winning_bid_id",
-            user_id="winner_id",
-            match_type="'winning'",
-            is_client="true",
-        )
-    )
 
+def untracked_sales(lots: DataFrame, first_bids: DataFrame) -> DataFrame:
+    """The sold lots without any tracked bid."""
+    return lots.where("hammer_price IS NOT NULL").join(first_bids.select(*LOT).distinct(), LOT, "left_anti")
 
-def identified(matches: DataFrame, sales: DataFrame) -> DataFrame:
-    """Matched bids and sale bids together. Their lots' columns stay behind, to keep the next shuffles light."""
-    seen = ["url", "currency", "traffic_source", "session_id", "event_ts"]
-    return stack(matches, sales).selectExpr(*BID, *seen, "entered_bid_id", "user_id", "bid_type", "match_type")
+
+def with_sale_bids(lot_bids: DataFrame, currencies: DataFrame, default_currency: str) -> DataFrame:
+    """Where the tracker saw no lot page, put the recorded sale as a bid of match type 'winning'.
+
+    That row is made once in each of the house's `currencies`.
+    """
+    as_sale = {
+        "amount": F.col("hammer_price"),
+        "currency": F.coalesce("house_currency", F.lit(default_currency)),
+        "entered_bid_id": F.col("winning_bid_id"),
+        "user_id": F.col("winner_id"),
+        "bid_type": F.lit(None),
+        "match_type": F.lit("winning"),
+    }
+    offered = currencies.selectExpr("house_id", "true AS is_sale", "currency AS house_currency")
+    bids = lookup(lot_bids.withColumn("is_sale", F.isnull("url")), offered, ["house_id", "is_sale"])
+    changes = {name: F.when(F.col("is_sale"), value).otherwise(F.col(name)) for name, value in as_sale.items()}
+    return bids.withColumns(changes).drop("is_sale", "house_currency")

@@ -15,7 +15,7 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import in_euros
 from bidtrail.operators.columns import LOT
 from bidtrail.operators.lists import with_euro_rate
-from bidtrail.operators.relational import among, keep_first, lookup
+from bidtrail.operators.relational import keep_first, lookup
 
 IS_WIN = "winning_sign = 'win'"
 # What price increments, the funnel and the fees read of the win table: well under half its bytes.
@@ -40,6 +40,7 @@ OUTCOME_COLUMNS = [
 _IS_NAMED = "coalesce(entered_bid_id = winning_bid_id, false)"
 _REACHES_HAMMER = "coalesce(amount >= hammer_price, false)"
 _CLAIMS_WIN = f"({_IS_NAMED} OR {_REACHES_HAMMER})"
+_IS_OVERRULED = f"(has_named_bid AND NOT {_IS_NAMED})"
 # A losing bid that the house never recorded is believed only if the sale could have gone past it.
 _IS_PLAUSIBLE = "(user_id IS NOT NULL OR amount <= hammer_price)"
 
@@ -48,14 +49,10 @@ def _on_sold_lots(bids: DataFrame) -> DataFrame:
     return bids.where("hammer_price IS NOT NULL")
 
 
-def _lots_with_named_bid(sold: DataFrame) -> DataFrame:
-    return sold.where(_IS_NAMED).select(*LOT).distinct()
-
-
 def mark_wins(bids: DataFrame) -> DataFrame:
     """The bids of sold lots, each valid claim marked 'win', and the `win_rule` that applied to the lot."""
     sold = _on_sold_lots(bids)
-    rules = _lots_with_named_bid(sold).withColumn("by_id", F.lit(True))
+    rules = sold.where(_IS_NAMED).select(*LOT).distinct().withColumn("by_id", F.lit(True))
     marks = named(
         winning_sign=f"IF(IF(by_id, {_IS_NAMED}, {_REACHES_HAMMER}), 'win', 'not_win')",
         win_rule="IF(by_id, 'bid_id', 'amount')",
@@ -65,24 +62,7 @@ def mark_wins(bids: DataFrame) -> DataFrame:
 
 def reduce_wins(bids: DataFrame) -> DataFrame:
     """At most one win per sold lot, at the hammer price, and the plausible bids that had no valid claim."""
-    sold = _on_sold_lots(bids)
-    wins = _best_claims(sold).withColumns(assigned(amount="hammer_price", winning_sign="'win'"))
-    return wins.unionByName(_losing_bids(sold).withColumn("winning_sign", F.lit("not_win")))
-
-
-def _best_claims(sold: DataFrame) -> DataFrame:
-    """Each user's lowest claim, and of those the earliest. Named bids rank first, so no lot rule is needed."""
-    rank = f"NOT {_IS_NAMED} AS is_unnamed"
-    lowest = [rank, "amount", "event_ts", "currency", "category_name", "session_id", "traffic_source", "url"]
-    per_user = keep_first(sold.where(_CLAIMS_WIN), [*LOT, "user_id"], lowest)
-    return keep_first(per_user, LOT, [rank, "event_ts", "CAST(user_id AS STRING) AS user_text"])
-
-
-def _losing_bids(sold: DataFrame) -> DataFrame:
-    """Bids below the hammer price lose on any lot; only the few that reach it need a look at their lot."""
-    unnamed = sold.where(f"NOT {_IS_NAMED} AND {_IS_PLAUSIBLE}")
-    overruled = among(unnamed.where(_REACHES_HAMMER), _lots_with_named_bid(sold), LOT)
-    return unnamed.where(f"NOT {_REACHES_HAMMER}").unionByName(overruled)
+    return _decided(bids).where("match_type <> 'synthetic'")
 
 
 def synthetic_wins(bids: DataFrame) -> DataFrame:
@@ -90,29 +70,51 @@ def synthetic_wins(bids: DataFrame) -> DataFrame:
 
     The tracker did not see that winner, so the win takes the lot's greatest `bidder_source` in text order.
     """
-    highest = keep_first(
-        _on_sold_lots(bids).where(f"{_CLAIMS_WIN} OR {_IS_PLAUSIBLE}"),
-        LOT,
-        ["amount IS NULL AS is_blank", "-amount AS descending", "category_name"],
-        *named(is_claimed=f"any({_CLAIMS_WIN})", lot_source="max(bidder_source)"),
-    )
-    win = assigned(
-        amount="hammer_price",
-        entered_bid_id="winning_bid_id",
-        user_id="winner_id",
-        bid_type="CAST(NULL AS STRING)",
-        has_entered_match="false",
-        match_type="'synthetic'",
-        bidder_source="lot_source",
-        winning_sign="'win'",
+    return _wins(_contenders(bids).where("NOT is_claimed")).select(*bids.columns, "winning_sign")
+
+
+def _decided(bids: DataFrame) -> DataFrame:
+    """Wins and losing bids. A bid that claims nothing loses on any lot, and so passes without a shuffle."""
+    contenders = _contenders(bids).checkpoint()
+    overruled = contenders.where(_IS_OVERRULED).select(*bids.columns)
+    losing = _on_sold_lots(bids).where(f"NOT {_CLAIMS_WIN}").union(overruled).where(_IS_PLAUSIBLE)
+    wins = _wins(contenders.where(f"NOT {_IS_OVERRULED}")).select(*bids.columns, "winning_sign")
+    return wins.union(losing.withColumn("winning_sign", F.lit("not_win")))
+
+
+def _contenders(bids: DataFrame) -> DataFrame:
+    """The few bids that may win, with facts about their lot: its claims or, if it has none, its highest bids."""
+    believed = _on_sold_lots(bids).where(f"{_CLAIMS_WIN} OR {_IS_PLAUSIBLE}")
+    lots = believed.groupBy(*LOT).agg(
+        *named(
+            has_named_bid=f"any({_IS_NAMED})",
+            is_claimed=f"any({_CLAIMS_WIN})",
+            top_amount="max(amount)",
+            lot_source="max(bidder_source)",
+        )
     )
-    unclaimed = highest.where("NOT is_claimed AND amount IS NOT NULL")
-    return unclaimed.withColumns(win).drop("is_claimed", "lot_source")
+    return lookup(believed, lots, LOT, "inner").where(f"IF(is_claimed, {_CLAIMS_WIN}, amount = top_amount)")
+
+
+def _wins(contenders: DataFrame) -> DataFrame:
+    """Each user's lowest contender, and of those the earliest, as the lot's win."""
+    lowest = ["amount", "event_ts", "currency", "category_name", "session_id", "traffic_source", "url"]
+    per_user = keep_first(contenders, [*LOT, "user_id"], lowest)
+    best = keep_first(per_user, LOT, ["event_ts", "CAST(user_id AS STRING) AS user_text"])
+    if_unclaimed = {
+        "entered_bid_id": "winning_bid_id",
+        "user_id": "winner_id",
+        "bid_type": "NULL",
+        "has_entered_match": "false",
+        "match_type": "'synthetic'",
+        "bidder_source": "lot_source",
+    }
+    remade = {name: f"IF(is_claimed, {name}, {value})" for name, value in if_unclaimed.items()}
+    return best.withColumns(assigned(amount="hammer_price", winning_sign="'win'", **remade))
 
 
 def winning_bids(bids: DataFrame, rates: DataFrame, house_commission_rate: Decimal) -> DataFrame:
     """The bids of sold lots with exactly one win per lot. Only the win carries commissions, so sums hold."""
-    decided = reduce_wins(bids).unionByName(synthetic_wins(bids))
     charges = f"CAST(IF({IS_WIN}, buyers_premium + commission, NULL) AS DECIMAL(20, 6))"
     house_share = F.expr(f"IF({IS_WIN}, hammer_price, NULL)") * F.lit(house_commission_rate)
     money = assigned(
@@ -123,4 +125,4 @@ def winning_bids(bids: DataFrame, rates: DataFrame, house_commission_rate: Decim
         buyers_premium="CAST(round(buyers_premium, 2) AS DECIMAL(20, 2))",
         commission="CAST(round(commission, 2) AS DECIMAL(20, 2))",
     )
-    return with_euro_rate(decided, rates).withColumns(money).drop("euro_rate")
+    return with_euro_rate(_decided(bids), rates).withColumns(money).drop("euro_rate")

@@ -65,8 +65,12 @@ def lot_increments(run: Run) -> DataFrame:
 
 def _activity(run: Run) -> tuple[DataFrame, ...]:
     """Clicks, registrations, bids, wins and increments: what both the funnel and the fee report sum up."""
-    traffic = run.all_shared(raw.monthly_clicks, raw.extract_registrations, processed.attributed_bids)
-    return *traffic, processed.shared_outcomes(run), lot_increments(run)
+    *traffic, wins = run.together(
+        lambda: run.shared(raw.monthly_clicks),
+        lambda: run.shared(raw.extract_registrations),
+        lambda: processed.shared_outcomes(run),
+    )
+    return *traffic, run.shared(processed.attributed_bids), wins, lot_increments(run)
 
 
 @table()
@@ -103,7 +107,7 @@ def monthly_fee(run: Run) -> DataFrame:
 def fee_calendar_gaps(run: Run) -> DataFrame:
     """The months in which a house owes a fee although it sold nothing."""
     due = fees.billable_months(run.rows(raw.house_pricing), run.settings.period, run.settings.fee_calendar)
-    return fees.calendar_gaps(run.of_chosen_houses(due), run.shared(monthly_fee), run.for_lookup(raw.house_pricing))
+    return fees.calendar_gaps(run.in_scope(due), run.shared(monthly_fee), run.for_lookup(raw.house_pricing))
 
 
 @table()

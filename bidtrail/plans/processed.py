@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from bidtrail.operators import attribution, listings, matching, sales, wins
 from bidtrail.operators.columns import LOT_BID_COLUMNS
-from bidtrail.operators.relational import lookup
+from bidtrail.operators.relational import broadcast_if_few, lookup, stack
 from bidtrail.plans import raw
 from bidtrail.plans.run import Run, table
 
@@ -23,29 +23,29 @@ def recorded_bids(run: Run) -> DataFrame:
     """Entered bids for a caller that joins them to the period's lots anyway, and so needs no extract."""
     if run.has(raw.extract_entered_bids):
         return run.rows(raw.extract_entered_bids)
-    return sales.timed_bids(run.read("entered_bids"))
+    return sales.timed_bids(run.read_for_period("entered_bids"))
 
 
-@table()
-def matched_bids(run: Run) -> DataFrame:
-    """Each tracked bid on the period's lots, with the house's own record of it."""
-    tracked = run.shared(raw.first_tracked_bids)
-    matches = matching.match_bids(tracked, recorded_bids(run), run.settings.match_tolerance_seconds)
-    return matching.bids_with_lots(matches, run.rows(raw.extract_auction_lots))
+def _matches(run: Run) -> DataFrame:
+    return matching.match_bids(raw.shared_first_bids(run), recorded_bids(run), run.settings.match_tolerance_seconds)
 
 
 @table()
-def sale_bids(run: Run) -> DataFrame:
-    """The recorded sale as a bid, for each sold lot that the tracker missed."""
-    lots, tracked = run.all_shared(raw.extract_auction_lots, raw.first_tracked_bids)
-    return matching.sale_bids(matching.lots_with_bids(lots, tracked), tracked, run.settings.default_currency)
+def matched_bids(run: Run) -> DataFrame:
+    """Each bid that the tracker saw on a page of the period's lots, with the house's own record of it."""
+    return matching.bids_with_lots(_matches(run).where("url IS NOT NULL"), run.rows(raw.extract_auction_lots))
 
 
 @table()
 def identified_bids(run: Run) -> DataFrame:
-    """All bids with their user, as far as one is known."""
-    run.all_shared(raw.extract_auction_lots, raw.first_tracked_bids)
-    return matching.identified(run.rows(matched_bids), run.rows(sale_bids))
+    """The tracked bids and the sales that the tracker missed, with their user as far as one is known."""
+    lots, currencies = run.together(
+        lambda: run.shared(raw.extract_auction_lots),
+        lambda: broadcast_if_few(matching.house_currencies(raw.shared_first_bids(run))),
+    )
+    missed = matching.untracked_sales(lots, raw.shared_first_bids(run))
+    bids = stack(matching.bids_with_lots(_matches(run), lots), missed)
+    return matching.with_sale_bids(bids, currencies, run.settings.default_currency).select(*matching.IDENTIFIED_COLUMNS)
 
 
 @table()
@@ -60,7 +60,7 @@ def lot_listings(run: Run) -> DataFrame:
 @table(cluster_by=["lot_id", "house_id"])
 def attributed_bids(run: Run) -> DataFrame:
     """Tracked bids and untracked sales with their user, each credited to a traffic source."""
-    bids, listed = run.all_shared(identified_bids, lot_listings)
+    bids, listed = run.together(lambda: run.shared(identified_bids), lambda: run.rows(lot_listings))
     credited = attribution.credit_sources(bids, run.settings.traffic, run.settings.users_per_house)
     houses, rates = run.for_lookup(raw.houses), run.for_lookup(raw.currency_rates)
     return attribution.with_lot_details(credited, run.shared(raw.extract_auction_lots), houses, listed, rates)

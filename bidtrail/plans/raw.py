@@ -13,19 +13,19 @@ from bidtrail.settings import Period
 @table(bounded_by="houses")
 def houses(run: Run) -> DataFrame:
     """The auction houses in scope, one row each."""
-    return lists.clean_houses(run.read("houses"))
+    return lists.clean_houses(run.read_list("houses"))
 
 
 @table(bounded_by="currency_rates")
 def currency_rates(run: Run) -> DataFrame:
     """Euros for one unit of each currency, as the year's average."""
-    return lists.clean_rates(run.read("currency_rates"))
+    return lists.clean_rates(run.read_list("currency_rates"))
 
 
 @table(bounded_by="house_pricing")
 def house_pricing(run: Run) -> DataFrame:
     """Each house's fee terms, with its minimum and fixed fee in euros."""
-    return lists.clean_pricing(run.read("house_pricing"), run.for_lookup(currency_rates))
+    return lists.clean_pricing(run.read_list("house_pricing"), run.for_lookup(currency_rates))
 
 
 @table(bounded_by="categories")
@@ -37,21 +37,20 @@ def categories(run: Run) -> DataFrame:
 @table()
 def period_lots(run: Run) -> DataFrame:
     """The lots of the auctions that end in the period."""
-    return sales.lots_in_period(run.read("auctions"), run.read("inventory"), run.settings.period)
+    return sales.lots_in_period(*map(run.read_for_period, ["auctions", "inventory"]), run.settings.period)
 
 
 @table()
 def extract_auction_lots(run: Run) -> DataFrame:
     """Every lot of the period's auctions, with its category, opening price, sale result and charges."""
-    return sales.with_sale_results(
-        run.rows(period_lots), run.for_lookup(categories), run.read("lot_wins"), run.read("bid_audit")
-    )
+    results = map(run.read_for_period, ["lot_wins", "bid_audit"])
+    return sales.with_sale_results(run.rows(period_lots), run.for_lookup(categories), *results)
 
 
 @table()
 def extract_entered_bids(run: Run) -> DataFrame:
     """The bids that the houses recorded on the lots of the period's auctions."""
-    return sales.bids_on_lots(run.read("entered_bids"), run.rows(period_lots))
+    return sales.bids_on_lots(run.read_for_period("entered_bids"), run.rows(period_lots))
 
 
 def _listings_of(run: Run, store: str, period: Period) -> DataFrame:
@@ -112,7 +111,14 @@ def first_tracked_bids(run: Run) -> DataFrame:
 def clean_tracked_bids(run: Run) -> DataFrame:
     """The earliest tracked bid per house, lot and amount, with house name and portal category."""
     listed = listings.listed_categories(run.rows(combine_listings))
-    return tracking.with_house_and_category(run.shared(first_tracked_bids), run.for_lookup(houses), listed)
+    return tracking.with_house_and_category(run.rows(first_tracked_bids), run.for_lookup(houses), listed)
+
+
+def shared_first_bids(run: Run) -> DataFrame:
+    """`first_tracked_bids` for several uses. Columns of a stored table need no checkpoint of their own."""
+    if run.has(clean_tracked_bids):
+        return run.rows(clean_tracked_bids).drop("house_name", "is_client", "category_name")
+    return run.shared(first_tracked_bids)
 
 
 @table()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators.matching import match_bids
 from bidtrail.operators.relational import fan_out, keep_first, lookup
-from bidtrail.plans import analytics, raw
+from bidtrail.plans import analytics, processed, raw
 from bidtrail.plans.run import Run
 from tests.support import assert_matches_sql, sql_options
 
@@ -85,17 +85,31 @@ def test_a_list_is_broadcast_only_while_it_is_small(spark, awkward_dir, plan_of,
         assert "Broadcast" not in plan_of(Run(spark, awkward_dir).rows(raw.monthly_clicks))
 
 
-def test_the_reports_need_no_broadcast_no_cross_join_and_no_python(spark, awkward_dir, plan_of, monkeypatch):
-    plans, frame_class = [], type(spark.range(0))
+@pytest.fixture
+def plans(spark, plan_of, monkeypatch) -> list[str]:
+    """The plans of all checkpoints so far."""
+    found, frame_class = [], type(spark.range(0))
     checkpoint = frame_class.checkpoint
 
     def recorded(rows):
-        plans.append(plan_of(rows))
+        found.append(plan_of(rows))
         return checkpoint(rows)
 
     monkeypatch.setattr(frame_class, "checkpoint", recorded)
     monkeypatch.setattr("bidtrail.session._CONCURRENT_JOBS", 1)
+    return found
+
+
+def test_wins_are_decided_in_three_scans_of_the_bids(spark, awkward_dir, plans):
+    run = Run(spark, awkward_dir)
+    run.store(processed.attributed_bids)
+    run.shared(processed.winning_bids)
+    assert "".join(plans).count("attributed_bids/v") == 3
+
+
+def test_the_reports_need_no_broadcast_no_cross_join_and_no_python(spark, awkward_dir, plans, monkeypatch):
     monkeypatch.setattr("bidtrail.plans.run.BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr("bidtrail.operators.relational.BROADCAST_LIMIT_ROWS", 0)
     with sql_options(spark, NO_BROADCASTS):
         run = Run(spark, awkward_dir)
         for table in (analytics.lot_focus_increment, analytics.funnel_report, analytics.fee_report):
