@@ -13,7 +13,7 @@ from bidtrail.functions.times import month_of, month_start, within
 from bidtrail.functions.traffic import resolved_program
 from bidtrail.functions.urls import lot_in_url
 from bidtrail.operators.columns import BID, LOT
-from bidtrail.operators.relational import among, fill_missing, keep_first, lookup, not_among
+from bidtrail.operators.relational import fill_missing, keep_first, lookup
 from bidtrail.settings import HouseAlias, Period
 
 IS_BID = "event_category = 'bid' AND event_action = 'placed'"
@@ -78,21 +78,24 @@ def first_bids(bids: DataFrame) -> DataFrame:
     return keep_first(bids.drop("event_label"), BID, FIRST_BID_ORDER)
 
 
-def first_bid_candidates(placed: DataFrame) -> DataFrame:
-    """The placed bids that can be a first bid, or name a label's lot, whatever else is delivered."""
-    return keep_first(placed, [*BID, "event_label"], FIRST_BID_ORDER)
+def first_bid_candidates(bids: DataFrame) -> DataFrame:
+    """The bids that can be a first bid whatever else is delivered. `by_label` marks those whose url has no lot."""
+    return keep_first(bids, [*BID, "event_label", "by_label"], FIRST_BID_ORDER)
 
 
-def merge_first_bids(stored: DataFrame, candidates: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Bring stored first bids up to date with a delivery. `candidates` are all so far, its own included.
+def relabelled(known_labels: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The delivery's labels with the `lot_id` that they stand for now, their `former_lot_id` and if they `are_new`."""
+    former = known_labels.selectExpr(*LABEL, "lot_id AS former_lot_id", "false AS are_new")
+    labels = lookup(label_lots(delivery), former, LABEL)
+    return labels.withColumns(assigned(lot_id="least(lot_id, former_lot_id)", are_new="are_new IS NULL"))
 
-    A delivery can move the bids of a label from one of that label's lots, or from no lot, to another. So
-    exactly those lots are decided anew, which also brings back any bid that a moved one had displaced.
-    """
-    relabelled = among(candidates, delivery.select(*LABEL).distinct(), LABEL)
-    touched = relabelled.selectExpr("explode(array(lot_id, NULL)) AS lot_id", "house_id").distinct()
-    decided = first_bids(among(fill_lots(candidates), touched, LOT))
-    return not_among(stored, touched, LOT).unionByName(decided)
+
+def follow_labels(candidates: DataFrame, labels: DataFrame) -> DataFrame:
+    """Move the candidates that have their lot `by_label` to the label's present lot, if it is among `labels`."""
+    present = labels.selectExpr(*LABEL, "lot_id AS label_lot_id")
+    moved = lookup(candidates.where("by_label"), present, LABEL)
+    moved = moved.withColumn("lot_id", F.coalesce("label_lot_id", "lot_id")).drop("label_lot_id")
+    return candidates.where("NOT by_label").unionByName(moved)
 
 
 def with_house_and_category(bids: DataFrame, houses: DataFrame, listed_categories: DataFrame) -> DataFrame:

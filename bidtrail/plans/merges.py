@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from dataclasses import replace
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators import listings, tracking
+from bidtrail.operators.columns import LOT
+from bidtrail.operators.relational import stack
 from bidtrail.plans import raw
 from bidtrail.plans.run import Run
-from bidtrail.session import in_parallel
-from bidtrail.sources.batches import BatchTable
-from bidtrail.sources.warehouse import TableSpec
+from bidtrail.sources.warehouse import StoredTable, TableSpec, key_bucket
 
 log = logging.getLogger(__name__)
 
@@ -28,35 +30,79 @@ def merge_listing_stores(run: Run) -> DataFrame:
     return run.warehouse.rewrite(MERGED_LISTINGS.name, lambda stored: listings.upsert(stored, arrivals))
 
 
+def lot_bucket(run: Run) -> str:
+    """The partitioning of tables that are changed lot by lot."""
+    return key_bucket(run.settings.key_buckets, "house_id", ranges_of="lot_id")
+
+
+class _MergeTables(NamedTuple):
+    """The first bids, and what it takes to revise them: the bids that may yet be first, and each label's lot."""
+
+    first_bids: StoredTable
+    candidates: StoredTable
+    labels: StoredTable
+
+
 def merge_deliveries(run: Run) -> DataFrame:
-    """Merge the event log into the first-bid table, one quarter of `load_date` at a time, oldest first.
+    """Merge the event log's new days into the first-bid table, one quarter of `load_date` at a time, oldest first.
 
-    Each version of the table records the quarters that it holds, and their sizes. So a restart continues
-    after the last one merged, and a quarter that has grown since is merged again.
+    The tables record the days that they hold, with their sizes, so a restart continues after the last merge and a
+    day that has grown is merged again. They also record the settings and houses; if those differ, all starts over.
     """
-    spec, warehouse = raw.first_tracked_bids.spec, run.warehouse
     events = run.read("tracking_events")
+    house_ids = sorted(row.house_id for row in run.rows(raw.houses).collect())
+    basis = {"settings": run.settings.digest(), "houses": house_ids}
 
-    def candidates_among(some_events: DataFrame) -> DataFrame:
+    def bids_among(some_events: DataFrame) -> DataFrame:
         bids = tracking.correct_currency(raw.bids_among(run, some_events), run.settings.currency_corrections)
-        return tracking.first_bid_candidates(bids)
-
-    def keep_candidates(quarter: date) -> None:
-        following = (quarter + timedelta(days=93)).replace(day=1)
-        delivery = events.where((F.col("load_date") >= quarter) & (F.col("load_date") < following))
-        candidates.put(quarter.toordinal(), candidates_among(delivery))
-
-    candidates = BatchTable(warehouse.root / spec.name / "candidates", candidates_among(events).schema)
-    stored = warehouse.get_or_create(spec, run.rows(raw.first_tracked_bids).schema)
-    first_bids, merged = stored.read(), dict(stored.notes.get("deliveries", {}))
-
-    sizes = dict(events.groupBy(F.trunc("load_date", "quarter")).count().collect())
-    pending = [quarter for quarter in sorted(sizes) if merged.get(str(quarter)) != sizes[quarter]]
-    in_parallel(run.spark, keep_candidates, pending)
-    for quarter in pending:
-        merged[str(quarter)] = sizes[quarter]
-        so_far = candidates.read([date.fromisoformat(start).toordinal() for start in merged])
-        updated = tracking.merge_first_bids(first_bids, so_far, candidates.read([quarter.toordinal()]))
-        first_bids = warehouse.replace(spec, updated, deliveries=merged)
-        log.info("merged the deliveries of the quarter from %s", quarter)
-    return first_bids
+        return bids.withColumn("by_label", F.isnull("lot_id"))
+
+    blank = _blank_tables(run, bids_among(events))
+    tables = _MergeTables(*(run.warehouse.find(table.spec.name) for table in blank))
+    if not all(table and table.notes.get("basis") == basis for table in tables):
+        tables = blank
+    merged = dict(tables.labels.notes.get("deliveries", {}))
+
+    sizes = dict(events.groupBy("load_date").count().collect())
+    pending = [day for day in sorted(sizes) if merged.get(str(day)) != sizes[day]]
+    quarters = [list(days) for _, days in groupby(pending, lambda day: (day.year, (day.month - 1) // 3))]
+    if tables is blank and not quarters:
+        quarters = [[]]
+    for days in quarters:
+        merged |= {str(day): sizes[day] for day in days}
+        delivery = bids_among(events.where(F.col("load_date").isin(days)))
+        tables = _merge(run, tables, delivery.checkpoint(), basis=basis, deliveries=merged)
+        log.info("merged %d days of deliveries, %d in all", len(days), len(merged))
+    return tables.first_bids.read()
+
+
+def _merge(run: Run, stored: _MergeTables, delivery: DataFrame, **notes: Any) -> _MergeTables:
+    """Rewrite the buckets of the delivery's lots, and of the lots that its labels stood for until now.
+
+    The labels are completed last. Until then a repeat of this step finds the same buckets, and changes nothing twice.
+    """
+    known_labels = stored.labels.read(stored.labels.spec.partitions_of(delivery))
+    relabelled = tracking.relabelled(known_labels, delivery).checkpoint()
+    vacated = relabelled.where("NOT are_new").selectExpr("former_lot_id AS lot_id", "house_id")
+    lots = stack(delivery.where("NOT by_label").select(*LOT), relabelled.select(*LOT), vacated)
+    touched = stored.candidates.spec.partitions_of(lots)
+    with (
+        run.warehouse.amended(stored.labels, **notes) as labels,
+        run.warehouse.amended(stored.first_bids, **notes) as first_bids,
+        run.warehouse.amended(stored.candidates, **notes) as candidates,
+    ):
+        together = tracking.follow_labels(stack(stored.candidates.read(touched), delivery), relabelled)
+        candidates.replace_partitions(tracking.first_bid_candidates(together), touched)
+        first_bids.replace_partitions(tracking.first_bids(candidates.read(touched).drop("by_label")), touched)
+        labels.replace_partitions(tracking.label_lots(stack(known_labels, relabelled)))
+    return _MergeTables(first_bids, candidates, labels)
+
+
+def _blank_tables(run: Run, bids: DataFrame) -> _MergeTables:
+    """The tables as they are before the first merge: without any partition, and not stored."""
+    first_bids = replace(raw.first_tracked_bids.spec, partition_by=lot_bucket(run))
+    candidates = replace(first_bids, name="first_bid_candidates", description="The bids that are or may yet be first.")
+    by_label = key_bucket(run.settings.key_buckets, *tracking.LABEL)
+    labels = TableSpec("bid_labels", "The lot that each house's bid label stands for.", partition_by=by_label)
+    rows = {first_bids: tracking.first_bids(bids.drop("by_label")), candidates: bids, labels: tracking.label_lots(bids)}
+    return _MergeTables(*(StoredTable(spec, rows[spec].schema, run.warehouse.root, {}) for spec in rows))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import random
 from datetime import date
 
@@ -9,7 +10,7 @@ from bidtrail.jobs import upkeep
 from bidtrail.operators import listings
 from bidtrail.settings import Settings
 from bidtrail.sources.files import FileSources
-from bidtrail.sources.warehouse import Warehouse
+from bidtrail.sources.folders import Folder
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, deliver, rows_of, write_tables
 
@@ -49,19 +50,52 @@ def test_a_stopped_merge_continues_after_the_last_quarter(spark, tmp_path, wareh
     days = [date(2025, month, 1) for month in (1, 6, 9)]
     tables["tracking_events"] = [(*event[:-1], rng.choice(days)) for event in tables["tracking_events"]]
     inputs, settings = write_tables(tmp_path, **tables), Settings(target=warehouse.root.path)
-    replace, merges = Warehouse.replace, []
+    write_text, merges = Folder.write_text, []
 
-    def fail_the_third(self, spec, rows, **notes):
-        merges.append(max(notes["deliveries"]))
-        if len(merges) == 3:
-            raise OSError("the machine went away")
-        return replace(self, spec, rows, **notes)
+    def fail_before_the_third_is_complete(folder, name, text):
+        if "bid_labels" in folder.path:
+            merges.append(max(json.loads(text)["notes"]["deliveries"]))
+            if len(merges) == 3:
+                raise OSError("the machine went away")
+        write_text(folder, name, text)
 
-    monkeypatch.setattr(Warehouse, "replace", fail_the_third)
+    monkeypatch.setattr(Folder, "write_text", fail_before_the_third_is_complete)
     with pytest.raises(OSError):
         upkeep.merge_late_tracked_bids(spark, inputs, settings)
     assert_matches_sql(upkeep.merge_late_tracked_bids(spark, inputs, settings), inputs, "merge_late_tracked_bids")
-    assert merges == ["2025-01-01", "2025-04-01", "2025-07-01", "2025-07-01"]
+    assert merges == ["2025-01-01", "2025-06-01", "2025-09-01", "2025-09-01"]
+
+
+def test_a_merge_writes_only_the_buckets_that_its_delivery_touches(spark, tmp_path, warehouse, monkeypatch):
+    spread = [bid(f"lot/{lot}", f"Lot {lot}", "10:00", "2025-01-05") for lot in range(1, 100_000, 5000)]
+    inputs = write_tables(tmp_path, houses=[(1, "North", True)], tracking_events=spread)
+    settings = Settings(target=warehouse.root.path)
+
+    def buckets_after_merging():
+        assert upkeep.merge_late_tracked_bids(spark, inputs, settings).count() == len(spread)
+        tables = ("first_tracked_bids", "first_bid_candidates", "bid_labels")
+        return {(name, path) for name in tables for path in warehouse.get(name).partitions.values()}
+
+    before = buckets_after_merging()
+    deliver(inputs, "tracking_events", [bid("lot/1", "Lot 1", "09:00", "2025-01-06")])
+    after = buckets_after_merging()
+    assert len(before) == len(after) > 30 and len(after - before) == 3
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    assert buckets_after_merging() == after
+
+
+def test_new_settings_or_houses_apply_to_the_deliveries_already_merged(spark, tmp_path, warehouse):
+    events = [bid("lot/8", "Vase", "10:00", "2025-01-05") | {"program_id": house} for house in "12"]
+    inputs = write_tables(tmp_path, houses=[(1, "North", True)], tracking_events=events)
+
+    def merged(corrections):
+        settings = Settings(target=warehouse.root.path, currency_corrections=corrections)
+        return rows_of(upkeep.merge_late_tracked_bids(spark, inputs, settings), "house_id", "currency")
+
+    assert merged({}) == [(1, None)]
+    assert merged({1: "NOK"}) == [(1, "NOK")]
+    deliver(inputs, "houses", [(2, "South", True)])
+    assert merged({1: "NOK"}) == [(1, "NOK"), (2, None)]
 
 
 def test_merging_the_same_listings_again_changes_nothing(spark, awkward_dir):
