@@ -1,5 +1,5 @@
 """Streams that keep stored tables current as the tracker's files arrive.
 
 Events come up to weeks late and none may be lost, so there are no watermarks. What a stream must remember is
-therefore either one summary per result row, in RocksDB, or rows in Parquet files; never rows in memory.
+therefore kept by key in RocksDB, where a batch touches only its own keys; never in memory.
 """

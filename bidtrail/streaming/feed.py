@@ -22,23 +22,20 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A running stream, a way to read what it has stored so far, and what is left to do when it ends."""
+    """A running stream, and a way to read what it has stored so far."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
-    finish: Callable[[], None] | None = None
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, then read."""
         self.query.awaitTermination()
-        if self.finish:
-            self.finish()
         return self.read()
 
 
 def arrivals(run: Run, table: str) -> DataFrame:
-    """An input table as a stream."""
-    return run.sources.stream(table, run.settings.stream.max_files_per_batch)
+    """An input table as a stream, as far as the run is about it."""
+    return run.in_scope(run.sources.stream(table, run.settings.stream.max_files_per_batch))
 
 
 def start(

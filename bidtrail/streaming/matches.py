@@ -1,23 +1,19 @@
 """Matching tracked bids to entered bids while both arrive.
 
-Either side may come any time after the other. A stream-to-stream join would have to hold both logs in its
-state for ever, each key in a single task. Here they rest in files, and each batch is an ordinary join of its
-new rows with the stored rows of the same stretch of time.
+Either side may come any time after the other, so both wait in the join's state for good. That state is keyed by lot,
+amount and second and lies on disk, so a batch costs a look-up per new row however late the row is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.times import second_of
 from bidtrail.operators.columns import BID
-from bidtrail.operators.relational import stack
 from bidtrail.plans.run import Run
 from bidtrail.sources.batches import BatchTable
 from bidtrail.streaming.feed import Feed, arrivals, start
 from bidtrail.streaming.summaries import arriving_bids
-from bidtrail.streaming.tables import DistinctRows
 
 _NAME = "live_strict_matches"
 _SIGHTING = ["event_ts", "session_id", "traffic_source"]
@@ -25,27 +21,21 @@ _SIGHTING = ["event_ts", "session_id", "traffic_source"]
 
 def follow_matches(run: Run) -> Feed:
     """Append every pair of a tracked and an entered bid of one lot and amount within the tolerance, once."""
-    tolerance = run.settings.match_tolerance_seconds
-    entered = arrivals(run, "entered_bids").dropna(subset=["lot_id", "amount", "bid_ts"])
-    both_sides = stack(
-        arriving_bids(run).select(*BID, second_of("event_ts").alias("second"), *_SIGHTING),
-        entered.select(*BID, second_of("bid_ts").alias("second"), "entered_bid_id", "user_id"),
+    second, tolerance = second_of("event_ts"), run.settings.match_tolerance_seconds
+    # A tracked bid is offered under each second that it could match, so only true matches ever meet.
+    tracked = (
+        arriving_bids(run)
+        .select(*BID, *_SIGHTING)
+        .dropDuplicates()
+        .withColumn("second", F.explode(F.sequence(second - tolerance, second + tolerance)))
+    )
+    entered = (
+        arrivals(run, "entered_bids")
+        .dropna(subset=["lot_id", "amount", "bid_ts"])
+        .select(*BID, second_of("bid_ts").alias("second"), "entered_bid_id", "user_id")
+        .dropDuplicates()
     )
-    folder = run.warehouse.root / _NAME
-    seen = DistinctRows(folder / "seen", both_sides.schema, "second", reach=tolerance)
-    matches = BatchTable(folder / "matches", _pairs(both_sides, both_sides, tolerance).schema)
-
-    def match(batch_rows: DataFrame, batch: int) -> None:
-        new, old = seen.admit(batch_rows, batch)
-        matches.put(batch, _pairs(new, stack(new, old), tolerance).union(_pairs(old, new, tolerance)))
-
-    return Feed(start(run, _NAME, both_sides, "append", match), matches.read)
-
-
-def _pairs(tracked_among: DataFrame, entered_among: DataFrame, tolerance: int) -> DataFrame:
-    """Join on the second as well, trying each allowed one, so that only true matches ever meet."""
-    seconds = F.expr(f"explode(sequence(second - {tolerance:d}, second + {tolerance:d}))").alias("second")
-    tracked = tracked_among.where("event_ts IS NOT NULL").select(*BID, seconds, *_SIGHTING)
-    entered = entered_among.where("entered_bid_id IS NOT NULL").drop(*_SIGHTING)
     pairs = tracked.join(entered, ["second", *BID])
-    return pairs.select("house_id", "entered_bid_id", *_SIGHTING, "lot_id", "user_id", "amount")
+    pairs = pairs.select("house_id", "entered_bid_id", *_SIGHTING, "lot_id", "user_id", "amount")
+    matches = BatchTable(run.warehouse.root / _NAME / "matches", pairs.schema)
+    return Feed(start(run, _NAME, pairs, "append", lambda rows, batch: matches.put(batch, rows)), matches.read)

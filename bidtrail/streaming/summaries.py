@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +13,13 @@ from bidtrail.functions.times import seconds_between
 from bidtrail.functions.traffic import inferred_source, is_focus, source_label, source_votes
 from bidtrail.operators import tracking
 from bidtrail.operators.columns import BID, LOT
-from bidtrail.operators.relational import keep_first, side_by_side
+from bidtrail.operators.relational import keep_first
 from bidtrail.plans import raw
+from bidtrail.plans.merges import lot_bucket
 from bidtrail.plans.run import Run
-from bidtrail.sources.warehouse import TableSpec
+from bidtrail.sources.warehouse import TableSpec, key_bucket
 from bidtrail.streaming.feed import Feed, arrivals, start
-from bidtrail.streaming.tables import DistinctRows, UpsertTable, last_batch
+from bidtrail.streaming.tables import upsert
 
 CLICKS = TableSpec("live_monthly_clicks", "The portal's clicks to each house per month, so far.")
 GAPS = TableSpec("live_tracking_gaps", "Stretches of over a day in which a house's tracker sent nothing.")
@@ -69,28 +72,15 @@ def follow_registrations(run: Run) -> Feed:
         "session_id",
         "event_ts",
     )
-
-    def count(some: DataFrame) -> DataFrame:
-        return some.groupBy(*day).agg(*named(registrations="count(*)"))
-
-    def add(batch_rows: DataFrame, batch: int) -> None:
-        stored = run.warehouse.get(REGISTRATIONS.name)
-        if batch > last_batch(stored):
-            unseen, _ = seen.admit(batch_rows, batch)
-            counts = side_by_side(day, stored.read(), count(unseen))
-            run.warehouse.replace(REGISTRATIONS, counts, last_batch=batch)
-
-    seen = DistinctRows(run.warehouse.root / REGISTRATIONS.name / "seen", rows.schema, "event_date")
-    run.warehouse.get_or_create(REGISTRATIONS, count(rows).schema)
-    query = start(run, REGISTRATIONS.name, rows, "append", add)
-    return Feed(query, lambda: run.warehouse.read(REGISTRATIONS.name))
+    counts = rows.dropDuplicates().groupBy(*day).agg(*named(registrations="count(*)"))
+    return _replace_each_batch(run, REGISTRATIONS, counts)
 
 
 def follow_first_bids(run: Run) -> Feed:
     sighting = ["event_ts", "session_id", "traffic_source"]
     bids = arriving_bids(run).select("house_id", "lot_id", "amount", *sighting)
     first_bids = keep_first(bids, BID, sighting, *named(deliveries="count(*)"))
-    return _upsert_each_batch(run, FIRST_BIDS, first_bids, BID)
+    return _upsert_each_batch(run, FIRST_BIDS, first_bids, BID, lot_bucket(run))
 
 
 def follow_lots(run: Run) -> Feed:
@@ -108,7 +98,7 @@ def follow_lots(run: Run) -> Feed:
             )
         )
     )
-    return _upsert_each_batch(run, LOTS, lots, LOT)
+    return _upsert_each_batch(run, LOTS, lots, LOT, lot_bucket(run))
 
 
 def follow_sessions(run: Run) -> Feed:
@@ -121,7 +111,8 @@ def follow_sessions(run: Run) -> Feed:
         .withColumn("inferred_source", inferred_source(traffic))
         .withColumnsRenamed({"focus_votes": "focus_events", "other_votes": "other_events"})
     )
-    return _upsert_each_batch(run, SESSIONS, sessions, ["session_id"])
+    bucket = key_bucket(run.settings.key_buckets, ranges_of="session_id")
+    return _upsert_each_batch(run, SESSIONS, sessions, ["session_id"], bucket)
 
 
 def _replace_each_batch(
@@ -136,7 +127,11 @@ def _replace_each_batch(
     return Feed(start(run, spec.name, summary, "complete", write), lambda: run.warehouse.read(spec.name))
 
 
-def _upsert_each_batch(run: Run, spec: TableSpec, summary: DataFrame, keys: Sequence[str]) -> Feed:
-    """For summaries that grow with the log: write only the rows that a batch changed."""
-    table = UpsertTable(run.warehouse, spec, summary.schema, keys, run.settings.stream.fold_every)
-    return Feed(start(run, spec.name, summary, "update", table.upsert), table.read, finish=table.fold)
+def _upsert_each_batch(run: Run, spec: TableSpec, summary: DataFrame, keys: Sequence[str], bucket: str) -> Feed:
+    """For summaries that grow with the log: write only the buckets in which a batch changed something."""
+    spec, warehouse = replace(spec, partition_by=bucket), run.warehouse
+    stored = warehouse.get_or_create(spec, summary.schema)
+    if stored.spec.partition_by is None:
+        warehouse.replace(spec, stored.read(), **stored.notes)
+    query = start(run, spec.name, summary, "update", partial(upsert, warehouse, spec.name, keys))
+    return Feed(query, lambda: warehouse.read(spec.name))

@@ -1,87 +1,24 @@
-"""Tables that streams write to. Taking the same batch twice changes none of them."""
+"""Writing a stream's batches into a stored table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bidtrail.operators.relational import keep_last, not_among
-from bidtrail.sources.batches import BatchTable
-from bidtrail.sources.folders import Folder
-from bidtrail.sources.warehouse import StoredTable, TableSpec, Warehouse
+from bidtrail.operators.relational import not_among
+from bidtrail.sources.warehouse import Warehouse
 
 
-class UpsertTable:
-    """A large keyed table under frequent small changes.
+def upsert(warehouse: Warehouse, name: str, keys: Sequence[str], rows: DataFrame, batch: int) -> None:
+    """Insert or replace rows of a partitioned table, at most one per key.
 
-    Rewriting it for every batch would cost the table's size each time. Instead a batch stores only its
-    changed rows, `read` lays those over the table, and every `fold_every` batches they are folded into it.
+    Only the partitions with a changed key are read and written, and every reader sees the batch as soon as this
+    returns. Taking the same batch twice changes nothing.
     """
-
-    def __init__(
-        self, warehouse: Warehouse, spec: TableSpec, schema: StructType, keys: Sequence[str], fold_every: int
-    ):
-        self.warehouse = warehouse
-        self.spec = spec
-        self.keys = keys
-        self.fold_every = fold_every
-        self.changes = BatchTable(warehouse.root / spec.name / "changes", schema)
-        warehouse.get_or_create(spec, schema)
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows, at most one per key. A stream's first batch is the whole table."""
-        if batch == 0:
-            self.warehouse.replace(self.spec, rows, last_batch=batch)
-        else:
-            self.changes.put(batch, rows)
-            self.fold(at_least=self.fold_every)
-
-    def fold(self, at_least: int = 1) -> None:
-        """Make the stored table itself current, if that many batches are waiting."""
-        batches = self._unfolded(self.warehouse.get(self.spec.name))
-        if len(batches) >= at_least:
-            self.warehouse.replace(self.spec, self.read(), last_batch=batches[-1])
-
-    def read(self) -> DataFrame:
-        stored = self.warehouse.get(self.spec.name)
-        batches = self._unfolded(stored)
-        if not batches:
-            return stored.read()
-        changed = self.changes.read_numbered(batches)
-        changed = (keep_last(changed, self.keys, ["batch"]) if len(batches) > 1 else changed).drop("batch")
-        return not_among(stored.read(), changed, self.keys).unionByName(changed)
-
-    def _unfolded(self, stored: StoredTable) -> list[int]:
-        return [batch for batch in self.changes.batches() if batch > last_batch(stored)]
-
-
-class DistinctRows:
-    """Every distinct row that a stream has delivered, kept in files so that none need ever be forgotten.
-
-    `time` is a date or number column. A batch is compared only with the stored rows within `reach` of the
-    times that it spans; files outside are skipped by their statistics.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType, time: str, reach: int = 0):
-        self.table = BatchTable(folder, schema)
-        self.time = time
-        self.reach = reach
-
-    def admit(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """Store the batch's unseen rows. Returns them, and the rows of earlier batches near them in time."""
-        earlier_batches = [number for number in self.table.batches() if number < batch]
-        unseen, earlier = rows.distinct(), self.table.read(earlier_batches)
-        if earlier_batches:
-            first, last = rows.agg(F.min(self.time) - self.reach, F.max(self.time) + self.reach).first()
-            earlier = earlier.where(F.col(self.time).between(first, last))
-            unseen = not_among(unseen, earlier, rows.columns)
-        self.table.put(batch, unseen)
-        return self.table.read([batch]), earlier
-
-
-def last_batch(stored: StoredTable) -> int:
-    """The last batch that a stored table reflects; -1 before the first."""
-    return stored.notes.get("last_batch", -1)
+    stored = warehouse.get(name)
+    if stored.partitions:
+        rows = rows.checkpoint()
+        rows = not_among(stored.read(stored.spec.partitions_of(rows)), rows, keys).unionByName(rows)
+    with warehouse.amended(stored, last_batch=batch) as table:
+        table.replace_partitions(rows)

@@ -38,7 +38,7 @@ def test_a_stream_survives_disorder_a_crash_and_a_pause(spark, tmp_path, monkeyp
     rng, tables = random.Random(name), awkward_tables(seed=3)
     shuffled = {table: rng.sample(tables[table], len(tables[table])) for table in STREAMED}
     inputs = write_tables(tmp_path / "in", **tables | {table: rows[0::4] for table, rows in shuffled.items()})
-    settings = Settings(target=str(tmp_path / "out"), stream=StreamPace(max_files_per_batch=1, fold_every=2))
+    settings = Settings(target=str(tmp_path / "out"), stream=StreamPace(max_files_per_batch=1))
 
     def arrive(*parts):
         for table, rows in shuffled.items():
@@ -55,24 +55,29 @@ def test_a_stream_survives_disorder_a_crash_and_a_pause(spark, tmp_path, monkeyp
         assert_matches_sql(JOBS[name](spark, inputs, settings), inputs, name)
 
 
-def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
-    def event(source, time):
-        return {"session_id": 1, "traffic_source": source, "event_ts": f"2025-01-01 {time}"}
+def test_any_reader_sees_each_batch_of_a_running_stream(spark, tmp_path, warehouse):
+    def event(session, source, time):
+        return {"session_id": session, "traffic_source": source, "event_ts": f"2025-01-01 {time}"}
 
-    inputs = write_tables(tmp_path, tracking_events=[event("other", "10:00")])
-    run = Run(spark, inputs, Settings(stream=StreamPace(interval="100 milliseconds")))
-    feed = summaries.follow_sessions(run)
-    try:
-        feed.query.processAllAvailable()
-        assert rows_of(feed.read(), "inferred_source") == [("other",)]
-        deliver(inputs, "tracking_events", [event("focus", "09:00")])
+    def stored():
         feed.query.processAllAvailable()
-        assert rows_of(feed.read(), "inferred_source") == [("focus",)]
+        table = warehouse.get("live_sessions")
+        assert rows_of(spark.table("running.live_sessions").drop("part")) == rows_of(table.read())
+        return rows_of(table.read(), "session_id", "inferred_source"), set(table.partitions.values())
+
+    inputs = write_tables(tmp_path, tracking_events=[event(1, "other", "10:00"), event(50_000, "other", "10:00")])
+    settings = Settings(warehouse.root.path, "running", stream=StreamPace(interval="100 milliseconds"))
+    feed = summaries.follow_sessions(Run(spark, inputs, settings))
+    try:
+        rows, first_buckets = stored()
+        assert rows == [(1, "other"), (50_000, "other")]
+        deliver(inputs, "tracking_events", [event(1, "focus", "09:00")])
+        rows, later_buckets = stored()
+        assert rows == [(1, "focus"), (50_000, "other")]
+        assert len(first_buckets & later_buckets) == 1
         assert "rocksdbSstFileSize" in feed.query.lastProgress.stateOperators[0].customMetrics
     finally:
         feed.query.stop()
-    feed.result()
-    assert rows_of(run.warehouse.read("live_sessions"), "inferred_source") == [("focus",)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
