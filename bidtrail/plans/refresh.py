@@ -2,48 +2,64 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators.relational import stack
-from bidtrail.plans import analytics, processed, raw
+from bidtrail.plans import analytics, ingest, processed, raw
 from bidtrail.plans.run import Run, Table
 from bidtrail.session import in_parallel
 
 log = logging.getLogger(__name__)
 
-# A table depends only on tables of earlier stages, so those of one stage are written side by side. The lists
-# are stored too, so that an upload in the middle of a run cannot reach only half of the tables.
-LIST_STAGES = [[raw.houses, raw.currency_rates], [raw.house_pricing]]
-DATA_STAGES = [
-    [
+# The stored tables, each after those that it is built from. The lists are stored too, so that an upload in the
+# middle of a run cannot reach only half of the tables.
+BUILT_FROM: dict[Table, list[Table]] = {
+    raw.houses: [],
+    raw.currency_rates: [],
+    raw.house_pricing: [raw.currency_rates],
+    raw.correct_bid_currency: [raw.houses],
+    raw.extract_archive_listings: [raw.houses],
+    raw.extract_live_listings: [raw.houses],
+    raw.extract_auction_lots: [],
+    raw.extract_entered_bids: [],
+    raw.extract_registrations: [raw.houses],
+    raw.monthly_clicks: [raw.houses],
+    raw.combine_listings: [raw.extract_archive_listings, raw.extract_live_listings],
+    raw.clean_tracked_bids: [raw.correct_bid_currency, raw.combine_listings],
+    processed.lots_with_tracked_bids: [raw.clean_tracked_bids, raw.extract_auction_lots],
+    processed.attributed_bids: [
+        raw.clean_tracked_bids,
         raw.extract_auction_lots,
         raw.extract_entered_bids,
-        raw.extract_archive_listings,
-        raw.extract_live_listings,
+        raw.currency_rates,
+    ],
+    processed.winning_bids: [processed.attributed_bids],
+    analytics.lot_price_tiers: [processed.attributed_bids],
+    analytics.bids_with_price_tier: [analytics.lot_price_tiers],
+    analytics.winning_bids_with_price_tier: [processed.winning_bids, analytics.lot_price_tiers],
+    analytics.lot_focus_increment: [processed.winning_bids, analytics.lot_price_tiers],
+    analytics.funnel_stats: [analytics.lot_focus_increment, raw.extract_registrations, raw.monthly_clicks],
+    analytics.fee_report: [
+        analytics.lot_focus_increment,
         raw.extract_registrations,
         raw.monthly_clicks,
-        raw.correct_bid_currency,
+        raw.house_pricing,
     ],
-    [raw.combine_listings],
-    [raw.clean_tracked_bids],
-    [processed.lots_with_tracked_bids, processed.attributed_bids],
-    [processed.winning_bids, analytics.lot_price_tiers],
-    [analytics.bids_with_price_tier, analytics.winning_bids_with_price_tier, analytics.lot_focus_increment],
-    [analytics.funnel_stats, analytics.fee_report],
-    [analytics.funnel_long],
-    [analytics.funnel_report],
-]
-DATA_TABLES = [table for stage in DATA_STAGES for table in stage]
+    analytics.funnel_long: [analytics.funnel_stats],
+    analytics.funnel_report: [analytics.funnel_long],
+}
+DATA_TABLES = [table for table in BUILT_FROM if not table.bounded_by]
+CENTRAL_TABLES = [processed.attributed_bids, processed.winning_bids, analytics.lot_focus_increment]
 
 
 class RefreshFailed(RuntimeError):
-    """A table could not be built. Those of earlier stages are complete, those of later ones untouched."""
+    """A table could not be built. Those that it needs are complete, and no other was begun after the failure."""
 
     def __init__(self, table: str, run_id: str):
         super().__init__(f"the refresh failed at {table}; start it again with run id {run_id} to resume")
@@ -51,38 +67,56 @@ class RefreshFailed(RuntimeError):
         self.run_id = run_id
 
 
-def refresh(run: Run, run_id: str | None = None, only: Sequence[Table] | None = None) -> None:
-    """Store all tables, or `only` some, in order of dependence.
+def refresh(
+    run: Run, run_id: str | None = None, only: Sequence[Table] | None = None, load_houses: bool = False
+) -> None:
+    """Store all tables, or `only` some, each as soon as those that it is built from are stored.
 
-    Each table is marked with the run id and the settings as it is completed. Called again with both the
-    same, the refresh keeps those tables and continues with the first one that is missing.
+    With `load_houses`, lots and entered bids are ingested first, with retries. Each table is marked with the run id
+    and the settings as it is completed. Called again with both the same, the refresh keeps those tables and
+    continues with the ones that are missing.
     """
     run_id = run_id or uuid.uuid4().hex
-    mark = {"run_id": run_id, "settings": hashlib.sha256(repr(run.settings).encode()).hexdigest()}
+    mark = {"run_id": run_id, "settings": run.settings.digest()}
     log.info("refresh %s into %s", run_id, run.warehouse.root.path)
+    settled = {table: Event() for table in BUILT_FROM if only is None or table in only}
+    rebuilt: set[Table] = set()
+    failed = Event()
+
+    def is_marked(name: str) -> bool:
+        stored = run.warehouse.find(name)
+        return stored is not None and all(stored.notes.get(key) == value for key, value in mark.items())
+
+    def keep_or_store(table: Table, inputs: set[Table]) -> None:
+        # Once an input is rebuilt, a table that bears the mark was made from its former rows.
+        if not inputs & rebuilt and is_marked(table.name):
+            run.adopt(table, run.warehouse.read(table.name))
+            log.info("kept %s", table.name)
+        else:
+            run.store(table, **mark)
+            rebuilt.add(table)
+            log.info("stored %s", table.name)
 
-    def keep(table: Table) -> bool:
-        stored = run.warehouse.find(table.name)
-        if stored is None or stored.notes != mark:
-            return False
-        run.adopt(table, stored.read())
-        log.info("kept %s", table.name)
-        return True
-
-    def store(table: Table) -> None:
+    def settle(table: Table) -> None:
+        inputs = _upstream(table) & settled.keys()
         try:
-            run.store(table, **mark)
+            if all(settled[needed].wait() for needed in inputs) and not failed.is_set():
+                keep_or_store(table, inputs)
         except Exception as error:
+            failed.set()
             raise RefreshFailed(table.name, run_id) from error
-        log.info("stored %s", table.name)
-
-    # Once a table is rebuilt, later ones that bear the mark were made from its former rows.
-    inputs_changed = False
-    for stage in [*LIST_STAGES, *DATA_STAGES]:
-        wanted = [table for table in stage if only is None or table in only]
-        missing = [table for table in wanted if inputs_changed or not keep(table)]
-        in_parallel(run.spark, store, missing)
-        inputs_changed |= bool(missing)
+        finally:
+            settled[table].set()
+
+    if load_houses:
+        if not is_marked(ingest.LOTS.name):
+            ingest.ingest_houses(run, **mark)
+        ingest.use_ingested(run)
+    in_parallel(run.spark, settle, settled)
+
+
+def _upstream(table: Table) -> set[Table]:
+    return {earlier for needed in BUILT_FROM[table] for earlier in (needed, *_upstream(needed))}
 
 
 def row_counts(run: Run, tables: Sequence[Table]) -> DataFrame:

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 
 from bidtrail.jobs import upkeep
@@ -10,51 +8,86 @@ from bidtrail.operators.matching import MATCH_COLUMNS
 from bidtrail.plans import ingest, processed
 from bidtrail.plans.run import Run
 from bidtrail.settings import Settings
-from bidtrail.sources.databases import HOUSE_TABLES
+from bidtrail.sources.databases import HOUSE_TABLES, HouseUnavailable
 from bidtrail.sources.files import FileSources
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, write_tables
 
 
 class FlakySources(FileSources):
-    """Raises the given errors, one per attempt, when house 105 is read."""
+    """Raises a house's errors, one per attempt, when its bids are read."""
 
     def __init__(self, spark, data_dir, errors):
         super().__init__(spark, data_dir)
-        self.errors = list(errors)
-        self.attempts = Counter()
+        self.errors = {house_id: list(its_errors) for house_id, its_errors in errors.items()}
+        self.reads = []
 
     def read_houses(self, table, house_ids):
-        if table == "entered_bids":
-            self.attempts.update(house_ids)
-            if 105 in house_ids and self.errors:
-                raise self.errors.pop(0)
+        if table == "entered_bids" and house_ids:
+            self.reads.append(list(house_ids))
+            for house_id in house_ids:
+                if self.errors.get(house_id):
+                    raise self.errors[house_id].pop(0)
         return super().read_houses(table, house_ids)
 
+    def attempts(self, house_id):
+        return sum(house_id in group for group in self.reads)
+
 
 @pytest.fixture
-def settings(warehouse, monkeypatch):
-    monkeypatch.setattr(ingest, "PAUSE_SECONDS", 0)
-    return Settings(target=warehouse.root.path)
+def settings(warehouse):
+    return Settings(target=warehouse.root.path, retry_pause_seconds=0)
 
 
 def test_a_house_that_fails_twice_is_loaded_once(spark, awkward_dir, settings):
-    sources = FlakySources(spark, awkward_dir, [ConnectionResetError(), TimeoutError()])
+    sources = FlakySources(spark, awkward_dir, {105: [ConnectionResetError(), TimeoutError()]})
     assert_matches_sql(upkeep.ingest_all_houses(spark, sources, settings), awkward_dir, "ingest_all_houses")
-    assert sources.attempts[105] == 3
+    assert sources.attempts(105) == 3
 
 
-@pytest.mark.parametrize("errors", [[ConnectionError()] * 3, [ValueError("not a connection problem")]])
+@pytest.mark.parametrize("error_of", [lambda house_id: HouseUnavailable([house_id]), lambda _: ConnectionError()])
+def test_no_house_uses_up_the_attempts_of_another(spark, awkward_dir, settings, error_of):
+    sources = FlakySources(spark, awkward_dir, {house_id: [error_of(house_id)] * 2 for house_id in (101, 103)})
+    assert_matches_sql(upkeep.ingest_all_houses(spark, sources, settings), awkward_dir, "ingest_all_houses")
+    assert [group for group in sources.reads if len(group) == 1 and group[0] > 105] == []
+
+
+@pytest.mark.parametrize("errors", [[HouseUnavailable([105])] * 3, [ValueError("not a connection problem")]])
 def test_a_lasting_failure_stops_the_load_and_keeps_the_earlier_tables(spark, awkward_dir, settings, warehouse, errors):
     upkeep.ingest_all_houses(spark, awkward_dir, Settings(target=settings.target, house_ids=(119,)))
-    sources = FlakySources(spark, awkward_dir, errors)
-    with pytest.raises(type(errors[0])):
-        upkeep.ingest_all_houses(spark, sources, settings)
-    assert sources.attempts[105] == len(errors)
+    sources = FlakySources(spark, awkward_dir, {105: errors})
+    with pytest.raises(type(errors[0]), match="105"):
+        upkeep.ingest_and_refresh(spark, sources, settings)
+    assert sources.attempts(105) == len(errors)
+    assert warehouse.find("attributed_bids") is None
     for table in (ingest.LOTS, ingest.BIDS):
         assert set(rows_of(warehouse.read(table.name), "house_id")) == {(119,)}
 
 
+def test_an_anonymous_failure_is_traced_to_its_house(spark, awkward_dir, settings):
+    sources = FlakySources(spark, awkward_dir, {101: [ConnectionError()] * 99})
+    with pytest.raises(ConnectionError, match=r"houses \[101\]"):
+        upkeep.ingest_all_houses(spark, sources, settings)
+    assert sources.reads.count([101]) == 3
+
+
+def test_a_reload_that_fails_after_the_lots_changes_neither_table(spark, awkward_dir, settings, warehouse):
+    class BreaksWhileRead(FileSources):
+        def read_houses(self, table, house_ids):
+            rows = super().read_houses(table, house_ids)
+            return rows.where("raise_error('cut off') IS NULL") if table == "entered_bids" else rows
+
+    upkeep.ingest_all_houses(spark, awkward_dir, settings)
+    before = [warehouse.get(table.name).partitions for table in (ingest.LOTS, ingest.BIDS)]
+    with pytest.raises(Exception, match="cut off"):
+        upkeep.reload_house(spark, BreaksWhileRead(spark, awkward_dir), settings, house_id=103)
+    assert [warehouse.get(table.name).partitions for table in (ingest.LOTS, ingest.BIDS)] == before
+
+    upkeep.reload_house(spark, FlakySources(spark, awkward_dir, {103: [TimeoutError()] * 2}), settings, house_id=103)
+    for table, old in zip((ingest.LOTS, ingest.BIDS), before):
+        assert [house for house, path in warehouse.get(table.name).partitions.items() if path != old[house]] == [103]
+
+
 def test_a_house_that_left_the_list_leaves_the_tables(spark, awkward_dir, settings, warehouse, monkeypatch):
     monkeypatch.setattr(ingest, "HOUSES_PER_JOB", 1)
     for house_ids in [(101, 103), (103, 106)]:
