@@ -32,7 +32,8 @@ def approx_top_clicked_pages(
 
 def session_source_model(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """How likely each bidding session came from the focus source, for those whose source was not recorded."""
-    return sessions.score_sessions(Run(spark, inputs, settings).read("tracking_events"), settings.traffic)
+    events = Run(spark, inputs, settings).read("tracking_events")
+    return sessions.score_sessions(events, settings.traffic, settings.session_features)
 
 
 def listing_category_model(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,3 +61,10 @@ def focus_causal_lift(spark: SparkSession, inputs: Inputs, settings: Settings =
     lots = in_reported_months(run.shared(raw.extract_auction_lots), settings.excluded_months)
     entered, attributed = processed.recorded_bids(run), run.shared(processed.attributed_bids)
     return effects.causal_lift(effects.lots_with_rivals(lots, entered, attributed, settings.traffic))
+
+
+def study_causal_lift(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The estimate of `focus_causal_lift` on the study lots, where it can be held against a known effect."""
+    lots = Run(spark, inputs, settings).read("study_lots")
+    described = ("category_id AS category", "focus_bidders > 0 AS has_focus", "rival_bidders AS rivals")
+    return effects.causal_lift(lots.selectExpr("house_id", "hammer_price", "initial_price", *described))

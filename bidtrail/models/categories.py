@@ -2,75 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import named
 from bidtrail.models.splits import IS_TRAINING, data_split
+from bidtrail.operators.relational import lookup
 
-# Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
-_WORD_FEATURES = 2**15
-# Each of a title's first words has a place of its own; all later ones share this one.
-_LAST_PLACE = 4
-# How many times a word in the most telling place is counted.
-_FULL_WEIGHT = 10
+# Before anything is known about a word, it is taken to be this telling, with the weight of so many pairs of titles.
+_PRIOR_GAIN, _PRIOR_PAIRS = 0.1, 4
+# Votes are whole numbers, so that their sum does not depend on the order of adding.
+_VOTE_UNIT = 10**9
+# Of titles counted per category: their ordered pairs, and those within one category.
+_PAIRS = {"pairs": "pow(sum(count), 2) - sum(count)", "agreeing": "sum(pow(count, 2) - count)"}
 
 
 def predict_categories(listings: DataFrame, categories: DataFrame) -> DataFrame:
-    """The likeliest category of each titled listing, by naive Bayes over its lower-cased words."""
+    """The likeliest category of each titled listing, by a weighted vote of all its lower-cased words.
+
+    A title without any known word gets the commonest category.
+    """
     known = categories.selectExpr("category_id", "category_id AS known_category_id")
-    tokenizer = RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0))
     titled = (
-        tokenizer.transform(listings.where("title IS NOT NULL"))
+        listings.where("title IS NOT NULL")
         .join(known, "category_id", "left")
-        .selectExpr("listing_id", "array_distinct(words) AS words", "known_category_id")
+        .select("listing_id", "known_category_id", words.alias("words"))
         .withColumn("data_split", data_split("listing_id", "known_category_id"))
         .checkpoint()
     )
+    training = titled.where(IS_TRAINING).selectExpr("known_category_id AS category", "words")
+    overall = named(**_PAIRS, commonest="max(struct(count, category)).category")
+    pairs, agreeing, commonest = training.groupBy("category").count().agg(*overall).first()
 
-    category = F.lit(None)
-    if not titled.where(IS_TRAINING).isEmpty():
-        weights = F.lit(_place_weights(titled.where(IS_TRAINING)))
-        weighted = F.transform(
-            "words", lambda word, place: F.array_repeat(word, weights[F.least(place, F.lit(_LAST_PLACE))])
-        )
-        titled = titled.withColumn("words", F.flatten(weighted))
-        training = titled.where(IS_TRAINING)
-        steps = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES),
-            NaiveBayes(probabilityCol="", rawPredictionCol=""),
-        ]
-        labels = StringIndexer(inputCol="known_category_id", outputCol="label").fit(training)
-        titled = Pipeline(stages=steps).fit(labels.transform(training)).transform(titled)
-        category = F.lit(labels.labels)[F.col("prediction").cast("int")]
-    predicted = category.cast("bigint").alias("predicted_category_id")
-    return titled.select("listing_id", "known_category_id", "data_split", predicted)
+    in_titles = titled.select("listing_id", F.explode("words").alias("word"))
+    elected = (
+        lookup(in_titles, _word_votes(training, agreeing / pairs if pairs else 0.0), ["word"], "inner")
+        .select("listing_id", F.inline("votes"))
+        .groupBy("listing_id", "category")
+        .agg(*named(score="sum(vote)"))
+        .groupBy("listing_id")
+        .agg(*named(category="max(struct(score, category)).category"))
+    )
+    predicted = F.coalesce("category", F.lit(commonest)).alias("predicted_category_id")
+    return titled.join(elected, "listing_id", "left").select("listing_id", "known_category_id", "data_split", predicted)
 
 
-def _place_weights(training: DataFrame) -> list[int]:
-    """How often to count the word in each place of a title.
+def _word_votes(training: DataFrame, chance: float) -> DataFrame:
+    """Each word's `votes`: its titles' shares of the categories, weighted by how telling the word is.
 
-    Catalogue titles follow a pattern, such as object, material, maker, and only some parts reveal the
-    category. Naive Bayes would take every rare word of the others for strong evidence. So a place counts by
-    how much more often than by chance two titles with the same word there have the same category.
+    Only some words of a title, such as the kind of object, reveal the category, and a rare maker's name would look
+    like strong evidence. So a word counts by how much more often than by `chance` two of its titles agree.
     """
-    # The share of agreeing pairs within a group, from the group's count per category.
-    agreeing = "try_divide(sum(pow(count, 2) - count), pow(sum(count), 2) - sum(count))"
-    agreement = named(size="sum(count)", agreement=agreeing)
-    chance = training.groupBy("known_category_id").count().agg(*agreement).first().agreement or 0
-    places = (
-        training.selectExpr("known_category_id", "posexplode(words) AS (place, word)")
-        .groupBy("word", "known_category_id", *named(place=f"least(place, {_LAST_PLACE})"))
-        .count()
-        .groupBy("word", "place")
-        .agg(*agreement)
-        .where("size > 1")
-        .groupBy("place")
-        .agg(F.expr("sum(size * agreement) / sum(size)"))
+    counts = training.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
+    per_word = named(**_PAIRS, titles="sum(count)", seen="collect_list(struct(category, count))")
+    words = counts.groupBy("word").agg(*per_word)
+    beyond_chance = F.greatest(F.col("agreeing") - chance * F.col("pairs"), F.lit(0))
+    gain = (beyond_chance + _PRIOR_GAIN * _PRIOR_PAIRS) / (F.col("pairs") + _PRIOR_PAIRS)
+    vote = f"bigint({_VOTE_UNIT} * gain * one.count / (titles + 1))"
+    return words.withColumn("gain", gain).selectExpr(
+        "word", f"transform(seen, one -> struct(one.category AS category, {vote} AS vote)) AS votes"
     )
-    gains = {place: max(share - chance, 0) for place, share in places.collect()}
-    best = max(gains.values(), default=0)
-    return [round(_FULL_WEIGHT * gains.get(place, 0) / best) if best else 1 for place in range(_LAST_PLACE + 1)]

@@ -1,7 +1,4 @@
-"""How much higher lots sell when a bidder from the focus source takes part.
-
-Both estimates need only sums per group, so they are plain aggregations.
-"""
+"""How much higher lots sell when a bidder from the focus source takes part."""
 
 from __future__ import annotations
 
@@ -11,11 +8,15 @@ from pyspark.sql import functions as F
 from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import money_sum, ratio
 from bidtrail.functions.traffic import is_focus
+from bidtrail.models.linear import PRIOR_ROWS, with_additive_fit
 from bidtrail.operators.columns import LOT
 from bidtrail.settings import TrafficSources
 
-# A house's own similar lots serve as the comparison once there are this many.
-_MIN_OWN_CONTROLS = 10
+_LOT_NUMBERS = {
+    "log_opening": "ln(initial_price)",
+    "log_rivals": "log1p(rivals)",
+    "log_rivals_squared": "pow(log1p(rivals), 2)",
+}
 # Standard errors on either side of a 95% interval.
 _Z_95 = 1.96
 
@@ -69,10 +70,10 @@ def lots_with_rivals(
         .agg(*named(rivals="count(*)"))
     )
     return (
-        lots.where("hammer_price > 0 AND initial_price > 0")
+        lots.where("hammer_price IS NOT NULL")
         .join(credited.select(*LOT).distinct().withColumn("has_focus", F.lit(True)), LOT, "left")
         .join(rivals, LOT, "left")
-        .select(*LOT, "hammer_price", "initial_price", "has_focus", "rivals")
+        .selectExpr(*LOT, "lot_category AS category", "hammer_price", "initial_price", "has_focus", "rivals")
         .fillna({"has_focus": False, "rivals": 0})
     )
 
@@ -80,71 +81,46 @@ def lots_with_rivals(
 def causal_lift(lots: DataFrame) -> DataFrame:
     """Per house, the hammer value that its `lots_with_rivals` would have lost without their focus bidders.
 
-    Without them a lot would have kept its other bidders. So it is expected to rise over its opening price as
-    much as lots with no focus bidder and about as many rivals did: those of the same house and order of
-    price if there are enough, else those of all houses. The estimate holds as far as such lots are alike in
-    everything else. Lots on which only focus bidders bid might not have sold at all; they are reported beside
-    the estimate, as `uncontested_value`. Money is in the house's currency.
+    Without them a lot would have kept its other bidders. So it is expected to rise over its opening price as lots
+    without a focus bidder did, given house, category, opening price and rivals. A house's own such lots count more
+    the more there are. The estimate holds as far as such lots are alike in everything else, and covers every lot
+    with two positive prices; it is null only if no lot at all went without focus bidders.
+
+    A lot on which only focus bidders bid is taken to have sold like one that drew no recorded bidder.
+    `lost_value_if_unsold` is the total if those lots had not sold at all. Money is in the house's currency.
     """
-    cells = (
-        lots.withColumn("rise", ratio("hammer_price", "initial_price"))
-        .groupBy(
-            "house_id",
-            "has_focus",
-            *named(rival_band="round(3 * log2(1 + rivals))", price_band="floor(log10(initial_price))"),
-        )
+    features = assigned(label="ln(hammer_price) - ln(initial_price)", **_LOT_NUMBERS)
+    lots = lots.where("hammer_price > 0 AND initial_price > 0").withColumns(features).checkpoint()
+    lots = with_additive_fit(lots, "NOT has_focus", list(_LOT_NUMBERS), ["rivals", "house_id", "category"])
+    # A fit of logarithms gives typical prices. The mean surprise turns them into expected ones (Duan 1983).
+    surprises = lots.where("NOT has_focus").selectExpr("exp(label - fitted) AS surprise")
+    controls, mean, variance = surprises.selectExpr("count(*)", "avg(surprise)", "var_samp(surprise)").first()
+
+    houses = (
+        lots.withColumn("typical", F.expr("IF(has_focus, initial_price * exp(fitted), 0)"))
+        .withColumn("lost", F.when(F.col("has_focus"), F.col("hammer_price") - F.col("typical") * mean).otherwise(0))
+        .withColumn("is_uncontested", F.expr("has_focus AND rivals = 0"))
+        .groupBy("house_id")
         .agg(
             *named(
-                lots="count(*)",
-                hammer="sum(hammer_price)",
-                opening="sum(double(initial_price))",
-                opening_squares="sum(pow(initial_price, 2))",
-                rises="sum(rise)",
-                rise_squares="sum(rise * rise)",
+                sold_lots="count(*)",
+                hammer_value=money_sum("hammer_price"),
+                focus_lots="count_if(has_focus)",
+                uncontested_lots="count_if(is_uncontested)",
+                uncontested_value=money_sum("hammer_price", where="is_uncontested"),
+                lost_value="sum(lost)",
+                lost_value_if_unsold="sum(IF(is_uncontested, hammer_price, lost))",
+                typical="sum(typical)",
+                typical_squares="sum(typical * typical)",
             )
         )
-        .checkpoint()
-    )
-    sales = cells.groupBy("house_id").agg(
-        *named(
-            sold_lots="sum(lots)",
-            hammer_value=money_sum("hammer"),
-            focus_lots="sum(IF(has_focus, lots, 0))",
-            uncontested_lots="sum(IF(has_focus AND rival_band = 0, lots, 0))",
-            uncontested_value=money_sum("hammer", where="has_focus AND rival_band = 0"),
-        )
     )
+    # Each lot has luck of its own, while the errors of the house's effect and of the common fit are shared by all.
+    shared = 1 / (F.expr("sold_lots - focus_lots") + PRIOR_ROWS) + (len(_LOT_NUMBERS) + 1) / max(controls, 1)
+    std_error = F.sqrt((F.col("typical_squares") + F.col("typical") ** 2 * shared) * variance)
     interval = assigned(
         lost_value_low=f"lost_value - {_Z_95} * std_error",
         lost_value_high=f"lost_value + {_Z_95} * std_error",
         lost_share=ratio("lost_value", "hammer_value"),
     )
-    return sales.join(_losses(cells), "house_id", "left").fillna({"compared_lots": 0}).withColumns(interval)
-
-
-def _losses(cells: DataFrame) -> DataFrame:
-    """Per house, its contested focus lots' actual value less the value expected from their comparison lots."""
-    own_keys = ["house_id", "rival_band", "price_band"]
-    yardstick = """struct(
-        sum(lots) AS lots,
-        sum(rises) / sum(lots) AS mean,
-        greatest(try_divide(sum(rise_squares) - pow(sum(rises), 2) / sum(lots), sum(lots) - 1), 0) AS variance
-    )"""
-    controls = cells.where("NOT has_focus")
-    own = controls.groupBy(*own_keys).agg(*named(own=yardstick)).where(f"own.lots >= {_MIN_OWN_CONTROLS}")
-    common = controls.groupBy("rival_band").agg(*named(common=yardstick)).where("common.lots > 1")
-    # Lots that lean on the same comparison share its error, so they are summed before it is squared.
-    comparisons = (
-        cells.where("has_focus AND rival_band > 0")
-        .join(common, "rival_band")
-        .join(own, own_keys, "left")
-        .groupBy("house_id", "rival_band", *named(band="nvl2(own, price_band, NULL)", peers="nvl(own, common)"))
-        .agg(*(F.sum(name).alias(name) for name in ("lots", "hammer", "opening", "opening_squares")))
-    )
-    return comparisons.groupBy("house_id").agg(
-        *named(
-            compared_lots="sum(lots)",
-            lost_value="sum(hammer - opening * peers.mean)",
-            std_error="sqrt(sum(peers.variance * (opening_squares + opening * opening / peers.lots)))",
-        )
-    )
+    return houses.withColumn("std_error", std_error).withColumns(interval).drop("typical", "typical_squares")

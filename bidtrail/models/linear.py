@@ -1,4 +1,4 @@
-"""Applying a fitted linear model as a column expression.
+"""Linear models: fitted by Spark ML, and applied as column expressions.
 
 A model's own `transform` would send its training summary, and with it the session, to every task. That fails
 in any session that has used an `Observation`.
@@ -6,19 +6,79 @@ in any session that has used an `Observation`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidtrail.functions.expressions import named
+from bidtrail.operators.relational import broadcast_if_few, lookup
 
-def weighted_sum(terms: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    """`intercept` plus each SQL term times its weight."""
-    products = (f"{term} * {float(weight)!r}D" for term, weight in zip(terms, weights, strict=True))
-    return F.expr(" + ".join(products)) + intercept
+# A group's effect is shrunk as if it had this many further rows without any.
+PRIOR_ROWS = 20
+_BACKFITTING_PASSES = 2
 
 
-def weight_at(position: str, weights: Sequence[float]) -> Column:
-    """The weight that a column selects by its position from 0; null beyond the last."""
-    values = ", ".join(f"{float(weight)!r}D" for weight in weights)
-    return F.expr(f"get(array({values}), CAST({position} AS INT))")
+@dataclass(frozen=True)
+class HashedLogit:
+    """A logistic regression on how often each term occurs. Terms are longs, hashed into a fixed number of weights."""
+
+    weights: tuple[float, ...]
+    intercept: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame, n_features: int, regularization: float) -> HashedLogit:
+        """Learn from (`terms`, `label`) rows. Without both labels, every row gets the smoothed share of ones."""
+        ones, zeros = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+        if not ones or not zeros:
+            return cls((0.0,), math.log((ones + 1) / (zeros + 1)))
+        hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features).transform(examples)
+        model = LogisticRegression(regParam=regularization, standardization=False, maxIter=60, tol=1e-4).fit(hashed)
+        return cls(tuple(model.coefficients.toArray().tolist()), model.intercept)
+
+    def probability(self, terms: Column) -> Column:
+        # One string constant folds into an array far faster than a literal per weight.
+        weights = F.split(F.lit(",".join(f"{weight:.7g}" for weight in self.weights)), ",").cast("array<double>")
+
+        def add_weight(total: Column, term: Column) -> Column:
+            # `hash` of a long is the Murmur3 that HashingTF gave the same term in training.
+            return total + weights[F.pmod(F.hash(term), len(self.weights))]
+
+        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), add_weight)))
+
+
+def with_additive_fit(rows: DataFrame, is_training: str, numbers: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Add `fitted`: `label` as the training rows explain it by the `numbers` and an effect per value of each group.
+
+    A ridge regression and the groups' mean residuals take turns. Effects are aggregates joined back, so a group may
+    have any number of values, null included. They shrink smoothly towards none as a value has fewer rows.
+    """
+    least, greatest = rows.where(is_training).agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return rows.withColumn("fitted", F.lit(least or 0.0))
+    effects = {f"{group}_effect": group for group in groups}
+    parts = ["trend", *effects]
+
+    def left_for(part: str) -> str:
+        return " - ".join(["label", *(other for other in parts if other != part)])
+
+    rows = rows.withColumns({part: F.lit(0.0) for part in parts})
+    for _ in range(_BACKFITTING_PASSES):
+        rows = rows.withColumn("trend", _ridge(rows.where(is_training), numbers, left_for("trend")))
+        for effect, group in effects.items():
+            shrunk = {effect: f"sum({left_for(effect)}) / (count(*) + {PRIOR_ROWS})"}
+            means = broadcast_if_few(rows.where(is_training).groupBy(group).agg(*named(**shrunk)))
+            rows = lookup(rows.drop(effect), means, [group]).fillna({effect: 0.0})
+    return rows.withColumn("fitted", F.expr(" + ".join(parts))).drop(*parts)
+
+
+def _ridge(training: DataFrame, numbers: Sequence[str], target: str) -> Column:
+    examples = training.selectExpr(*numbers, f"{target} AS label")
+    examples = VectorAssembler(inputCols=list(numbers), outputCol="features").transform(examples)
+    model = LinearRegression(solver="normal", regParam=0.001, standardization=False).fit(examples)
+    return sum(F.col(number) * float(weight) for number, weight in zip(numbers, model.coefficients)) + model.intercept

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import islice
-
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from bidtrail.functions.expressions import assigned, named
-from bidtrail.models.linear import weight_at, weighted_sum
+from bidtrail.models.linear import with_additive_fit
 from bidtrail.models.splits import IS_TRAINING, data_split
 from bidtrail.operators.columns import LOT
 from bidtrail.operators.sales import opening_prices
@@ -21,14 +16,12 @@ _NUMBERS = {
     "log_bids_squared": "pow(log1p(bids), 2)",
     "log_bidders": "log1p(bidders)",
 }
-# Ids are folded into a fixed number of slots, few enough for the fit to be solved in one pass.
-_SLOTS = {"house_slot": "pmod(house_id, 127)", "category_slot": "nvl(pmod(category_id, 127), 127)"}
 
 
 def predict_prices(
     inventory: DataFrame, lot_wins: DataFrame, bid_audit: DataFrame, entered_bids: DataFrame
 ) -> DataFrame:
-    """Each sold lot's expected price, by ridge regression of the logarithm of its rise over the opening."""
+    """Each sold lot's expected price, from the logarithm of its rise over the opening, given house and category."""
     interest = entered_bids.groupBy(*LOT).agg(*named(bids="count(*)", bidders="count(DISTINCT user_id)"))
     lots = (
         lot_wins.where("amount > 0")
@@ -37,30 +30,10 @@ def predict_prices(
         .join(inventory.select(*LOT, "category_id"), LOT, "left")
         .join(interest, LOT, "left")
         .fillna(0, ["bids", "bidders"])
-        .withColumns(assigned(label="ln(hammer_price) - ln(opening_price)", **_NUMBERS, **_SLOTS))
+        .withColumns(assigned(label="ln(hammer_price) - ln(opening_price)", **_NUMBERS))
         .withColumn("data_split", data_split("lot_id", "label"))
         .checkpoint()
     )
-
-    training = lots.where(IS_TRAINING)
-    least, greatest = training.agg(F.min("label"), F.max("label")).first()
-    rise = F.lit(least or 0.0)
-    if least != greatest:
-        # A lot unlike any seen, with millions of bids say, is not carried beyond the rises that occurred.
-        rise = F.least(F.greatest(_fitted_rise(training), F.lit(least)), F.lit(greatest))
-    predicted = (F.col("opening_price") * F.exp(rise)).alias("predicted_price")
-    return lots.select("house_id", "lot_id", "hammer_price", "opening_price", "bids", "data_split", predicted)
-
-
-def _fitted_rise(training: DataFrame) -> Column:
-    indicators = [f"{slot}_indicators" for slot in _SLOTS]
-    encoder = OneHotEncoder(inputCols=list(_SLOTS), outputCols=indicators, dropLast=False).fit(training)
-    assembler = VectorAssembler(inputCols=[*_NUMBERS, *indicators], outputCol="features")
-    regression = LinearRegression(solver="normal", regParam=0.001, standardization=False)
-    model = regression.fit(assembler.transform(encoder.transform(training)))
-
-    weights = iter(model.coefficients.toArray().tolist())
-    rise = weighted_sum(list(_NUMBERS), list(islice(weights, len(_NUMBERS))), model.intercept)
-    for slot, size in zip(_SLOTS, encoder.categorySizes):
-        rise += F.zeroifnull(weight_at(slot, list(islice(weights, size))))
-    return rise
+    lots = with_additive_fit(lots, IS_TRAINING, list(_NUMBERS), ["house_id", "category_id"])
+    predicted = "opening_price * exp(fitted) AS predicted_price"
+    return lots.selectExpr("house_id", "lot_id", "hammer_price", "opening_price", "bids", "data_split", predicted)

@@ -2,58 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import named
 from bidtrail.functions.traffic import majority_source, source_votes
-from bidtrail.models.linear import weighted_sum
+from bidtrail.models.linear import HashedLogit
 from bidtrail.models.splits import IS_TRAINING, data_split
 from bidtrail.operators.tracking import IS_BID
-from bidtrail.settings import TrafficSources
+from bidtrail.settings import DEFAULTS, TrafficSources
 
-# The number of event kinds and url parameters that become features, the most frequent first.
-_FEATURES = 24
 _SIGNALS = """array_append(
     IF(contains(url, '?'), split(substring(url, instr(url, '?') + 1), '&'), array()),
     concat_ws('/', event_category, event_action)
 )"""
+# A signal counts once more each time that its frequency in the session doubles.
+_TERMS = "sort_array(flatten(collect_list(array_repeat(term, int(round(log2(1 + times)))))))"
 
 
-def score_sessions(events: DataFrame, traffic: TrafficSources) -> DataFrame:
+def score_sessions(
+    events: DataFrame, traffic: TrafficSources, n_features: int = DEFAULTS.session_features
+) -> DataFrame:
     """Each bidding session's probability of coming from the focus source, by logistic regression.
 
     The label is the source that most of a session's events name. The features count its events by kind and
-    by url parameter, since links from a portal tend to carry a tag of their own.
+    by url parameter, since links from a portal tend to carry a tag of their own. Every such signal is hashed into
+    one of `n_features`, which also bounds the row of a session with endless events.
     """
-    events = events.where("session_id IS NOT NULL").withColumn("signals", F.expr(_SIGNALS))
-    counts = [F.count_if(F.array_contains("signals", signal)) for signal in _common_signals(events)]
-    features = {f"feature_{number}": F.log1p(count) for number, count in enumerate([F.count("*"), *counts])}
+    events = events.where("session_id IS NOT NULL")
+    terms = (
+        events.selectExpr("session_id", f"explode(transform({_SIGNALS}, signal -> xxhash64(signal))) AS term")
+        .groupBy("session_id", F.pmod(F.hash("term"), n_features))
+        .agg(*named(term="min(term)", times="count(*)"))
+        .groupBy("session_id")
+        .agg(*named(terms=_TERMS))
+    )
     sessions = (
         events.groupBy("session_id")
-        .agg(*source_votes(traffic), *named(has_bid=f"any({IS_BID})", **features))
+        .agg(*source_votes(traffic), *named(has_bid=f"any({IS_BID})"))
         .where("has_bid")
-        .withColumn("known_source", majority_source(traffic))
-        .drop("first_source")
+        .select("session_id", majority_source(traffic).alias("known_source"))
         .withColumn("data_split", data_split("session_id", "known_source"))
         .withColumn("label", (F.col("known_source") == traffic.focus).cast("double"))
+        .join(terms, "session_id")
         .checkpoint()
     )
-
-    training = sessions.where(IS_TRAINING)
-    focus_share = training.agg(F.avg("label")).first()[0]
-    if focus_share in (None, 0, 1):
-        # Without examples of both kinds there is nothing to tell apart.
-        probability = F.lit(0.5 if focus_share is None else focus_share)
-    else:
-        examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-3).fit(examples)
-        probability = 1 / (1 + F.exp(-weighted_sum(list(features), model.coefficients.toArray(), model.intercept)))
+    probability = HashedLogit.fit(sessions.where(IS_TRAINING), n_features, 0.003).probability(F.col("terms"))
     return sessions.select("session_id", "known_source", "data_split", probability.alias("focus_probability"))
-
-
-def _common_signals(events: DataFrame) -> list[str]:
-    frequencies = events.select(F.explode("signals").alias("signal")).groupBy("signal").count()
-    return [row.signal for row in frequencies.orderBy(F.desc("count"), "signal").take(_FEATURES)]

@@ -16,6 +16,7 @@ from bidtrail.jobs import dashboards, estimates
 from bidtrail.jobs.sql import sql_for
 from bidtrail.models import categories, effects, prices, sessions
 from bidtrail.operators import sketches
+from bidtrail.operators.listings import newest_versions
 from bidtrail.settings import TrafficSources
 from bidtrail.sources.files import FileSources
 from bidtrail.sources.schemas import SCHEMAS
@@ -102,9 +103,20 @@ def test_focus_sessions_outscore_others_that_the_model_has_not_seen(spark, reali
         FROM tracking_events WHERE session_id IS NOT NULL GROUP BY session_id
         HAVING bool_or(event_category = 'bid' AND event_action = 'placed')"""
     assert rows_of(scored.drop("focus_probability")) == rows_of(run_sql(realistic_dir, labels))
+    assert held_out_auc(scored) >= 0.8
+
+
+def held_out_auc(scored) -> float:
     held_out = rows_of(scored.where("data_split = 'test'"), "known_source", "focus_probability")
     focus, other = ([score for source, score in held_out if source == name] for name in ("focus", "other"))
-    assert (np.sign(np.subtract.outer(focus, other)).mean() + 1) / 2 >= 0.8
+    return (np.sign(np.subtract.outer(focus, other)).mean() + 1) / 2
+
+
+def test_parameters_on_every_url_do_not_crowd_out_the_telling_ones(spark, realistic_dir):
+    constant = "&".join(f"option{number}=on" for number in range(100))
+    events = FileSources(spark, realistic_dir).read("tracking_events")
+    events = events.withColumn("url", F.expr(f"concat(url, IF(contains(url, '?'), '&', '?'), '{constant}')"))
+    assert held_out_auc(sessions.score_sessions(events, TrafficSources())) >= 0.8
 
 
 def test_held_out_sources_do_not_reach_the_session_model(spark, awkward_dir):
@@ -127,6 +139,14 @@ def test_most_held_out_titles_get_their_category(spark, realistic_dir):
     assert np.mean([known == guess for known, guess in held_out]) >= 0.5
 
 
+def test_a_telling_word_counts_wherever_it_stands(spark, realistic_dir):
+    read = FileSources(spark, realistic_dir).read
+    title = F.expr("IF(listing_id % 5 = 0, 'Fine ' || title, title)")
+    reworded = newest_versions(read("listings")).withColumn("title", title)
+    held_out = categories.predict_categories(reworded, read("categories")).where("data_split = 'test'")
+    assert held_out.selectExpr("avg(int(known_category_id = predicted_category_id))").first()[0] >= 0.5
+
+
 def test_categories_come_from_training_rows_whatever_the_title(spark):
     titles = [(1, "Glass vase", 7), (2, "Oak chair", 8), (5, " GLASS VASE ", 9)]
     titles += [(6, "oak", 99), (7, "", None), (8, None, 7)]
@@ -148,6 +168,17 @@ def test_the_price_model_beats_a_constant_rise_on_held_out_lots(spark, realistic
     assert np.linalg.norm(error[split == "test"]) <= 0.85 * np.linalg.norm(baseline)
 
 
+def test_every_house_has_a_price_effect_of_its_own(spark):
+    lots = [
+        {"lot_id": lot, "house_id": house, "high_bid": 10, "amount": price}
+        for lot in range(500)
+        for house, price in [(101, 15), (228, 60)]
+    ]
+    inventory, sales, audit = (frame(spark, SCHEMAS[name], lots) for name in ("inventory", "lot_wins", "bid_audit"))
+    predicted = prices.predict_prices(inventory, sales, audit, frame(spark, SCHEMAS["entered_bids"], []))
+    assert dict(rows_of(predicted, "house_id", "predicted_price")) == pytest.approx({101: 15, 228: 60}, rel=0.05)
+
+
 def test_held_out_prices_do_not_reach_the_price_model(spark, awkward_dir):
     read = FileSources(spark, awkward_dir).read
     inventory, sales, audit, bids = map(read, ["inventory", "lot_wins", "bid_audit", "entered_bids"])
@@ -222,13 +253,23 @@ def test_the_causal_lift_finds_a_planted_effect_and_is_not_fooled_by_popular_lot
             lots.append((house, has_focus, opening, hammer, rivals))
     lots += [(1, True, 10, 70, 0), (4, False, 10, 10, 0)]
 
-    lift = effects.causal_lift(frame(spark, f"{LOTS}, rivals BIGINT", lots))
+    lift = effects.causal_lift(frame(spark, f"{LOTS}, rivals BIGINT", lots).withColumn("category", F.lit("any")))
     houses = {row.house_id: row for row in lift.collect()}
     for house in (1, 2, 3):
         assert houses[house].lost_value == pytest.approx(truth[house], abs=3 * houses[house].std_error)
     assert 0.9 * truth[1] < houses[1].lost_value_low < houses[1].lost_value_high < 1.1 * truth[1]
-    assert (houses[1].uncontested_value, houses[1].compared_lots) == (70, houses[1].focus_lots - 1)
-    assert (houses[4].compared_lots, houses[4].lost_value) == (0, None)
+    assert houses[1].uncontested_value == 70
+    assert 0 < houses[1].lost_value_if_unsold - houses[1].lost_value < 70
+    assert houses[4].lost_value == 0
+
+
+def test_the_causal_lift_recovers_the_known_effect_of_the_study(spark, realistic_dir):
+    planted = """SELECT house_id, sum(hammer_price * 0.4 * focus_bidders / greatest(focus_bidders + rival_bidders, 1))
+                 FROM study_lots WHERE hammer_price > 0 AND initial_price > 0 GROUP BY ALL"""
+    truth = dict(rows_of(run_sql(realistic_dir, planted)))
+    houses = estimates.study_causal_lift(spark, realistic_dir).collect()
+    assert sum(house.lost_value for house in houses) == pytest.approx(sum(truth.values()), rel=0.1)
+    assert np.mean([house.lost_value_low <= truth[house.house_id] <= house.lost_value_high for house in houses]) >= 0.85
 
 
 def test_the_causal_lift_accounts_for_every_sold_lot(spark, realistic_dir):
@@ -237,5 +278,5 @@ def test_the_causal_lift_accounts_for_every_sold_lot(spark, realistic_dir):
                WHERE hammer_price > 0 AND initial_price > 0 AND month(end_ts) NOT IN (6, 7) GROUP BY ALL"""
     assert rows_of(lift, "house_id", "sold_lots", "hammer_value") == rows_of(run_sql(realistic_dir, sold))
     for house in lift.to_pylist():
-        assert house["compared_lots"] + house["uncontested_lots"] <= house["focus_lots"]
-        assert (house["lost_value"] is None) == (house["std_error"] is None) == (house["compared_lots"] == 0)
+        assert (house["lost_value"] == 0) == (house["std_error"] == 0) == (house["focus_lots"] == 0)
+        assert (house["lost_value_if_unsold"] > house["lost_value"]) == (house["uncontested_lots"] > 0)
