@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from bidtrail.functions.expressions import named
-from bidtrail.operators.relational import lookup
+from bidtrail.operators.relational import lookup, stack
 from bidtrail.session import written_out
 
+# Bypassing a node links all its neighbours to each other, so only nodes with this few are bypassed.
+_MAX_BYPASSED_DEGREE = 16
+
 
 def connected_components(
     links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
@@ -41,3 +44,51 @@ def connected_components(
 def _in_both_directions(links: DataFrame) -> DataFrame:
     both = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
     return written_out(links.where("node <> neighbour").selectExpr(both).distinct())
+
+
+def nearest_sources(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each node, the least `nearest` = (`hops`, `source`) that it has itself or is offered along any path.
+
+    `nodes` has a row (`node`, `nearest`) for every node, null where it has no source of its own. `links` has rows
+    (`node`, `neighbour`, `hops`) in both directions.
+
+    Every pass hands each node's nearest source on to its neighbours, until nothing improves. It also bypasses a
+    constant share of the nodes that have few links, as in contraction hierarchies (Geisberger et al. 2008), so a long
+    chain shrinks geometrically. The bypassed nodes then learn their sources from their neighbours, last ones first.
+    """
+    bypassed: list[DataFrame] = []
+    while True:
+        own, other = (f"struct(xxhash64({len(bypassed)}, {end}), {end} AS id)" for end in ("node", "neighbour"))
+        # No two neighbours can both have the smallest hash in their surroundings.
+        is_free = f"count(neighbour) <= {_MAX_BYPASSED_DEGREE} AND every(neighbour IS NULL OR {own} < {other})"
+        improved = "min(nearest) IS DISTINCT FROM min(nearest) FILTER (WHERE neighbour IS NULL)"
+        offers = stack(nodes, _offers(links, nodes)).groupBy("node")
+        relaxed = written_out(offers.agg(*named(nearest="min(nearest)", improved=improved, is_free=is_free)))
+        if relaxed.where("improved").isEmpty():
+            break
+        free, nodes = (relaxed.where(side).select("node", "nearest") for side in ("is_free", "NOT is_free"))
+        spokes = links.join(free, "node", "left_semi")
+        bypassed.append(stack(free, spokes))
+        links = written_out(_bypassing(links, spokes, free))
+
+    settled = relaxed.select("node", "nearest")
+    for rows in reversed(bypassed):
+        offers = stack(rows, _offers(rows.where("neighbour IS NOT NULL"), settled))
+        settled = written_out(settled.union(offers.groupBy("node").agg(*named(nearest="min(nearest)"))))
+    return settled
+
+
+def _offers(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each link, the `nearest` source that its node can reach over it, if any."""
+    theirs = nodes.selectExpr("node AS neighbour", "nearest AS theirs")
+    further = "IF(theirs IS NULL, NULL, struct(theirs.hops + hops AS hops, theirs.source AS source))"
+    return links.join(theirs, "neighbour").selectExpr("node", "neighbour", f"{further} AS nearest")
+
+
+def _bypassing(links: DataFrame, spokes: DataFrame, free: DataFrame) -> DataFrame:
+    """The links among the other nodes, with a shortcut for each way that led through a free one."""
+    inward = spokes.selectExpr("node AS hub", "neighbour AS node", "hops AS hops_in")
+    outward = spokes.withColumnRenamed("node", "hub")
+    shortcuts = inward.join(outward, "hub").selectExpr("node", "neighbour", "hops_in + hops AS hops")
+    rest = links.join(free, "node", "left_anti").join(free.selectExpr("node AS neighbour"), "neighbour", "left_anti")
+    return stack(rest, shortcuts).where("node <> neighbour").groupBy("node", "neighbour").agg(*named(hops="min(hops)"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import named
-from bidtrail.operators.graphs import connected_components
+from bidtrail.operators.graphs import connected_components, nearest_sources
 from bidtrail.operators.relational import lookup, stack
 from bidtrail.session import written_out
 
@@ -17,13 +17,13 @@ def browser_visits(matches: DataFrame) -> DataFrame:
     return sure.select("user_id", "session_id").distinct()
 
 
-def _shared_visits(visits: DataFrame, max_users: int) -> DataFrame:
-    """The visits to sessions with 2 to `max_users` users, each with that session's `first_user`."""
+def private_visits(visits: DataFrame, max_users: int, min_users: int = 1) -> DataFrame:
+    """The visits to sessions with so many users, each with that session's `first_user`."""
     sessions = (
         visits.where("session_id IS NOT NULL")
         .groupBy("session_id")
         .agg(*named(users="count(*)", first_user="min(user_id)"))
-        .where(F.col("users").between(2, max_users))
+        .where(F.col("users").between(min_users, max_users))
     )
     return lookup(visits, sessions.drop("users"), ["session_id"], "inner")
 
@@ -31,7 +31,7 @@ def _shared_visits(visits: DataFrame, max_users: int) -> DataFrame:
 def clusters(visits: DataFrame, max_users: int) -> DataFrame:
     """Each user's cluster of linked accounts, named after its smallest user id, and the cluster's size."""
     # Tying everyone to the session's first user connects the same people as all pairs would.
-    links = _shared_visits(visits, max_users).selectExpr("user_id AS node", "first_user AS neighbour")
+    links = private_visits(visits, max_users, min_users=2).selectExpr("user_id AS node", "first_user AS neighbour")
     components = connected_components(links).withColumnRenamed("node", "user_id")
     summary = components.groupBy("component").agg(*named(cluster_id="min(user_id)", cluster_size="count(*)"))
     linked = lookup(components, summary, ["component"])
@@ -48,18 +48,20 @@ def borrowed_sources(visits: DataFrame, user_sources: DataFrame, max_users: int)
 
     A user whose own source is known is their own donor, at 0 hops.
     """
-    known = user_sources.selectExpr("user_id", "user_id AS donor_user_id")
-    reached = [known.withColumn("hops", F.lit(0))]
-    # Each pass holds only the visits of the users just reached, who have a donor, and of those still waiting.
-    open_visits = written_out(lookup(_shared_visits(visits, max_users).drop("first_user"), known, ["user_id"]))
-    while not (frontier := open_visits.where("donor_user_id IS NOT NULL")).isEmpty():
-        nearest = named(donor_user_id="min(donor_user_id)")
-        waiting = open_visits.where("donor_user_id IS NULL").drop("donor_user_id")
-        offers = lookup(waiting, frontier.groupBy("session_id").agg(*nearest), ["session_id"], "inner")
-        open_visits = written_out(lookup(waiting, offers.groupBy("user_id").agg(*nearest), ["user_id"]))
-        served = open_visits.where("donor_user_id IS NOT NULL").drop("session_id")
-        reached.append(served.withColumn("hops", F.lit(len(reached))))
+    known = user_sources.selectExpr("user_id", "user_id AS source")
+    members = written_out(lookup(private_visits(visits, max_users, min_users=2), known, ["user_id"]))
+    # No shortest way leads through a known user, so the graph needs only the others and their known neighbours.
+    unknown = members.where("source IS NULL").selectExpr("user_id AS node", "session_id")
+    next_door = members.where("source IS NOT NULL").selectExpr("session_id", "struct(1 AS hops, source) AS nearest")
+    nodes = unknown.join(next_door, "session_id", "left").groupBy("node").agg(*named(nearest="min(nearest)"))
+    # A private session has at most `max_users` users to pair.
+    pairs = unknown.join(unknown.withColumnRenamed("node", "neighbour"), "session_id").where("node <> neighbour")
+    reached = nearest_sources(nodes, written_out(pairs.selectExpr("node", "neighbour", "1 AS hops").distinct()))
 
+    donors = stack(
+        known.selectExpr("user_id", "source AS donor_user_id", "0 AS hops"),
+        reached.selectExpr("node AS user_id", "nearest.source AS donor_user_id", "nearest.hops"),
+    )
     sources = user_sources.selectExpr("user_id AS donor_user_id", "inferred_source AS linked_source")
-    donors = lookup(stack(*reached).distinct(), sources, ["donor_user_id"])
-    return visits.select("user_id").distinct().join(donors, "user_id", "left")
+    served = lookup(donors.where("donor_user_id IS NOT NULL"), sources, ["donor_user_id"])
+    return visits.select("user_id").distinct().join(served, "user_id", "left")

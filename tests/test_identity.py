@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from bidtrail.operators import identity
+from bidtrail.operators import graphs, identity
 from tests.support import frame, rows_of
 
 MAX_USERS = 5
@@ -50,8 +50,8 @@ def test_clusters_hold_everyone_who_can_be_reached(spark, visits):
 
 @pytest.mark.parametrize(
     ("visits", "known"),
-    [(tangle(2), range(0, 600, 9)), (chain(30), [3, 4]), (tangle(3), [])],
-    ids=["tangle", "chain", "none"],
+    [(tangle(2), range(0, 600, 9)), (tangle(4), [7, 200]), (chain(30), [3, 4]), (tangle(3), [])],
+    ids=["tangle", "few known", "chain", "none"],
 )
 def test_the_donor_is_the_nearest_known_user(spark, visits, known):
     sources = frame(spark, "user_id BIGINT, inferred_source STRING", [(user, f"source {user}") for user in known])
@@ -61,3 +61,14 @@ def test_the_donor_is_the_nearest_known_user(spark, visits, known):
         expected.append((user, donor, steps, None if donor is None else f"source {donor}"))
     result = identity.borrowed_sources(frame(spark, "user_id BIGINT, session_id BIGINT", visits), sources, MAX_USERS)
     assert rows_of(result) == expected
+
+
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    bypassing, passes = graphs._bypassing, []
+    monkeypatch.setattr(graphs, "_bypassing", lambda *tables: passes.append(1) or bypassing(*tables))
+    visits = chain(1001)
+    users = [user for user, _ in visits[::2]]
+    sources = frame(spark, "user_id BIGINT, inferred_source STRING", [(users[0], "focus")])
+    result = identity.borrowed_sources(frame(spark, "user_id BIGINT, session_id BIGINT", visits), sources, MAX_USERS)
+    assert rows_of(result, "hops", "user_id") == list(enumerate(users))
+    assert len(passes) <= 20
