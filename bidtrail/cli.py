@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from bidtrail.config import Config, read_config
 from bidtrail.jobs.catalog import JOBS
@@ -17,6 +18,10 @@ _JOB_ARGUMENTS = {
     "run_id": {"help": "resume the refresh with this id, or start one under it"},
     "from_ingested": {"action": "store_true", "help": "take lots and entered bids from the ingested tables"},
     "house_id": {"type": int, "required": True, "help": "the house to load again"},
+    "cut_off": {"type": date.fromisoformat, "help": "the day as of which an empty target is first filled"},
+    "cut_offs": {"type": date.fromisoformat, "nargs": "*", "help": "the days as of which the tables are stored"},
+    "keep_versions": {"type": int, "help": "how many versions of each table stay"},
+    "lookback_days": {"type": int, "help": "how many days before a sale count towards it"},
     "lots_per_house": {"type": int, "help": "how many lots to list for each house"},
     "min_share": {"type": float, "help": "the share of all clicks from which a page is listed"},
 }

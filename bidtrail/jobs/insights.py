@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.functions.times import outside_months
-from bidtrail.operators import attribution, engagement, identity, reports, tracking
+from bidtrail.operators import attribution, engagement, identity, journeys, reports, tracking
 from bidtrail.operators.funnel import in_reported_months
 from bidtrail.plans import analytics, processed, raw
 from bidtrail.plans.run import Inputs, Run
@@ -87,13 +87,40 @@ def lot_bidding_summary(spark: SparkSession, inputs: Inputs, settings: Settings
 
 def bidder_identity_clusters(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The accounts that share browsers, so that a household can be counted as one bidder."""
+    _require_common_users(settings)
     matches = Run(spark, inputs, settings).rows(processed.matched_bids)
     return identity.clusters(identity.browser_visits(matches).checkpoint(), settings.max_users_per_browser)
 
 
 def source_by_linked_bidders(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """A traffic source for users who have none, from the nearest account with which they share browsers."""
+    _require_common_users(settings)
     bids = Run(spark, inputs, settings).shared(processed.identified_bids)
     visits = identity.browser_visits(bids).checkpoint()
     known = attribution.user_sources(bids, settings.traffic).checkpoint()
     return identity.borrowed_sources(visits, known, settings.max_users_per_browser)
+
+
+def bidder_cohort_retention(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many of each month's new bidders from each source come back, and what they go on to buy."""
+    run = Run(spark, inputs, settings)
+    bids, wins = run.shared(processed.identified_bids), run.rows(processed.winning_bids)
+    sources = attribution.user_sources(bids, settings.traffic, settings.users_per_house)
+    return journeys.cohort_retention(run.rows(raw.extract_entered_bids), wins, sources, settings.period.months())
+
+
+def multi_touch_attribution(
+    spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, lookback_days: int = 30
+) -> DataFrame:
+    """Each sale shared among the sources of its winner's recent visits: by first touch, last touch and equally."""
+    _require_common_users(settings)
+    run = Run(spark, inputs, settings)
+    wins = in_reported_months(run.rows(processed.winning_bids), settings.excluded_months)
+    visits = identity.browser_visits(run.shared(processed.identified_bids))
+    private = identity.private_visits(visits, settings.max_users_per_browser)
+    return journeys.touch_credits(wins, journeys.touches(run.read("tracking_events"), private), lookback_days)
+
+
+def _require_common_users(settings: Settings) -> None:
+    if settings.users_per_house:
+        raise ValueError("a browser spans houses, so this job cannot run with users_per_house")

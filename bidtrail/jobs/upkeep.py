@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.functions.expressions import named
 from bidtrail.operators import audits, sales
 from bidtrail.operators.relational import side_by_side
-from bidtrail.plans import analytics, ingest, merges, processed, raw, refresh
+from bidtrail.plans import analytics, history, ingest, merges, processed, raw, refresh
+from bidtrail.plans.refresh import CENTRAL_TABLES
 from bidtrail.plans.run import Inputs, Run
 from bidtrail.settings import DEFAULTS, Settings
 from bidtrail.sources.databases import DatabaseSources
 
-CENTRAL_TABLES = [processed.attributed_bids, processed.winning_bids, analytics.lot_focus_increment]
+_TRACKER_EXTRACTS = [raw.extract_tracked_bids, raw.extract_registrations, raw.monthly_clicks]
+_QUARTERS = (date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1))
 
 
 def full_refresh(
@@ -25,15 +31,62 @@ def full_refresh(
     """Rebuild every stored table from the inputs, and report the rows in each.
 
     Pass the `run_id` of a refresh that stopped to keep the tables that it completed. With `from_ingested`, lots
-    and entered bids are those that `ingest_all_houses` and `reload_house` left in the target.
+    and entered bids are those that `ingest_all_houses` and `reload_house` left in the target. Otherwise, houses that
+    are read from databases are ingested first, so that a failed connection is tried again.
     """
     run = Run(spark, inputs, settings)
     if from_ingested:
         ingest.use_ingested(run)
-    refresh.refresh(run, run_id)
+    from_databases = isinstance(inputs, DatabaseSources) and bool(inputs.houses)
+    refresh.refresh(run, run_id, load_houses=from_databases and not from_ingested)
     return refresh.row_counts(run, refresh.DATA_TABLES)
 
 
+def ingest_and_refresh(
+    spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, run_id: str | None = None
+) -> DataFrame:
+    """Load every listed house, with retries, rebuild all tables from that, and report each house's totals.
+
+    Nothing is built if a house cannot be loaded. Resumes like `full_refresh`.
+    """
+    run = Run(spark, inputs, settings)
+    refresh.refresh(run, run_id, load_houses=True)
+    loaded = [raw.extract_auction_lots, raw.extract_entered_bids]
+    built = [processed.winning_bids, analytics.funnel_report, analytics.fee_report]
+    return audits.load_totals(ingest.failed_attempts(run), *map(run.rows, loaded + built))
+
+
+def restate_attribution(
+    spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, cut_off: date = date(2025, 12, 1)
+) -> DataFrame:
+    """Carry late events through the stored bids, wins and increments, and list the lots whose attribution changed.
+
+    If the target has no increments yet, the comparison is with the events that had arrived before `cut_off`.
+    """
+    return history.restate(Run(spark, inputs, settings), cut_off)
+
+
+def free_replaced_tables(
+    spark: SparkSession,
+    inputs: Inputs,
+    settings: Settings = DEFAULTS,
+    cut_offs: Sequence[date] = _QUARTERS,
+    keep_versions: int = 2,
+) -> DataFrame:
+    """Replace the tracker extracts as of each cut-off and as of now, and list the versions that remain.
+
+    A version is freed once `keep_versions` later ones are complete. Only versions that this job wrote are.
+    """
+    run = Run(spark, inputs, replace(settings, keep_versions=keep_versions))
+    history.replay(run, _TRACKER_EXTRACTS, cut_offs)
+    return history.stored_versions(run, _TRACKER_EXTRACTS)
+
+
+def list_superseded_versions(spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The folders of earlier jobs that lie beyond `keep_versions` and can be removed safely. Removes nothing."""
+    return history.superseded_folders(Run(spark, inputs, settings))
+
+
 def refresh_central_tables(
     spark: SparkSession, inputs: Inputs, settings: Settings = DEFAULTS, run_id: str | None = None
 ) -> DataFrame:

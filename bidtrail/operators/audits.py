@@ -206,3 +206,20 @@ def control_totals(bids: DataFrame, wins: DataFrame, increments: DataFrame) -> D
         wins.where(IS_WIN).groupBy("house_id").agg(*won),
         increments.groupBy("house_id").agg(*named(price_increment_eur=money_sum("price_increment_eur"))),
     )
+
+
+def load_totals(
+    houses: DataFrame, lots: DataFrame, bids: DataFrame, wins: DataFrame, funnel: DataFrame, fees: DataFrame
+) -> DataFrame:
+    """Each of the houses, with what the tables hold about it from its load through to its reports."""
+    by_house = ["house_id"]
+    totals = side_by_side(
+        by_house,
+        houses.select(*by_house),
+        lots.selectExpr(*by_house, "1 AS lot_rows"),
+        bids.selectExpr(*by_house, "1 AS bid_rows"),
+        wins.where(IS_WIN).selectExpr(*by_house, "1 AS won_lots"),
+        funnel.selectExpr("TRY_CAST(house_key AS BIGINT) AS house_id", "1 AS funnel_rows"),
+        fees.selectExpr(*by_house, "CAST(fee_eur AS DECIMAL(38, 4)) AS fee_eur"),
+    )
+    return houses.join(totals, by_house)
