@@ -6,7 +6,6 @@ import pytest
 
 from bidtrail.jobs.catalog import JOBS
 from bidtrail.jobs.sql import has_sql, sql_for
-from bidtrail.plans.run import Run
 from bidtrail.session import in_parallel
 from tests.support import assert_matches_sql, run_sql, write_tables
 
@@ -16,17 +15,13 @@ STATED_IN_SQL = [name for name in JOBS if has_sql(name) and name not in TESTED_E
 
 
 @pytest.fixture(scope="module")
-def runs(spark, data_root, awkward_dir, tmp_path_factory) -> dict[str, Run]:
-    """One run per data set for all jobs, so that the tables they share are computed once."""
-    folders = [str(data_root / "sf0.01"), awkward_dir, write_tables(tmp_path_factory.mktemp("empty"))]
-    return {folder: Run(spark, folder) for folder in folders}
+def data_dirs(data_root, awkward_dir, tmp_path_factory) -> list[str]:
+    return [str(data_root / "sf0.01"), awkward_dir, write_tables(tmp_path_factory.mktemp("empty"))]
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_returns_the_rows_of_its_sql(spark, runs, monkeypatch, name):
-    job = JOBS[name]
-    monkeypatch.setattr(f"{job.__module__}.Run", lambda spark, inputs, settings: runs[inputs])
-    in_parallel(spark, lambda data_dir: assert_matches_sql(job(spark, data_dir), data_dir, name), runs)
+def test_job_returns_the_rows_of_its_sql(spark, data_dirs, name):
+    in_parallel(spark, lambda data_dir: assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name), data_dirs)
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 
+from bidtrail.jobs.catalog import JOBS
 from bidtrail.operators import funnel
 from bidtrail.plans import analytics, processed, raw
 from bidtrail.plans.run import Run
@@ -88,8 +89,11 @@ def inputs(tmp_path_factory):
             tracked(1, 250, "rest", "13:00:00"),
             tracked(2, 80, "portal", "14:00:00"),
             tracked(1, 10, "portal", "14:00:00", program="3"),
+            tracked(1, 10, None, "14:00:00", program="stranger"),
+            tracked(1, "", "portal", "10:00:00") | {"event_category": "registration", "event_action": "completed"},
         ],
-        tracking_clicks=[("1", None, "2030-03-02", "2030-03-02")] * 8,
+        tracking_clicks=[("1", None, "2030-03-02", "2030-03-02")] * 5
+        + [("1", "https://house.example/lot/1", day, day) for day in ("2030-03-08", "2030-03-09", "2030-03-11")],
     )
 
 
@@ -168,3 +172,121 @@ def test_fees_cover_sales_and_quiet_months(run):
         (2, "2030-04", 7, 0, "Low"),
         (2, "2030-05", 7, 0, "Low"),
     ]
+
+
+# For each audit and report, some of its columns and all of its rows.
+BY_HAND = {
+    "resolve_tracking_houses": (
+        "log_name program_id house_id row_count",
+        [("clicks", "1", 1, 8), ("events", "oldname", 1, 7), ("events", "stranger", None, 1)],
+    ),
+    "tracked_bid_intake_audit": (
+        "program_id outcome events",
+        [("oldname", "own_lot", 6), ("stranger", "unknown_house", 1)],
+    ),
+    "tracking_coverage_by_month": ("house_id recorded_bids matched_bids strict_bids coverage", [(1, 5, 4, 3, 0.8)]),
+    "match_quality_report": (
+        "match_type bids bid_share bids_without_source bids_without_user median_gap_seconds max_gap_seconds",
+        [("relaxed", 1, 0.2, 0, 0, 6, 6), ("strict", 3, 0.6, 1, 0, 0, 5), ("unmatched", 1, 0.2, 0, 1, None, None)],
+    ),
+    "sales_reconciliation": (
+        "house_id sold_lots sold_value tracked_lots filled_lots synthetic_lots missing_lots",
+        [(1, 3, 1340, 1, 1, 1, 0), (2, 1, 30, 0, 1, 0, 0)],
+    ),
+    "currency_audit": (
+        "house_id currency bid_rows corrected_rows has_rate house_currencies",
+        [(1, "NOK", 6, 6, True, 1)],
+    ),
+    "listing_coverage": (
+        "house_id lots listed_lots relisted_lots conflicting_lots uncategorised_lots",
+        [(1, 3, 1, 1, 1, 2), (2, 1, 0, 0, 0, 1)],
+    ),
+    "category_segment_report": (
+        "category_name price_tier won_value_eur focus_value_share",
+        [(None, "High", 100, 0), (None, "Mid", 25, 1), ("Glass", "Low", 9, 1)],
+    ),
+    "price_tier_source_mix": (
+        "price_tier user_source bids bidders bid_share lot_share",
+        [
+            ("High", "uncertain", 1, 1, 1, 1),
+            ("Low", "portal", 2, 0, 1, 1),
+            ("Mid", "portal", 2, 1, 0.5, 1),
+            ("Mid", "rest", 2, 1, 0.5, 1),
+        ],
+    ),
+    "price_formation_report": (
+        "price_tier participation lots_above_initial median_ratio",
+        [("High", "no_focus", 0, 1), ("Low", "focus_won", 1, 2.25), ("Mid", "focus_won", 1, 2.5)],
+    ),
+    "revenue_attribution_report": (
+        "house_id hammer_eur fee_eur focus_hammer_eur price_increment_eur increment_per_click",
+        [(1, 134, Decimal("18.4"), 34, 20, 2.5), (2, 0, 7, 0, 0, None)],
+    ),
+    "increment_by_method": (
+        "calculation_method price_tier lots price_increment_eur",
+        [
+            *[("Total", "High", 1, 0), ("Total", "Low", 1, 5), ("Total", "Mid", 1, 15), ("Total", "Total", 3, 20)],
+            *[("focus_first", "Low", 1, 5), ("focus_first", "Total", 1, 5)],
+            *[("no_focus", "High", 1, 0), ("no_focus", "Total", 1, 0)],
+            *[("prior_bid", "Mid", 1, 15), ("prior_bid", "Total", 1, 15)],
+        ],
+    ),
+    "top_increment_lots": ("lot_rank lot_id price_increment house_share", [(1, 1, 150, 0.75), (2, 2, 50, 0.25)]),
+    "underbidder_list": ("house_id user_id lots focus_lots highest_amount", [(1, ADA, 1, 0, 200)]),
+    "bidder_activity_profile": (
+        "house_id user_id bids lots won_lots won_value",
+        [(1, ADA, 2, 1, 0, 0), (1, BO, 2, 1, 1, 250), (1, CY, 1, 1, 2, 1090), (2, ADA, 0, 0, 1, 30)],
+    ),
+    "registration_to_bid_conversion": ("user_source registrants converted median_wait_seconds", [("portal", 1, 1, 5)]),
+    "lot_click_performance": (
+        "lot_id clicks clicks_before_end bids",
+        [(1, 3, 2, 4), (2, 0, 0, 1), (3, 0, 0, 0), (9, 0, 0, 0)],
+    ),
+    "lot_bidding_summary": (
+        "lot_id raises lead_changes top_user_id runner_up_amount",
+        [(1, 4, 3, BO, 200), (2, 1, 0, CY, None)],
+    ),
+    "bidder_identity_clusters": ("user_id cluster_id cluster_size", [(ADA, ADA, 2), (BO, ADA, 2)]),
+    "bidder_cohort_retention": (
+        "user_source report_month retention won_lots value_per_user_eur",
+        [
+            *[("portal", "2030-03", 1, 1, 25), ("portal", "2030-04", 0, 0, 25), ("portal", "2030-05", 0, 0, 25)],
+            *[("rest", "2030-03", 1, 0, 0), ("rest", "2030-04", 0, 0, 0), ("rest", "2030-05", 1, 1, 30)],
+            ("uncertain", "2030-03", 1, 2, 109),
+            *[("uncertain", "2030-04", 0, 0, 109), ("uncertain", "2030-05", 0, 0, 109)],
+        ],
+    ),
+    "multi_touch_attribution": (
+        "credit_model user_source won_lots won_value_eur",
+        [
+            *[("first", "portal", 1, 25), ("first", "uncertain", 2, 109)],
+            *[("last", "portal", 1, 25), ("last", "uncertain", 2, 109)],
+            *[("linear", "portal", 0.5, 12.5), ("linear", "rest", 0.5, 12.5), ("linear", "uncertain", 2, 109)],
+        ],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", BY_HAND)
+def test_a_report_has_the_rows_worked_out_by_hand(spark, inputs, name):
+    columns, rows = BY_HAND[name]
+    assert rows_of(JOBS[name](spark, inputs, SETTINGS), *columns.split()) == rows
+
+
+def test_broken_references_and_shared_ids_are_counted(spark, tmp_path):
+    inputs = write_tables(
+        tmp_path,
+        auctions=[(1, 1, None, None)],
+        inventory=[(1, 1, 1, 99, None), (2, 1, None, None, None), (1, 2, 1, None, None)],
+        lot_wins=[(1, 1, None, 2, None, None, None), (7, 1, 10, None, None, None, None)],
+        entered_bids=[
+            (1, 1, 1, ADA, 5, None, None),
+            (2, 1, 8, BO, 5, "2030-03-09", None),
+            (1, 2, 1, BO, 5, "2030-03-09", None),
+        ],
+    )
+    at_house_1 = ["auction_without_end", "bid_without_lot", "bid_without_time", "lot_unknown_category"]
+    at_house_1 += ["lot_without_auction", "win_unknown_bid", "win_without_amount", "win_without_lot"]
+    faults = rows_of(JOBS["source_integrity_audit"](spark, inputs))
+    assert faults == [*((1, check, 1) for check in at_house_1), (2, "lot_without_auction", 1)]
+    assert rows_of(JOBS["cross_house_id_overlap"](spark, inputs)) == [(1, 2, 1, 2, 1, 2, 0), (2, 1, 1, 1, 1, 1, 0)]
