@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,25 +27,20 @@ class Pattern(NamedTuple):
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up `counts[length]` pieces of every length from 1 to `capacity`.
 
-    Longest first, each piece is completed by one, two or three others that fill its gap exactly, as often as the
-    stock allows. Pieces without such a complement are then packed by best fit.
+    Longest first, each piece is completed by others that fill its gap exactly, as often as the stock allows: in a first
+    pass by one other, then by two, then by three. Pieces without such a complement are packed by best fit. A later
+    pass is undone if it costs sequences, by using up short pieces that those residuals would have had room for.
     """
-    stock = _Stock(counts, capacity)
-    patterns, residuals = [], {}
-    for longest in sorted(counts, reverse=True):
-        while stock.counts[longest]:
-            stock.change(longest, -1)
-            fillers = stock.take_complement(capacity - longest)
-            if fillers is None:
-                residuals[longest] = int(stock.counts[longest]) + 1
-                stock.change(longest, 1 - residuals[longest])
-                break
-            pieces = Counter([longest, *fillers])
-            more = min(int(stock.counts[length]) // needed for length, needed in pieces.items())
-            for length, needed in pieces.items():
-                stock.change(length, -more * needed)
-            patterns.append(Pattern(pieces, 1 + more))
-    return patterns + best_fit(residuals, capacity)
+    stock, exact, plans = _Stock(counts, capacity), [], []
+    for n_fillers in range(1, _MAX_FILLERS + 1):
+        for longest in sorted(counts, reverse=True):
+            while pieces := stock.take_sequence(longest, n_fillers):
+                more = min(int(stock.counts[length]) // needed for length, needed in pieces.items())
+                for length, needed in pieces.items():
+                    stock.change(length, -more * needed)
+                exact.append(Pattern(pieces, 1 + more))
+        plans.append(exact + best_fit({length: int(stock.counts[length]) for length in counts}, capacity))
+    return min(reversed(plans), key=lambda plan: sum(pattern.copies for pattern in plan))
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -90,10 +86,16 @@ class _Stock:
             for size in range(1, _MAX_FILLERS + 1):
                 self._ways[size, length:] -= self._ways[size - 1, :-length]
 
-    def take_complement(self, gap: int) -> list[int] | None:
-        """Take out the fewest pieces whose lengths add up to the gap, if there are any."""
-        sizes = np.flatnonzero(self._ways[:, gap])
-        return self._take(gap, int(sizes[0])) if len(sizes) else None
+    def take_sequence(self, length: int, n_fillers: int) -> Counter[int] | None:
+        """Take out a piece of that length and so many others that fill the capacity exactly, if there are any."""
+        if not self.counts[length]:
+            return None
+        gap = len(self.counts) - 1 - length
+        self.change(length, -1)
+        if self._ways[n_fillers, gap]:
+            return Counter([length, *self._take(gap, n_fillers)])
+        self.change(length, 1)
+        return None
 
     def _take(self, total: int, size: int) -> list[int]:
         """Lengths near an even share come first, which saves short pieces for the gaps that only they fit."""

@@ -41,6 +41,10 @@ def test_exact_complements_beat_best_fit_alone():
     assert plan_sequences(counts, 100) == [({51: 1, 26: 1, 23: 1}, 6), ({27: 2, 23: 2}, 3)]
 
 
+def test_short_pieces_are_not_joined_where_they_would_have_ridden_along():
+    assert plan_sequences({60: 4, 25: 4}, 100) == [({60: 1, 25: 1}, 4)]
+
+
 def test_the_job_cuts_only_long_documents_and_wastes_hardly_a_sequence(spark, corpus_dir, texts):
     expected = []
     for doc_id, ids in enumerate(library_ids(jobs.BYTE_BPE, texts)):
