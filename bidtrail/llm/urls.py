@@ -5,16 +5,13 @@ Parsing, rules, features and scores are built-in functions, and the classifier i
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtrail.llm.frames import MAX_BROADCAST_BYTES, attach, carried, let, or_empty, unpacked
+from bidtrail.models.linear import HashedLogit
 from bidtrail.session import prepare
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,22 +19,6 @@ _GRAM_LENGTHS = (3, 4, 5)
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-@dataclass(frozen=True)
-class UrlClassifier:
-    """A logistic regression on the hashed character n-grams of host and path."""
-
-    weights: tuple[float, ...]
-    intercept: float
-
-    def block_probability(self, host: Column, path: Column) -> Column:
-        # One string constant folds into an array far faster than a literal per weight.
-        weights = F.split(F.lit(",".join(f"{weight:.5g}" for weight in self.weights)), ",").cast("array<double>")
-        # `hash` of a long is the Murmur3 that HashingTF gave the same gram in training.
-        slots = F.array_distinct(F.transform(_grams(host, path), lambda gram: F.pmod(F.hash(gram), len(self.weights))))
-        margin = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + weights[slot])
-        return 1 / (1 + F.exp(-margin))
-
-
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A few (`verdict`, `host`, `path`) rules as a table. Read a long list from a file instead."""
     listed = F.array(*(F.struct(*(F.lit(part) for part in rule)) for rule in rules))
@@ -74,11 +55,11 @@ def apply_rules(pages: DataFrame, rules: DataFrame, max_broadcast_bytes: int = M
 
 def fit_classifier(
     labelled: DataFrame, max_examples: int = 20_000, n_features: int = 1 << 16, regularization: float = 0.001
-) -> UrlClassifier:
-    """Learn from (`url`, `verdict`) rows; those with a verdict other than "allow" or "block" are ignored.
+) -> HashedLogit:
+    """A logistic regression on the hashed character n-grams of host and path, learnt from (`url`, `verdict`) rows.
 
-    At most `max_examples` distinct rows are used, chosen by their hash. With only one kind of verdict, or none, there
-    is nothing to tell apart: every url gets the smoothed share of "block", which is one half without examples.
+    Verdicts other than "allow" and "block" are ignored, and at most `max_examples` distinct rows are used, chosen by
+    their hash. With only one kind of verdict, or none, every url gets the smoothed share of "block".
     """
     prepare(labelled.sparkSession)
     examples = (
@@ -87,24 +68,18 @@ def fit_classifier(
         .distinct()
         .orderBy(F.xxhash64("url", "label"))
         .limit(max_examples)
-        .select("label", _grams(*_host_and_path()).alias("grams"))
+        .select("label", _grams(*_host_and_path()).alias("terms"))
         .checkpoint()
     )
-    blocked, allowed = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if not blocked or not allowed:
-        return UrlClassifier((0.0,), math.log((blocked + 1) / (allowed + 1)))
-    hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=n_features, binary=True).transform(examples)
-    model = LogisticRegression(regParam=regularization, standardization=False, maxIter=40).fit(hashed)
-    return UrlClassifier(tuple(model.coefficients.toArray().tolist()), model.intercept)
+    return HashedLogit.fit(examples, n_features, regularization)
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, classifier: UrlClassifier, max_block_probability: float = 0.5
+    pages: DataFrame, rules: DataFrame, classifier: HashedLogit, max_block_probability: float = 0.5
 ) -> DataFrame:
     """Like `apply_rules`, adding `block_probability`, which gives the `verdict` wherever no rule does."""
-    scored = apply_rules(pages, rules).withColumn(
-        "block_probability", classifier.block_probability(F.col("host"), F.col("path"))
-    )
+    probability = classifier.probability(_grams(F.col("host"), F.col("path")))
+    scored = apply_rules(pages, rules).withColumn("block_probability", probability)
     learnt = F.when(F.col("block_probability") > max_block_probability, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learnt))
 
@@ -119,7 +94,7 @@ def _lower(text: Column) -> Column:
 
 
 def _grams(host: Column, path: Column) -> Column:
-    """A hash for each n-gram of the host and of the path, whose ends are marked. The two parts share no gram."""
+    """A hash for each distinct n-gram of host and path, whose ends are marked. The two parts share no gram."""
 
     def of_length(part: str, characters: Column, length: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - length + 1, F.lit(1)))
@@ -129,4 +104,4 @@ def _grams(host: Column, path: Column) -> Column:
         marked = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
         return let(marked, lambda characters: F.concat(*(of_length(part, characters, n) for n in _GRAM_LENGTHS)))
 
-    return F.concat(of_part("host", host), of_part("path", path))
+    return F.array_distinct(F.concat(of_part("host", host), of_part("path", path)))
