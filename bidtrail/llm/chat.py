@@ -25,7 +25,7 @@ _TOKEN = r"[\p{L}\p{N}]{1,4}|\S"
 
 
 def escape(text: Column) -> Column:
-    r"""Break up control strings with a backslash: `</s>` becomes `<\/s>`, and that `<\\/s>`. Other text is unchanged."""
+    r"""Break up control strings with a backslash: `</s>` becomes `<\/s>`, and that `<\\/s>`. Other text stays."""
     return F.regexp_replace(text, rf"([<\[]){_CONTROL}", r"$1\\")
 
 
@@ -101,9 +101,9 @@ def _spans(turns: DataFrame, budget: int) -> DataFrame:
 def _rendered(members: DataFrame) -> DataFrame:
     body = escape(F.col("text"))
     so_far = Window.partitionBy("conv_id", "first_turn").orderBy("number")
-    members = members.withColumns(
-        {"length": F.length(body), "written": F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT), body, F.lit(END))}
-    ).withColumn("start", F.sum(F.length("written")).over(so_far) - len(END) - F.col("length"))
+    written = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT), body, F.lit(END))
+    members = members.withColumns({"length": F.length(body), "written": written})
+    members = members.withColumn("start", F.sum(F.length("written")).over(so_far) - len(END) - F.col("length"))
     is_target = "role = 'assistant' AND number >= first_turn"
     return members.groupBy("conv_id", "first_turn").agg(
         *named(

@@ -113,7 +113,8 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, its group, and whether it is the one to keep."""
     fingerprinted = simhash.with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
-    return simhash.near_duplicate_groups(fingerprinted).withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    grouped = simhash.near_duplicate_groups(fingerprinted)
+    return grouped.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:

@@ -29,7 +29,16 @@ from bidtrail.llm.anchors import (
     shared_anchors,
     shared_counts,
 )
-from bidtrail.llm.arrays import binary_rows, covered, list_rows, merged_spans, offsets_of, ranges, row_slices, run_offsets
+from bidtrail.llm.arrays import (
+    binary_rows,
+    covered,
+    list_rows,
+    merged_spans,
+    offsets_of,
+    ranges,
+    row_slices,
+    run_offsets,
+)
 from bidtrail.llm.blocks import BLOCK_BYTES, Block, Blocks
 from bidtrail.llm.frames import unpacked
 from bidtrail.llm.sorted_runs import common_prefixes, front_coded, front_decoded, merge_runs, sort_order
@@ -185,8 +194,8 @@ def _repeated_spans(parcels: pa.Table, window: int) -> pa.Table:
         oldest = age == np.repeat(np.minimum.reduceat(age, kinds[:-1]), np.diff(kinds))
         distinct = suffixes[oldest]
         distinct["lcp"] = suffixes["lcp"][kinds[:-1]]
-        spans.append(_spans(suffixes[~oldest], blocks[~oldest], window))
-        spans.append(_spans(_narrowed_to_repeats(distinct, strings[oldest], age[oldest], window), blocks[oldest], window))
+        narrowed = _narrowed_to_repeats(distinct, strings[oldest], age[oldest], window)
+        spans += [_spans(suffixes[~oldest], blocks[~oldest], window), _spans(narrowed, blocks[oldest], window)]
     return pa.concat_tables(spans)
 
 

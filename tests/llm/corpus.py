@@ -69,7 +69,8 @@ def tangled_texts(seed: int, symbols: Sequence[str], longest: int) -> list[str]:
         for _ in range(chance.randint(1, 4)):
             source = chance.choice(texts)
             start = chance.randrange(len(source) + 1)
-            text += source[start : start + chance.randrange(longest)] + chance.choices(symbols, k=chance.choice([0, 1, 30]))
+            text += source[start : start + chance.randrange(longest)]
+            text += chance.choices(symbols, k=chance.choice([0, 1, 30]))
         texts.append(text)
     chance.shuffle(texts)
     return ["".join(text) for text in texts]

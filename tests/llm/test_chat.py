@@ -61,12 +61,14 @@ def test_a_conversation_over_many_tasks_stays_within_the_budget_and_whole(spark)
     assert read_back(windows) == [digests(1, long), digests(2, long[1:40])]
     for window in windows.withColumn("turns", chat.read_turns(F.col("text"))).collect():
         assert (window.turns[0].role == "system") == (window.conv_id == 1)
-        assert window.over_budget == (window.n_tokens > 128) == any(turn.text.count(" ") == 200 for turn in window.turns)
+        has_oversized_turn = any(turn.text.count(" ") == 200 for turn in window.turns)
+        assert window.over_budget == (window.n_tokens > 128) == has_oversized_turn
         assert not window.over_budget or len(window.turns) == window.n_repeated + 1 or window.first_turn == 0
 
 
 def test_odd_turns_come_back_unchanged(spark):
-    odd = [("assistant", text) for text in [*ODD_TEXTS, chat.END, "<\\|end|>", "<|end"]] + [(chat.TEXT, "x"), (None, "y")]
+    odd = [("assistant", text) for text in [*ODD_TEXTS, chat.END, "<\\|end|>", "<|end"]]
+    odd += [(chat.TEXT, "x"), (None, "y")]
     tied = [(None, "user", "z"), (0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b"), (0, "user", "a")]
     rows = [(1, n, *turn) for n, turn in enumerate(odd)] + [(None, *turn) for turn in tied[::-1]]
     turns = table(spark, TURNS, rows).withColumns({"tokens": F.lit("x"), "start": F.lit("x"), "slice": F.lit("x")})

@@ -48,7 +48,8 @@ def test_the_packed_pieces_decode_to_the_cleaned_texts(spark, tmp_path):
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "token_ids")
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.BYTE_BPE))
     streams = {doc_id: b"".join(ids for owner, _, ids in pieces if owner == doc_id) for doc_id, _, _ in pieces}
-    assert {doc_id: tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for doc_id, ids in streams.items()} == CLEANED
+    decoded = {doc_id: tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for doc_id, ids in streams.items()}
+    assert decoded == CLEANED
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

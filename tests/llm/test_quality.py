@@ -33,7 +33,8 @@ def test_signals_equal_plain_counts(spark, corpus_dir, texts):
 def test_a_bad_host_takes_its_clean_documents_along_but_an_unlucky_small_one_does_not(spark, max_broadcast_bytes):
     clean = prose(1, 60)
     records = {f"site{n}.example": (40 - n % 5, n % 5) for n in range(30)}
-    records |= {"https://WWW.Spam.example:8080/a": (1, 30), "spam.example": (1, 30), "tiny.example": (1, 2), None: (1, 50)}
+    records |= {"https://WWW.Spam.example:8080/a": (1, 30), "spam.example": (1, 30)}
+    records |= {"tiny.example": (1, 2), None: (1, 50)}
     rows = [(host, text) for host, (good, bad) in records.items() for text in [clean] * good + ["short"] * bad]
     measured = with_signals(table(spark, "source string, text string", rows))
     judged = judge_by_host(measured, max_broadcast_bytes=max_broadcast_bytes).collect()

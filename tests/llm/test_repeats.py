@@ -69,7 +69,7 @@ def test_the_loser_tree_gives_the_sorted_strings_and_their_common_prefixes(runs)
 
 def test_the_loser_tree_compares_a_shared_prefix_once_per_run(monkeypatch):
     compare, starts = sorted_runs._compare_from, []
-    monkeypatch.setattr(sorted_runs, "_compare_from", lambda known, *pair: starts.append(known) or compare(known, *pair))
+    monkeypatch.setattr(sorted_runs, "_compare_from", lambda at, *pair: starts.append(at) or compare(at, *pair))
     runs = [[b"p" * 50 + bytes([value, run]) for value in range(100)] for run in range(8)]
     assert len(list(sorted_runs.merge_runs([front_coded_run(run, 52) for run in runs]))) == 800
     assert sum(start < 50 for start in starts) == 7
@@ -114,7 +114,8 @@ def test_the_passage_job_equals_brute_force(spark, corpus_dir, texts):
 def test_tangled_passages_equal_brute_force(spark, window):
     texts = tangled_texts(window, ["a ", "a\n", "b ", "B  ", "é\t"], 120)
     found = remove_repeated_passages(documents(spark, texts), window, block_bytes=1500).orderBy("doc_id").toArrow()
-    assert [(row["removed_spans"], words_of(row["text"])) for row in found.to_pylist()] == without_repeated_words(texts, window)
+    left = [(row["removed_spans"], words_of(row["text"])) for row in found.to_pylist()]
+    assert left == without_repeated_words(texts, window)
 
 
 def test_a_passage_goes_everywhere_and_the_text_around_it_keeps_its_layout(spark):

@@ -53,8 +53,8 @@ def test_the_bit_sliced_search_finds_exactly_the_close_pairs_of_each_bucket(radi
 def test_splitting_crowded_buckets_loses_no_link(spark):
     values = wandering(9, 900)
     rows = table(spark, "doc_id long, fingerprint long", enumerate(np.array(values, np.uint64).view(np.int64).tolist()))
-    grouped = near_duplicate_groups(rows, max_bucket=12)
-    assert rows_of(grouped, "doc_id", "component_id") == list(enumerate(least_reachable(900, all_close_pairs(values, 2))))
+    expected = least_reachable(900, all_close_pairs(values, 2))
+    assert rows_of(near_duplicate_groups(rows, max_bucket=12), "doc_id", "component_id") == list(enumerate(expected))
 
 
 def test_a_graph_too_large_for_one_task_is_contracted_first(spark):

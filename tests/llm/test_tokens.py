@@ -20,7 +20,8 @@ from tests.llm.corpus import documents, table
 from tests.support import rows_of
 
 FRAGMENTS = [
-    *("a", "ab", "The", "é", "e\u0301", "\u0316", "\u0301", "\u1100", "\u1161", "İ", "Σ", "😀", "1", "!", "'", "'s", "'ll"),
+    *("a", "ab", "The", "é", "e\u0301", "\u0316", "\u0301", "\u1100", "\u1161", "İ", "Σ", "😀"),
+    *("1", "!", "'", "'s", "'ll"),
     *(" ", " ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 ]
 runs = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 41, 150]))
