@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence. A null text is the end id alone."""
+    """A row per piece of a document, with its ids and its place in a sequence. A null text is the end id alone."""
     return packing.pack(packing.cut_into_pieces(docs, tokenizer_file(BYTE_BPE)))
 
 
