@@ -65,7 +65,8 @@ def test_the_classifier_judges_unseen_hosts_but_yields_to_rules(spark):
 def test_without_two_kinds_of_label_all_urls_are_alike(spark, labels, verdict):
     classifier = urls.fit_classifier(table(spark, LABELLED, [("http://a.net/", label) for label in labels]))
     pages = table(spark, "url string", [case[:1] for case in CASES])
-    assert rows_of(urls.judge_urls(pages, urls.rule_table(spark, []), classifier), "verdict") == [(verdict,)] * len(CASES)
+    judged = urls.judge_urls(pages, urls.rule_table(spark, []), classifier)
+    assert rows_of(judged, "verdict") == [(verdict,)] * len(CASES)
 
 
 def test_the_job_gives_every_page_a_verdict(spark, small_dir, tmp_path):
