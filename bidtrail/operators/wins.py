@@ -18,6 +18,17 @@ from bidtrail.operators.lists import with_euro_rate
 from bidtrail.operators.relational import keep_first, lookup
 
 IS_WIN = "winning_sign = 'win'"
+# Columns of the attributed bids that neither decide a win nor get summed up. The functions here work without them.
+DESCRIPTIVE_COLUMNS = [
+    "auction_id",
+    "start_ts",
+    "end_ts",
+    "lot_category",
+    "is_client",
+    "url",
+    "bid_type",
+    "has_entered_match",
+]
 # What price increments, the funnel and the fees read of the win table: well under half its bytes.
 OUTCOME_COLUMNS = [
     *LOT,
@@ -98,7 +109,7 @@ def _contenders(bids: DataFrame) -> DataFrame:
 
 def _wins(contenders: DataFrame) -> DataFrame:
     """Each user's lowest contender, and of those the earliest, as the lot's win."""
-    lowest = ["amount", "event_ts", "currency", "category_name", "session_id", "traffic_source", "url"]
+    lowest = ["amount", "event_ts", "currency", "category_name", "session_id", "traffic_source"]
     per_user = keep_first(contenders, [*LOT, "user_id"], lowest)
     best = keep_first(per_user, LOT, ["event_ts", "CAST(user_id AS STRING) AS user_text"])
     if_unclaimed = {
@@ -109,7 +120,7 @@ def _wins(contenders: DataFrame) -> DataFrame:
         "match_type": "'synthetic'",
         "bidder_source": "lot_source",
     }
-    remade = {name: f"IF(is_claimed, {name}, {value})" for name, value in if_unclaimed.items()}
+    remade = {name: f"IF(is_claimed, {name}, {if_unclaimed[name]})" for name in best.columns if name in if_unclaimed}
     return best.withColumns(assigned(amount="hammer_price", winning_sign="'win'", **remade))
 
 

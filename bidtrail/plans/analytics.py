@@ -12,7 +12,7 @@ from bidtrail.plans.run import Run, table
 @table()
 def lot_prices(run: Run) -> DataFrame:
     """The price by which each lot is tiered."""
-    return tiers.lot_prices(run.rows(processed.attributed_bids))
+    return tiers.lot_prices(run.rows(processed.lean_bids))
 
 
 @table()
@@ -54,7 +54,7 @@ def measured_increments(run: Run) -> DataFrame:
 def lot_focus_increment(run: Run) -> DataFrame:
     """For each sold lot, how far bidders from the focus source pushed the price and whether one won."""
     # Both branches start from the attributed bids, which must not be computed once for each.
-    run.shared(processed.attributed_bids)
+    processed.shared_bids(run)
     return increments.tiered_increments(*run.all_shared(measured_increments, lot_price_tiers))
 
 
@@ -70,7 +70,7 @@ def _activity(run: Run) -> tuple[DataFrame, ...]:
         lambda: run.shared(raw.extract_registrations),
         lambda: processed.shared_outcomes(run),
     )
-    return *traffic, run.shared(processed.attributed_bids), wins, lot_increments(run)
+    return *traffic, processed.shared_bids(run), wins, lot_increments(run)
 
 
 @table()

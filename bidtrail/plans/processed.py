@@ -69,15 +69,29 @@ def attributed_bids(run: Run) -> DataFrame:
 @table(cluster_by=["lot_id", "house_id"])
 def winning_bids(run: Run) -> DataFrame:
     """The bids of sold lots, with exactly one win per lot and its commissions."""
-    return wins.winning_bids(
-        run.shared(attributed_bids), run.for_lookup(raw.currency_rates), run.settings.house_commission_rate
-    )
+    return _with_wins(run, run.shared(attributed_bids))
+
+
+def _with_wins(run: Run, bids: DataFrame) -> DataFrame:
+    return wins.winning_bids(bids, run.for_lookup(raw.currency_rates), run.settings.house_commission_rate)
+
+
+@table()
+def lean_bids(run: Run) -> DataFrame:
+    """The attributed bids, without the columns that no report reads."""
+    return run.rows(attributed_bids).drop(*wins.DESCRIPTIVE_COLUMNS)
+
+
+def shared_bids(run: Run) -> DataFrame:
+    """`lean_bids` for several uses. Columns of a stored table need no checkpoint of their own."""
+    return run.rows(lean_bids) if run.has(attributed_bids) else run.shared(lean_bids)
 
 
 @table()
 def bid_outcomes(run: Run) -> DataFrame:
     """The winning bids, cut to the columns that get summed up."""
-    return run.rows(winning_bids).selectExpr(*wins.OUTCOME_COLUMNS)
+    decided = run.rows(winning_bids) if run.has(winning_bids) else _with_wins(run, shared_bids(run))
+    return decided.selectExpr(*wins.OUTCOME_COLUMNS)
 
 
 def shared_outcomes(run: Run) -> DataFrame:
