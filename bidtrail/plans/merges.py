@@ -15,6 +15,7 @@ from bidtrail.operators.columns import LOT
 from bidtrail.operators.relational import stack
 from bidtrail.plans import raw
 from bidtrail.plans.run import Run
+from bidtrail.session import in_parallel
 from bidtrail.sources.warehouse import StoredTable, TableSpec, key_bucket
 
 log = logging.getLogger(__name__)
@@ -86,15 +87,19 @@ def _merge(run: Run, stored: _MergeTables, delivery: DataFrame, **notes: Any) ->
     vacated = relabelled.where("NOT are_new").selectExpr("former_lot_id AS lot_id", "house_id")
     lots = stack(delivery.where("NOT by_label").select(*LOT), relabelled.select(*LOT), vacated)
     touched = stored.candidates.spec.partitions_of(lots)
+    together = tracking.follow_labels(stack(stored.candidates.read(touched), delivery), relabelled)
+    contenders = tracking.first_bid_candidates(together).checkpoint()
     with (
         run.warehouse.amended(stored.labels, **notes) as labels,
         run.warehouse.amended(stored.first_bids, **notes) as first_bids,
         run.warehouse.amended(stored.candidates, **notes) as candidates,
     ):
-        together = tracking.follow_labels(stack(stored.candidates.read(touched), delivery), relabelled)
-        candidates.replace_partitions(tracking.first_bid_candidates(together), touched)
-        first_bids.replace_partitions(tracking.first_bids(candidates.read(touched).drop("by_label")), touched)
-        labels.replace_partitions(tracking.label_lots(stack(known_labels, relabelled)))
+        writes = [
+            (candidates, contenders, touched),
+            (first_bids, tracking.first_bids(contenders.drop("by_label")), touched),
+            (labels, tracking.label_lots(stack(known_labels, relabelled)), []),
+        ]
+        in_parallel(run.spark, lambda write: StoredTable.replace_partitions(*write), writes)
     return _MergeTables(first_bids, candidates, labels)
 
 
