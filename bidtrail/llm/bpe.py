@@ -8,91 +8,107 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
 from bidtrail.llm.arrays import binary_rows, flat_bytes, small_batches
 from bidtrail.llm.frames import or_empty
-from bidtrail.llm.tokenizer import TOKEN_ID, codec_for, share_tokenizer
+from bidtrail.llm.tokenizer import TOKEN_ID, Codec, codec_for, share_tokenizer
 
 # Characters on each side of a join that are encoded again at first.
 _FIRST_REACH = 64
 # Tokens on which a side and the window must agree before they are spliced there.
 _AGREED_TOKENS = 4
 
+Batches = Iterator[pa.RecordBatch]
+Step = Callable[[Batches, Codec], Batches]
+
 
 class Encoded(NamedTuple):
     text: str
     ids: np.ndarray
 
 
-def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_768) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_768, with_decoded: bool = False) -> DataFrame:
     """Per row, `doc_id` and the `token_ids` of its whole `text`; a null text has none.
 
     The ids are those of the `tokenizers` library with `add_special_tokens=False`. A text of more than `leaf_chars`
     characters is halved, regardless of words, until its parts are about that short. The parts are dealt over the
     cluster and encoded alone, and `concatenate` then joins them pairwise. A shorter text is a tree of one leaf,
-    and needs no shuffle.
+    and needs no shuffle. `with_decoded` adds what `decode` would, without a second Python worker per task.
     """
+    if leaf_chars < 1:
+        raise ValueError("leaf_chars must be positive")
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-
-    def with_ids(rows: DataFrame) -> DataFrame:
-        return _with_converted(
-            rows, "text", "token_ids", BinaryType(), lambda texts: binary_rows(*codec_for(definition.value).encode(texts))
-        )
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    finish = [_decoded] if with_decoded else []
+    result = "doc_id long, token_ids binary" + (", decoded string" if with_decoded else "")
 
     @F.arrow_udf("array<string>")
     def halved(texts: pa.Array) -> pa.Array:
         return pa.array([halve(text.as_py(), leaf_chars) for text in texts], pa.list_(pa.string()))
 
-    def join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_for(definition.value)
-        specials = codec.tokenizer.get_added_tokens_decoder().values()
-        reach = max([_FIRST_REACH, *(2 * len(token.content) for token in specials)])
-        parts: dict[int, Encoded] = {}
-        for batch in small_batches(batches, "text"):
-            done = []
-            for leaf in batch.to_pylist():
-                # A repeated row brings the same leaves again, its last one included.
-                parts[leaf["place"]] = Encoded(leaf["text"], np.frombuffer(leaf["token_ids"], TOKEN_ID))
-                if leaf["place"] == leaf["leaves"] - 1:
-                    whole = concatenate([parts[place] for place in range(leaf["leaves"])], codec.encode_one, reach)
-                    done.append({"doc_id": leaf["doc_id"], "token_ids": whole.ids.tobytes()})
-            yield pa.RecordBatch.from_pylist(done, batch.select(["doc_id", "token_ids"]).schema)
-
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
     is_long = F.length("text") > leaf_chars
-    short = with_ids(texts.where(~is_long)).drop("text")
     leaves = (
         texts.where(is_long)
         .select("doc_id", F.sha2("text", 256).alias("digest"), halved("text").alias("parts"))
         .select("doc_id", "digest", F.size("parts").alias("leaves"), F.posexplode("parts").alias("place", "text"))
         .repartition("doc_id", "digest", "place")
     )
-    trees = with_ids(leaves).repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "place")
-    return short.unionByName(trees.mapInArrow(join_trees, short.schema))
+    trees = (
+        _through(leaves, definition, [_encoded], f"{leaves.schema.toDDL()}, token_ids binary")
+        .repartition("doc_id", "digest")
+        .sortWithinPartitions("doc_id", "digest", "place")
+    )
+    short = _through(texts.where(~is_long), definition, [_encoded, _without_text, *finish], result)
+    return short.unionByName(_through(trees, definition, [_joined, *finish], result))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `decoded`: the library's text for the row's `token_ids`, special tokens included; empty for none or null."""
-    definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
+    definition, encoded = share_tokenizer(encoded.sparkSession, tokenizer_path), encoded.drop("decoded")
+    return _through(encoded, definition, [_decoded], f"{encoded.schema.toDDL()}, decoded string")
+
+
+def _through(rows: DataFrame, definition: Broadcast[str], steps: Sequence[Step], schema: str) -> DataFrame:
+    def run(batches: Batches) -> Batches:
+        for step in steps:
+            batches = step(batches, codec_for(definition.value))
+        return batches
+
+    return rows.mapInArrow(run, schema)
+
+
+def _encoded(batches: Batches, codec: Codec) -> Batches:
+    for batch in small_batches(batches, "text"):
+        yield batch.append_column("token_ids", binary_rows(*codec.encode(batch["text"])))
+
 
-    def texts(token_ids: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(token_ids)
-        return codec_for(definition.value).decode(data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize)
+def _without_text(batches: Batches, codec: Codec) -> Batches:
+    return (batch.drop_columns("text") for batch in batches)
 
-    return _with_converted(encoded.drop("decoded"), "token_ids", "decoded", StringType(), texts)
 
+def _joined(batches: Batches, codec: Codec) -> Batches:
+    """Whole documents from their encoded leaves, which come in order."""
+    specials = codec.tokenizer.get_added_tokens_decoder().values()
+    reach = max([_FIRST_REACH, *(2 * len(token.content) for token in specials)])
+    parts: dict[int, Encoded] = {}
+    for batch in small_batches(batches, "text"):
+        done = []
+        for leaf in batch.to_pylist():
+            # A repeated row brings the same leaves again, its last one included.
+            parts[leaf["place"]] = Encoded(leaf["text"], np.frombuffer(leaf["token_ids"], TOKEN_ID))
+            if leaf["place"] == leaf["leaves"] - 1:
+                whole = concatenate([parts[place] for place in range(leaf["leaves"])], codec.encode_one, reach)
+                done.append({"doc_id": leaf["doc_id"], "token_ids": whole.ids.tobytes()})
+        yield pa.RecordBatch.from_pylist(done, batch.select(["doc_id", "token_ids"]).schema)
 
-def _with_converted(
-    rows: DataFrame, column: str, name: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]
-) -> DataFrame:
-    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, column):
-            yield batch.append_column(name, convert(batch[column]))
 
-    return rows.mapInArrow(append, StructType([*rows.schema, StructField(name, kind)]))
+def _decoded(batches: Batches, codec: Codec) -> Batches:
+    for batch in small_batches(batches, "token_ids"):
+        data, offsets = flat_bytes(batch["token_ids"])
+        yield batch.append_column("decoded", codec.decode(data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize))
 
 
 def halve(text: str, leaf_chars: int) -> list[str]:

@@ -61,7 +61,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_file(WORD_BPE, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, with_decoded=True).select(
         "doc_id",
         _token_count(),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -1,4 +1,4 @@
-"""Making the library importable in the executors' Python workers."""
+"""Setting a session up for the executors' Python workers."""
 
 from __future__ import annotations
 
@@ -10,15 +10,18 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from bidtrail.session import prepare, scratch_folder
+from bidtrail.session import prepare, scratch_folder, set_where_unset
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+# Both the JVM and the worker hold a few copies of a batch, and ten thousand documents make a large one.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16MB"}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Like `prepare`, and send the package's source to the executors, once per application."""
+    """Like `prepare`. Also keep Arrow batches small, and send the package's source to the executors."""
     prepare(spark)
+    set_where_unset(spark, _SMALL_BATCHES)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
