@@ -21,6 +21,8 @@ from bidtrail.sources.warehouse import StoredTable, TableSpec, key_bucket
 log = logging.getLogger(__name__)
 
 MERGED_LISTINGS = TableSpec("merged_listings", "The newest version of every listing in any portal store.")
+# The settings on which the merged bids depend.
+_BID_SETTINGS = ("aliases", "tracked_bid_period", "loaded_before", "currency_corrections", "key_buckets")
 
 
 def merge_listing_stores(run: Run) -> DataFrame:
@@ -52,7 +54,7 @@ def merge_deliveries(run: Run) -> DataFrame:
     """
     events = run.read("tracking_events")
     house_ids = sorted(row.house_id for row in run.rows(raw.houses).collect())
-    basis = {"settings": run.settings.digest(), "houses": house_ids}
+    basis = {"houses": house_ids} | {name: repr(getattr(run.settings, name)) for name in _BID_SETTINGS}
 
     def bids_among(some_events: DataFrame) -> DataFrame:
         bids = tracking.correct_currency(raw.bids_among(run, some_events), run.settings.currency_corrections)
