@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from bidtrail.operators.columns import TOTAL
 
@@ -79,10 +79,14 @@ def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFr
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """A derived list for look-ups: computed once and broadcast if it proves to be short, else left as it is."""
     head = [text for (text,) in rows.select(F.to_json(F.struct("*"))).take(BROADCAST_LIMIT_ROWS + 1)]
-    if len(head) > BROADCAST_LIMIT_ROWS:
-        return rows
-    listed = F.from_json(F.lit(f"[{','.join(head)}]"), ArrayType(rows.schema))
-    return F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
+    is_short = len(head) <= BROADCAST_LIMIT_ROWS
+    return F.broadcast(json_rows(rows.sparkSession, head, rows.schema)) if is_short else rows
+
+
+def json_rows(spark: SparkSession, objects: Iterable[str], schema: StructType) -> DataFrame:
+    """A few JSON objects as rows. Unlike `createDataFrame`, this needs no Python on the executors."""
+    listed = F.from_json(F.lit(f"[{','.join(objects)}]"), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def stack(*tables: DataFrame) -> DataFrame:

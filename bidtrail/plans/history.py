@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidtrail.functions.expressions import named
 from bidtrail.operators import increments
-from bidtrail.operators.relational import stack
+from bidtrail.operators.relational import json_rows, stack
 from bidtrail.plans import analytics, processed, raw
 from bidtrail.plans.refresh import CENTRAL_TABLES, refresh
 from bidtrail.plans.run import Run, Table
@@ -63,8 +65,8 @@ def superseded_folders(run: Run) -> DataFrame:
     """The version folders in the target that no kept version needs, with their sizes."""
     root = run.warehouse.root
     found = [
-        (name, folder.path, folder.parent.size_of(folder.name))
+        json.dumps({"table_name": name, "path": folder.path, "bytes": folder.parent.size_of(folder.name)})
         for name in root.names()
         for folder in run.warehouse.superseded(name)
     ]
-    return run.spark.createDataFrame(found, "table_name STRING, path STRING, bytes BIGINT")
+    return json_rows(run.spark, found, StructType.fromDDL("table_name STRING, path STRING, bytes BIGINT"))
