@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from bidtrail.jobs.catalog import JOBS
 from bidtrail.jobs.sql import has_sql, sql_for
-from bidtrail.session import in_parallel
 from tests.support import assert_matches_sql, run_sql, write_tables
 
 # These manage a target folder or need databases, and are compared with their SQL in tests of their own.
@@ -15,13 +17,23 @@ STATED_IN_SQL = [name for name in JOBS if has_sql(name) and name not in TESTED_E
 
 
 @pytest.fixture(scope="module")
-def data_dirs(data_root, awkward_dir, tmp_path_factory) -> list[str]:
-    return [str(data_root / "sf0.01"), awkward_dir, write_tables(tmp_path_factory.mktemp("empty"))]
+def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory) -> Iterator[dict[str, list[Future]]]:
+    """The selected jobs, each run from scratch on each data set. They share nothing, so several run at a time."""
+    data_dirs = [str(data_root / "sf0.01"), awkward_dir, write_tables(tmp_path_factory.mktemp("empty"))]
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+
+    with ThreadPoolExecutor(8) as pool:
+        yield {name: [pool.submit(compare, name, data_dir) for data_dir in data_dirs] for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_returns_the_rows_of_its_sql(spark, data_dirs, name):
-    in_parallel(spark, lambda data_dir: assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name), data_dirs)
+def test_job_returns_the_rows_of_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 @pytest.mark.parametrize(
