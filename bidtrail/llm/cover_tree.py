@@ -37,7 +37,7 @@ class CoverTree:
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector times a power of two, which changes no cosine but keeps squares from overflowing or vanishing."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

@@ -1,12 +1,15 @@
 """Near-duplicate embeddings: every pair at or above a cosine, found exactly by traversing cover trees.
 
 Distinct vectors are divided into regions around pivots, and regions into cells of bounded size, each with its own
-tree. Two cells meet in a task unless their regions' balls are too far apart. The work follows the data's intrinsic
+tree. Two cells meet in a task unless their regions' balls are too far apart. The trees lie in the shared folder and
+are read from there, so a tree is stored once however many others it meets. The work follows the data's intrinsic
 dimension: clustered vectors are mostly pruned, while evenly spread ones approach the cost of comparing everything.
 """
 
 from __future__ import annotations
 
+import io
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,11 +24,14 @@ from bidtrail.llm import cover_tree
 from bidtrail.llm.components import unite, with_leaders
 from bidtrail.llm.cover_tree import CoverTree
 from bidtrail.llm.frames import carried, unpacked
+from bidtrail.llm.shared_files import SharedFiles
 from bidtrail.llm.workers import prepare_workers
 from bidtrail.operators.relational import lookup
+from bidtrail.session import scratch_folder
 
 _MAX_REGIONS = 1024
-_TREE = "struct<ids: binary, copies: binary, vectors: binary, nodes: binary>"
+_MEETINGS_PER_TASK = 1000
+_MAX_TASKS = 200_000
 
 
 def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.9, cell_size: int = 4096) -> DataFrame:
@@ -38,71 +44,86 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.9, cell_
 
     Copies are searched once and tight clusters are counted ball by ball, so no list of all pairs is ever made.
     """
-    prepare_workers(embeddings.sparkSession)
-    vector = F.col("embedding").cast("array<double>")
+    spark = embeddings.sparkSession
+    prepare_workers(spark)
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+    # Copies are recognized by 160 bits of hashes, so that rows need not carry their vectors to be grouped.
+    digest = F.when(usable, F.array(F.xxhash64(vector), F.xxhash64(F.lit(1), vector), F.hash(vector))).alias("digest")
     rank = F.struct(F.isnull("vec_id"), "vec_id", F.monotonically_increasing_id().alias("number"))
-    rows = embeddings.select(
-        carried().dropFields("embedding").alias("row"), F.when(usable, vector).alias("vector"), rank.alias("rank")
-    ).checkpoint()
+    rows = embeddings.select(carried().dropFields("embedding").alias("row"), digest, rank.alias("rank")).checkpoint()
     nodes = (
-        rows.where("vector IS NOT NULL")
-        .groupBy("vector")
-        .agg(*named(first="min(rank)", copies="count(*)"))
-        .withColumn("node", F.col("first.number"))
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(*named(node="min(rank).number", first="min(rank)", copies="count(*)"))
         .checkpoint()
     )
 
-    found = _meetings(nodes, min_cosine, cell_size).mapInArrow(
-        partial(_traverse, min_cosine=min_cosine), "node long, neighbour long, partners long"
+    vectors = embeddings.where(usable).select(digest, vector.alias("vector"))
+    pivots = _pivots(vectors, min(2 * nodes.count() // cell_size + 1, _MAX_REGIONS))
+    points = vectors.dropDuplicates(["digest"]).join(nodes, "digest").select("node", "copies", "vector")
+    folder = scratch_folder(spark)
+    files = SharedFiles(folder.uri)
+    found = (
+        _meetings(points, pivots, files, min_cosine, cell_size)
+        .mapInArrow(partial(_traverse, files=files, min_cosine=min_cosine), "node long, neighbour long, partners long")
+        .groupBy("node", "neighbour")
+        .agg(*named(partners="sum(partners)"))
+        .checkpoint()
     )
-    found = found.groupBy("node", "neighbour").agg(F.sum("partners").alias("partners")).checkpoint()
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    folder.delete()
+
+    partners = found.groupBy("node").agg(*named(partners="sum(partners)"))
     facts = with_leaders(nodes, found.select("node", "neighbour")).join(partners, "node")
     return unpacked(
-        lookup(rows, facts.select("vector", "partners", "leader"), ["vector"]),
+        lookup(rows, facts.select("digest", "partners", "leader"), ["digest"]),
         n_links="coalesce(partners - 1, 0)",
         component_id="coalesce(leader, rank).vec_id",
         kept="rank <=> coalesce(leader, rank)",
     )
 
 
-def _meetings(nodes: DataFrame, min_cosine: float, cell_size: int) -> DataFrame:
-    """Each pair of cells that may hold a link, once: the trees `one` and `other`, and whether they are the `same`."""
-    n_regions = min(2 * nodes.count() // cell_size + 1, _MAX_REGIONS)
-    sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(n_regions).toArrow()["vector"].combine_chunks()
-    pivots = _projected(sample, pc.min(pc.list_value_length(sample)).as_py() or 1)
+def _pivots(vectors: DataFrame, count: int) -> np.ndarray:
+    """The directions of so many vectors. Which ones they are affects the cost, never the result."""
+    sample = vectors.orderBy("digest").limit(count).select("vector").toArrow()["vector"].combine_chunks()
+    return _projected(sample, pc.min(pc.list_value_length(sample)).as_py() or 1)
+
+
+def _meetings(
+    points: DataFrame, pivots: np.ndarray, files: SharedFiles, min_cosine: float, cell_size: int
+) -> DataFrame:
+    """Store a tree per cell, and name the files of each pair that may hold a link, once, as `one` and `other`."""
 
     @F.arrow_udf("region long, gap double")
     def nearest_pivot(vectors: pa.Array) -> pa.Array:
         gaps = _gaps(_projected(vectors, pivots.shape[1]), pivots)
         return pa.StructArray.from_arrays([gaps.argmin(axis=1), gaps.min(axis=1)], ["region", "gap"])
 
-    placed = nodes.select("node", "copies", "vector", nearest_pivot("vector").alias("at"))
-    placed = placed.select("node", "copies", "vector", "at.*").checkpoint()
+    placed = points.withColumn("at", nearest_pivot("vector")).select(*points.columns, "at.*").checkpoint()
     radii, n_cells = np.full(len(pivots), -np.inf), np.zeros(len(pivots), np.int64)
     for region, radius, size in placed.groupBy("region").agg(F.max("gap"), F.count("*")).collect():
         radii[region], n_cells[region] = radius, -(-size // cell_size)
 
     cell = F.pmod(F.xxhash64("vector"), F.lit(n_cells)[F.col("region")])
     trees = (
-        placed.select("region", cell.alias("cell"), F.size("vector").alias("width"), "node", "copies", "vector")
+        placed.select("region", cell.alias("cell"), F.size("vector").alias("width"), *points.columns)
         .groupBy("region", "cell", "width")
-        .applyInArrow(lambda members: _planted(members, min_cosine), f"region long, cell long, width int, tree {_TREE}")
+        .applyInArrow(lambda cell: _planted(cell, files, min_cosine), "region long, cell long, width int, tree string")
         .checkpoint()
     )
 
     within = cover_tree.distance(min_cosine) + radii[:, None] + radii + cover_tree.SLACK
     one, other = np.nonzero(np.triu(_gaps(pivots, pivots) <= within))
-    near = nodes.sparkSession.createDataFrame(pa.table({"region": one, "to_region": other, "to_cells": n_cells[other]}))
-    first_cell = "if(region = to_region, cell, 0)"
-    visits = (
-        trees.join(near, "region")
-        .selectExpr("*", f"explode(sequence({first_cell}, to_cells - 1)) AS to_cell")
-        .selectExpr("to_region", "to_cell", "width", "tree AS one", "region = to_region AND cell = to_cell AS same")
-    )
+    spark = points.sparkSession
+    near = spark.createDataFrame(pa.table({"region": one, "to_region": other, "to_cells": n_cells[other]}))
+    later_cells = "explode(sequence(if(region = to_region, cell, 0), to_cells - 1)) AS to_cell"
+    visits = trees.join(near, "region").selectExpr("to_region", later_cells, "width", "tree AS one")
     hosts = trees.selectExpr("region AS to_region", "cell AS to_cell", "width", "tree AS other")
-    return visits.join(hosts, ["to_region", "to_cell", "width"]).select("one", "other", "same")
+    # These rows are tiny and their work is not, so the number of tasks is not left to their size.
+    tasks = max(int(n_cells[one] @ n_cells[other]) // _MEETINGS_PER_TASK, 4 * spark.sparkContext.defaultParallelism)
+    meetings = visits.join(hosts, ["to_region", "to_cell", "width"]).select("one", "other")
+    return meetings.repartition(min(tasks, _MAX_TASKS), "one", "other")
 
 
 def _projected(vectors: pa.Array, width: int) -> np.ndarray:
@@ -120,24 +141,26 @@ def _gaps(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _planted(members: pa.Table, min_cosine: float) -> pa.Table:
-    """One cell as one row."""
+def _planted(members: pa.Table, files: SharedFiles, min_cosine: float) -> pa.Table:
+    """Store a cell's tree under a name that no other attempt has, and return the cell with that name."""
     vectors = pc.list_flatten(members["vector"]).to_numpy().reshape(len(members), -1)
     order, nodes = cover_tree.build(vectors, min_cosine)
-    by_leaf = {"ids": members["node"].to_numpy(), "copies": members["copies"].to_numpy(), "vectors": vectors}
-    tree = {name: values[order].tobytes() for name, values in by_leaf.items()} | {"nodes": nodes.tobytes()}
-    stored = pa.array([tree], pa.struct(dict.fromkeys(tree, pa.binary())))
-    return members.select(["region", "cell", "width"]).slice(0, 1).append_column("tree", stored)
+    ids, copies = (members[name].to_numpy()[order] for name in ("node", "copies"))
+    content, name = io.BytesIO(), f"{uuid.uuid4().hex}.npz"
+    np.savez(content, ids=ids, copies=copies, vectors=vectors[order], nodes=nodes)
+    with files.create(name) as file:
+        file.write(content.getbuffer())
+    return members.select(["region", "cell", "width"]).slice(0, 1).append_column("tree", pa.array([name]))
 
 
 class _Cell:
     """A cell in one meeting. What holds for all points of a node is noted at its two ends and summed up later."""
 
-    def __init__(self, stored: pa.StructScalar):
-        self.ids, copies = (np.frombuffer(stored[name].as_py(), np.int64) for name in ("ids", "copies"))
-        vectors = np.frombuffer(stored["vectors"].as_py(), np.float64).reshape(len(self.ids), -1)
-        self.tree = CoverTree(vectors, np.frombuffer(stored["nodes"].as_py(), cover_tree.NODE))
-        self._rows_before = np.append(0, np.cumsum(copies))
+    def __init__(self, files: SharedFiles, name: str):
+        with files.open(name) as file:
+            stored = np.load(io.BytesIO(file.read()))
+        self.ids, self.tree = stored["ids"], CoverTree(stored["vectors"], stored["nodes"])
+        self._rows_before = np.append(0, np.cumsum(stored["copies"]))
         self._partner_steps, self._tie_steps = np.zeros((2, len(self.ids) + 1), np.int64)
 
     def rows_in(self, nodes: np.ndarray) -> np.ndarray:
@@ -157,11 +180,11 @@ class _Cell:
         return np.cumsum(self._tie_steps[:-1]) > 0
 
 
-def _traverse(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+def _traverse(batches: Iterator[pa.RecordBatch], files: SharedFiles, min_cosine: float) -> Iterator[pa.RecordBatch]:
     """Per meeting and linked vector: the rows that it reaches there, its own included, and one connected vector."""
     for batch in batches:
-        for stored_one, stored_other, same in zip(batch["one"], batch["other"], batch["same"].to_pylist()):
-            one, other = _Cell(stored_one), _Cell(stored_other)
+        for meeting in batch.to_pylist():
+            one, other = _Cell(files, meeting["one"]), _Cell(files, meeting["other"])
             ids = np.append(one.ids, other.ids)
             roots = np.arange(len(ids))
             for ours, theirs in cover_tree.linked_nodes(one.tree, other.tree, min_cosine):
@@ -171,6 +194,7 @@ def _traverse(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[
             tied = np.flatnonzero(np.append(one.tied_to_next(), other.tied_to_next()))
             unite(roots, tied, tied + 1)
             # A cell that meets itself has seen each pair from both sides already.
+            same = meeting["one"] == meeting["other"]
             partners = one.partners() if same else np.append(one.partners(), other.partners())
             linked = np.flatnonzero(partners)
             yield pa.record_batch({"node": ids[linked], "neighbour": ids[roots[linked]], "partners": partners[linked]})

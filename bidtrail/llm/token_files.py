@@ -18,22 +18,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidtrail.llm.arrays import binary_rows, row_slices, small_batches
 from bidtrail.llm.frames import or_empty
+from bidtrail.llm.shared_files import SharedFiles
 from bidtrail.llm.tokenizer import TOKEN_ID, Codec, codec_for, share_tokenizer
 from bidtrail.llm.workers import prepare_workers
 from bidtrail.session import written_out
 from bidtrail.sources.folders import Folder
 
+_PARTS = ("tokens", "offsets", "docs")
 _NULL_ID = np.iinfo(np.int64).min
 _IDS_PER_BATCH = 1 << 20
 
@@ -52,11 +52,11 @@ def write_token_files(
     if folder.holds("manifest"):
         raise FileExistsError(f"{path} already holds a corpus")
     folder.create()
-    uri = folder.uri
+    files = SharedFiles(folder.uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            yield _write_shard(chain([first], batches), uri, codec_for(definition.value), end_id)
+            yield _write_shard(chain([first], batches), files, codec_for(definition.value), end_id)
 
     written = written_out(
         docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
@@ -75,28 +75,24 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """A row per document of a written corpus: `doc_id`, its `start` in the whole stream, and its `token_ids`."""
     prepare_workers(spark)
     folder = Folder(spark, path)
-    uri = folder.uri
+    files = SharedFiles(folder.uri)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_shard(uri, **shard)
+                yield from _read_shard(files, **shard)
 
     manifest = spark.read.parquet((folder / "manifest").path).select("shard", "id_bytes", "token_base")
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, "doc_id long, start long, token_ids binary")
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, codec: Codec, end_id: int) -> pa.RecordBatch:
-    files, folder = _locate(uri)
+def _write_shard(batches: Iterator[pa.RecordBatch], files: SharedFiles, codec: Codec, end_id: int) -> pa.RecordBatch:
     task = TaskContext.get()
     shard = f"shard-{task.partitionId():08d}-{task.taskAttemptId()}"
     id_bytes = 2 if max(len(codec.spellings), end_id + 1) <= 2**16 else 4
     n_docs = n_tokens = 0
     with ExitStack() as stack:
-        tokens, offsets, doc_ids = (
-            stack.enter_context(files.open_output_stream(f"{folder}/{shard}.{part}"))
-            for part in ("tokens", "offsets", "docs")
-        )
+        tokens, offsets, doc_ids = (stack.enter_context(files.create(f"{shard}.{part}")) for part in _PARTS)
         offsets.write(np.zeros(1, "<u8"))
         for batch in small_batches(batches, "text"):
             ids, starts = codec.encode(batch["text"], end_id)
@@ -107,14 +103,9 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, codec: Codec, end_
     return pa.RecordBatch.from_pylist([{"shard": shard, "id_bytes": id_bytes, "n_docs": n_docs, "n_tokens": n_tokens}])
 
 
-def _read_shard(uri: str, shard: str, id_bytes: int, token_base: int) -> Iterator[pa.RecordBatch]:
-    files, folder = _locate(uri)
-    # A mounted file is mapped into memory. An object store serves the same byte ranges on request.
-    open_file = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
+def _read_shard(files: SharedFiles, shard: str, id_bytes: int, token_base: int) -> Iterator[pa.RecordBatch]:
     with ExitStack() as stack:
-        tokens, offsets_file, docs_file = (
-            stack.enter_context(open_file(f"{folder}/{shard}.{part}")) for part in ("tokens", "offsets", "docs")
-        )
+        tokens, offsets_file, docs_file = (stack.enter_context(files.open(f"{shard}.{part}")) for part in _PARTS)
         offsets = np.frombuffer(offsets_file.read_buffer(), "<u8").astype(np.int64)
         doc_ids = np.frombuffer(docs_file.read_buffer(), "<i8")
         for first, stop in row_slices(offsets, _IDS_PER_BATCH):
@@ -126,11 +117,3 @@ def _read_shard(uri: str, shard: str, id_bytes: int, token_base: int) -> Iterato
                     "token_ids": binary_rows(ids.astype(TOKEN_ID), offsets[first : stop + 1] - offsets[first]),
                 }
             )
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop names it."""
-    scheme = urlparse(uri).scheme
-    if scheme == "file":
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1) if scheme == "s3a" else uri)
