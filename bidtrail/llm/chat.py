@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.expressions import named
 from bidtrail.llm.frames import let, or_empty
-from bidtrail.operators.relational import lookup
-from bidtrail.operators.running import with_earlier_totals
+from bidtrail.operators.relational import among, lookup, not_among
+from bidtrail.operators.running import MAX_ROWS_PER_WINDOW, with_earlier_totals
 from bidtrail.session import prepare
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -34,7 +34,11 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, budget: int = 2048, history_turns: int = 2, token_count: Column | None = None
+    turns: DataFrame,
+    budget: int = 2048,
+    history_turns: int = 2,
+    token_count: Column | None = None,
+    max_turns_in_a_task: int = MAX_ROWS_PER_WINDOW,
 ) -> DataFrame:
     """Cut conversations of (`conv_id`, `turn`, `role`, `text`) rows into windows of at most `budget` tokens.
 
@@ -50,7 +54,8 @@ def format_conversations(
 
     `token_count` gives the tokens of a row's text; by default they are estimated from its characters. Null roles and
     texts are empty. Turns go by `turn`, nulls first, then by role and text; a repeated row is another turn. Rows with a
-    null `conv_id` form one conversation. A conversation may be larger than any task: only windows are gathered.
+    null `conv_id` form one conversation. One of more than `max_turns_in_a_task` turns is spread over many tasks, with
+    the same result.
     """
     if budget < 1 or history_turns < 0:
         raise ValueError("budget must be positive, and history_turns not negative")
@@ -63,42 +68,67 @@ def format_conversations(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
         (tokens + _TOKENS_PER_TURN).cast("long").alias("tokens"),
-        F.lit(1).alias("one"),
     )
+    huge = turns.groupBy("conv_id").count().where(F.col("count") > max_turns_in_a_task).checkpoint()
+    if huge.isEmpty():
+        return _rendered(_candidates_in_one_task(turns, budget, history_turns), budget)
+    ordinary = _candidates_in_one_task(not_among(turns, huge, ["conv_id"]), budget, history_turns)
+    spread = _candidates_across_tasks(among(turns, huge, ["conv_id"]), budget, history_turns)
+    return _rendered(ordinary, budget).unionByName(_rendered(spread, budget))
+
+
+def _candidates_in_one_task(turns: DataFrame, budget: int, history_turns: int) -> DataFrame:
+    """Each span with its own turns, those just before it and the system turn. The texts are shuffled once."""
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"number": F.count("*").over(so_far) - 1, "start": F.sum("tokens").over(so_far) - F.col("tokens")}
+    turn = F.struct("number", "start", "tokens", "role", "text")
+    recent = (F.lag(turn, back).over(in_order) for back in range(1, history_turns + 1))
+    turns = (
+        turns.withColumns(sums)
+        .withColumn("system", F.first(F.when(F.col("role") == "system", turn)).over(so_far))
+        .withColumn("system_tokens", F.expr("coalesce(system.tokens, 0)"))
+        .withColumn("before", F.array(F.when(F.col("number") > 0, F.col("system")), *recent))
+    )
+    gathered = F.concat(F.array_distinct(F.array_compact(F.min_by("before", "number"))), F.collect_list(turn))
+    spans = _spans(turns, budget, gathered.alias("turns"))
+    return spans.select("conv_id", "system_tokens", "first_turn", "stop", F.inline("turns"))
+
+
+def _candidates_across_tasks(turns: DataFrame, budget: int, history_turns: int) -> DataFrame:
+    """The same rows from prefix sums over slices of the conversations, with the turns fetched by their numbers."""
+    turns = turns.withColumn("one", F.lit(1))
     turns = with_earlier_totals(turns, ["conv_id"], ["turn", "role"], ["text"], number="one", start="tokens")
     turns = turns.drop("turn", "one").checkpoint()
-
-    recent = f"sequence(greatest(first_turn - {history_turns}, 0), last_turn)"
-    wanted = _spans(turns, budget).selectExpr(
-        "*", f"explode(array_union(if(system_tokens > 0, array(0L), array()), {recent})) AS number"
-    )
-    members = lookup(wanted, turns, ["conv_id", "number"], "inner").where(
-        f"number >= first_turn OR start < system_tokens OR system_tokens + stop - start <= {budget}"
-    )
-    return _rendered(members).withColumn("over_budget", F.col("n_tokens") > budget)
+    systems = turns.where("number = 0 AND role = 'system'").selectExpr("conv_id", "tokens AS system_tokens")
+    spans = _spans(lookup(turns, systems, ["conv_id"]).fillna({"system_tokens": 0}), budget)
+    recent = f"sequence(greatest(first_turn - {history_turns:d}, 0), last_turn)"
+    numbers = f"array_union(if(system_tokens > 0, array(0L), array()), {recent})"
+    return lookup(spans.selectExpr("*", f"explode({numbers}) AS number"), turns, ["conv_id", "number"], "inner")
 
 
-def _spans(turns: DataFrame, budget: int) -> DataFrame:
+def _spans(turns: DataFrame, budget: int, *measures: Column) -> DataFrame:
     """The runs of turns that are new in one window, chosen from each turn's prefix sum alone.
 
     After the system turn, the tokens are covered by frames as wide as the room that it leaves, each overlapping the
     one before by a quarter. A turn belongs to the first frame that holds its end, so the overlap stays free for
     history. A turn that starts before its frame gets a span of its own.
     """
-    systems = turns.where("number = 0 AND role = 'system'").selectExpr("conv_id", "tokens AS system_tokens")
-    framed = (
-        lookup(turns.select("conv_id", "number", "start", "tokens"), systems, ["conv_id"])
-        .fillna({"system_tokens": 0})
-        .withColumn("room", F.greatest(budget - F.col("system_tokens"), F.lit(max(budget // 4, 1))))
+    extent = named(first_turn="min(number)", last_turn="max(number)", stop="max(start + tokens)")
+    return (
+        turns.withColumn("room", F.greatest(budget - F.col("system_tokens"), F.lit(max(budget // 4, 1))))
         .withColumn("stride", F.expr("room - room DIV 4"))
         .withColumn("frame", F.expr("greatest(start + tokens - system_tokens - room + stride - 1, 0) DIV stride"))
         .withColumn("alone", F.expr("greatest(start - system_tokens, 0) < frame * stride"))
+        .groupBy("conv_id", "system_tokens", "frame", "alone")
+        .agg(*extent, *measures)
     )
-    extent = named(first_turn="min(number)", last_turn="max(number)", stop="max(start + tokens)")
-    return framed.groupBy("conv_id", "system_tokens", "frame", "alone").agg(*extent).drop("frame", "alone")
 
 
-def _rendered(members: DataFrame) -> DataFrame:
+def _rendered(candidates: DataFrame, budget: int) -> DataFrame:
+    """A window per span: the system turn, the history that fits, and the span's own turns."""
+    fits = f"system_tokens + stop - start <= {budget:d}"
+    members = candidates.where(f"number >= first_turn OR start < system_tokens OR {fits}")
     body = escape(F.col("text"))
     so_far = Window.partitionBy("conv_id", "first_turn").orderBy("number")
     written = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT), body, F.lit(END))
@@ -111,6 +141,7 @@ def _rendered(members: DataFrame) -> DataFrame:
             n_repeated="count_if(number < first_turn)",
             loss_spans=f"sort_array(collect_list(struct(start, length)) FILTER (WHERE {is_target}))",
             n_tokens="sum(tokens)",
+            over_budget=f"sum(tokens) > {budget:d}",
         )
     )
 

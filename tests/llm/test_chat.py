@@ -56,9 +56,11 @@ def test_a_conversation_over_many_tasks_stays_within_the_budget_and_whole(spark)
     long = [("system", "be brief")]
     long += [(chance.choice(["user", "assistant"]), f"{n} " * chance.choice([0, 5, 30, 70, 200])) for n in range(900)]
     rows = [(1, n, *turn) for n, turn in enumerate(long)] + [(2, n, *turn) for n, turn in enumerate(long[1:40])]
+    rows.append((3, 0, *long[1]))
     with sql_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        windows = chat.format_conversations(table(spark, TURNS, rows[::-1]), budget=128).checkpoint()
-    assert read_back(windows) == [digests(1, long), digests(2, long[1:40])]
+        windows = chat.format_conversations(table(spark, TURNS, rows[::-1]), 128, max_turns_in_a_task=20).checkpoint()
+    assert rows_of(windows) == rows_of(chat.format_conversations(table(spark, TURNS, rows), 128))
+    assert read_back(windows) == [digests(1, long), digests(2, long[1:40]), digests(3, long[1:2])]
     for window in windows.withColumn("turns", chat.read_turns(F.col("text"))).collect():
         assert (window.turns[0].role == "system") == (window.conv_id == 1)
         has_oversized_turn = any(turn.text.count(" ") == 200 for turn in window.turns)
