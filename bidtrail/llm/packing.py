@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,7 @@ from bidtrail.llm.tokenizer import codec_for, share_tokenizer
 from bidtrail.session import prepare
 
 CAPACITY = 2048
-# Pieces of one length are numbered in at least this many separate lots, and in more where a lot would be larger.
-_MIN_LOTS = 32
-_MAX_LOT_SIZE = 20_000
+_MIN_LOT_SIZE = 64
 _SLOT_COLUMNS = ("length", "first_rank", "stop_rank", "first_sequence", "per_sequence", "first_offset")
 
 
@@ -61,9 +59,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have a length outside 1 to {capacity}")
 
-    lots = max(_MIN_LOTS, max(counts.values(), default=0) // _MAX_LOT_SIZE)
     slots = F.broadcast(_slots(spark, plan_sequences(counts, capacity)))
-    placed = _ranked(pieces, lots).join(slots, "length").where("first_rank <= rank AND rank < stop_rank")
+    placed = _ranked(pieces, counts).join(slots, "length").where("first_rank <= rank AND rank < stop_rank")
     return unpacked(
         placed,
         sequence_id="first_sequence + (rank - first_rank) DIV per_sequence",
@@ -83,13 +80,20 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(pieces: DataFrame, lots: int) -> DataFrame:
-    """Add `rank`, from 0 within each length. A common length is numbered by many tasks, each from its lot's base."""
-    pieces = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
+def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add `rank`, from 0 within each length. A common length is numbered by many tasks, each from its lot's base.
+
+    With n pieces, a length has up to sqrt(n) lots, so that neither a lot nor the list of their bases grows large.
+    """
+    sizes = np.array([counts.get(length, 0) for length in range(max(counts, default=0) + 1)])
+    lots = F.lit(np.minimum(sizes // _MIN_LOT_SIZE, np.sqrt(sizes).astype(np.int64)) + 1)[F.col("length")]
+    pieces = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), lots))
     up_to_lot = F.sum("count").over(Window.partitionBy("length").orderBy("lot"))
     bases = pieces.groupBy("length", "lot").count().select("length", "lot", (up_to_lot - F.col("count")).alias("base"))
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("doc_id", "piece"))
-    return pieces.join(bases, ["length", "lot"]).withColumn("rank", F.col("base") + in_lot - 1)
+    # Lots are even already. Dealing them out explicitly lets the join and the window share one shuffle.
+    dealt = pieces.repartition("length", "lot")
+    return dealt.join(bases, ["length", "lot"]).withColumn("rank", F.col("base") + in_lot - 1)
 
 
 def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
