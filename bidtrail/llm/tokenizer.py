@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from bidtrail.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, row_slices
 from bidtrail.llm.workers import prepare_workers
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_WORDS = 200_000
+_MAX_REMEMBERED_BYTES = 8 << 20
 _BYTES_PER_CALL = 1 << 16
 
 # Steps of a tokenizer file that never carry anything across the end of a word into the white space after it.
@@ -34,6 +36,12 @@ _WORD_LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PUNCTUATION = ",.;:!?"
+# Latin or Cyrillic letters, perhaps after a space. Byte-level splitting leaves these in one piece.
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+"
+# Byte-level BPE spells a visible byte as its Latin-1 character, and these others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(0x100)]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -62,6 +70,8 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _is_word_local(json.loads(definition))
+        is_byte_level = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        self._takes_plain_words = self.by_word and is_byte_level
         self._max_words = max_remembered_words
         self._words = pa.array([], pa.binary())
         self._ids = np.empty(0, TOKEN_ID)
@@ -88,7 +98,7 @@ class Codec:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def encode_one(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+        return np.array(self._library_ids(text), TOKEN_ID)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The library's text for each row of ids, special tokens included."""
@@ -107,13 +117,28 @@ class Codec:
         new = self._words[known:]
         ids, lengths = [self._ids], [np.diff(self._offsets)]
         for first, stop in row_slices(flat_bytes(new)[1], _BYTES_PER_CALL):
-            texts = [word.decode(errors="replace") for word in new[first:stop].to_pylist()]
-            encoded = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            encoded = self._encode_new(new[first:stop])
             ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
             lengths.append(np.fromiter(map(len, encoded), np.int64))
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
         return numbered.indices.to_numpy()[known:]
 
+    def _encode_new(self, words: pa.Array) -> list[list[int]]:
+        """The ids of each word. One that needs no splitting goes straight to the library's model, which is faster."""
+        data, offsets = flat_bytes(words)
+        data, merged = data.tobytes(), self.tokenizer.model.tokenize
+        spelled = data.decode("latin-1").translate(_BYTE_SPELLINGS)
+        plain = pc.and_(pc.match_substring_regex(words.view(pa.string()), f"^{_PLAIN_WORD}$"), self._takes_plain_words)
+        return [
+            [token.id for token in merged(spelled[start:stop])]
+            if is_plain
+            else self._library_ids(data[start:stop].decode(errors="replace"))
+            for (start, stop), is_plain in zip(pairwise(offsets.tolist()), plain.to_pylist())
+        ]
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _forget_latest(self) -> None:
         """Frequent words turn up early, so those first seen last are the ones to let go."""
         fitting = np.searchsorted(flat_bytes(self._words)[1], _MAX_REMEMBERED_BYTES, "right") - 1
@@ -123,11 +148,22 @@ class Codec:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of spaces and line feeds that follow a character which is surely not white space."""
-    gaps = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
+    """Places at which a text can be cut whatever surrounds them.
+
+    They lie before a space or line feed that follows something which is surely not white space, between such a line
+    feed and a letter, and between a letter and punctuation.
+    """
+    gaps = np.flatnonzero((data[3:-1] == 0x20) | (data[3:-1] == 0x0A)) + 3
     # Beyond ASCII, white space takes two bytes starting with C2 or three starting with E1, E2 or E3.
     third_last = data[gaps - 3]
-    return gaps[(data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    gaps = gaps[(data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    lines = gaps[data[gaps] == 0x0A] + 1
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _PUNCTUATION.encode()])) + 1
+    return np.concatenate((gaps, lines[_is_letter(data[lines])], marks[_is_letter(data[marks - 1])]))
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (ord("a") <= data | 0x20) & (data | 0x20 <= ord("z"))
 
 
 def _is_word_local(definition: dict) -> bool:
@@ -145,7 +181,8 @@ def _is_word_local(definition: dict) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"]
 
     def stays_in_word(token: dict) -> bool:
-        return not (token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])))
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (looks_around or re.search(rf"\s|[A-Za-z][{_PUNCTUATION}]|^{_PLAIN_WORD}$", token["content"]))
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (

@@ -21,7 +21,7 @@ from tests.support import rows_of
 
 FRAGMENTS = [
     *("a", "ab", "The", "é", "e\u0301", "\u0316", "\u0301", "\u1100", "\u1161", "İ", "Σ", "😀"),
-    *("1", "!", "'", "'s", "'ll"),
+    *("1", "!", ",", ".", "×", "ßíЖ", "\xad", "'", "'s", "'ll"),
     *(" ", " ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 ]
 runs = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 41, 150]))
@@ -46,7 +46,7 @@ def codec(request) -> Codec:
 @given(texts=st.lists(tricky_texts, min_size=1, max_size=4))
 def test_remembering_words_changes_no_id(codec, texts):
     ids, offsets = codec.encode(pa.array(texts))
-    expected = [codec.encode_one(text).tolist() for text in texts]
+    expected = [codec.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert codec.by_word
     assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == expected
     assert codec.decode(ids, offsets).to_pylist() == codec.tokenizer.decode_batch(expected, skip_special_tokens=False)
