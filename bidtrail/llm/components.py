@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidtrail.llm.frames import attach
 from bidtrail.operators.graphs import connected_components
-from bidtrail.operators.relational import lookup
 
 MAX_LINKS_IN_A_TASK = 1_000_000
 
@@ -22,7 +22,7 @@ def with_leaders(nodes: DataFrame, links: DataFrame, max_links_in_a_task: int =
     """
     components = connected_components(links, _label_in_one_task, max_links_in_a_task)
     members = components.join(nodes.select("node", "first"), "node")
-    leaders = lookup(components, members.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
+    leaders = attach(components, members.groupBy("component").agg(F.min("first").alias("leader")), "component")
     return nodes.join(leaders.drop("component"), "node", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
