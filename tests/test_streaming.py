@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from bidtrail.jobs.catalog import JOBS
 from bidtrail.plans.run import Run
 from bidtrail.settings import Settings, StreamPace
-from bidtrail.streaming import summaries
+from bidtrail.streaming import matches, summaries
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, deliver, rows_of, sql_options, write_tables
 
@@ -81,6 +82,20 @@ def test_any_reader_sees_each_batch_of_a_running_stream(spark, tmp_path, warehou
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_row_weeks_late_is_matched_by_touching_only_its_own_keys(spark, tmp_path):
+    days = [date(2025, 1, 1) + timedelta(offset) for offset in range(45)]
+    entered = [(number, 1, number, 7, 100, f"{day} 10:00:00", "direct") for number, day in enumerate(days, start=1)]
+    late = {"program_id": "1", "url": "/lot/1", "event_category": "bid", "event_action": "placed", "event_value": "100"}
+    run = Run(spark, write_tables(tmp_path, houses=[(1, "North", True)], entered_bids=entered))
+    with sql_options(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert rows_of(matches.follow_matches(run).result()) == []
+        deliver(tmp_path, "tracking_events", [late | {"event_ts": "2025-01-01 10:00:01"}])
+        feed = matches.follow_matches(run)
+    assert rows_of(feed.result(), "entered_bid_id", "user_id") == [(1, 7)]
+    # The row itself, and the three seconds under which it waits for a partner.
+    assert sum(state.numRowsUpdated for state in feed.query.lastProgress.stateOperators) == 4
+
+
 def test_rejected_events_keep_their_reason(spark, awkward_dir, tmp_path):
     JOBS["stream_tracking_ingest"](spark, awkward_dir, Settings(target=str(tmp_path)))
     rejected = spark.read.parquet(str(tmp_path / "tracking_intake" / "rejected"))
