@@ -9,8 +9,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from codecs import charmap_decode
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,14 +23,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
+from xxhash import xxh3_64_intdigest
 
-from bidtrail.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, row_slices
+from bidtrail.llm.arrays import binary_rows, flat_bytes
 from bidtrail.llm.workers import prepare_workers
 
 TOKEN_ID = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 200_000
 _MAX_REMEMBERED_BYTES = 8 << 20
-_BYTES_PER_CALL = 1 << 16
 
 # Steps of a tokenizer file that never carry anything across the end of a word into the white space after it.
 _WORD_LOCAL_NORMALIZERS = [
@@ -36,12 +39,16 @@ _WORD_LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_PUNCTUATION = ",.;:!?"
+# ASCII punctuation, without the marks that special tokens are usually written with.
+_PUNCTUATION = ",.;:!?\"()-/=+*#$%&@"
+_IS_PUNCTUATION = np.isin(np.arange(0x100), list(_PUNCTUATION.encode()))
 # Latin or Cyrillic letters, perhaps after a space. Byte-level splitting leaves these in one piece.
 _PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+"
 # Byte-level BPE spells a visible byte as its Latin-1 character, and these others as the characters from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLINGS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(0x100)]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(0x100)
+)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -58,11 +65,35 @@ def codec_for(definition: str) -> Codec:
     return Codec(definition)
 
 
+class _WordMemory:
+    """Words and their ids, sorted by hash. Frequent words turn up early, so once full it takes in no more."""
+
+    def __init__(self, max_words: int):
+        self._max_words = max_words
+        self._hashes, self._words, self._ids = np.zeros(1, np.uint64), pa.array([b""]), pa.array([b""])
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. A hash only finds a candidate, so a collision means encoding a word again."""
+        hashes = np.fromiter(map(xxh3_64_intdigest, words.to_numpy(False)), np.uint64, len(words))
+        places = np.searchsorted(self._hashes, hashes, "right") - 1
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        places[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+        if len(new) and len(self._words) < self._max_words:
+            self._keep(np.append(self._hashes, hashes[new]), pa.concat_arrays([self._words, words.take(new)]), ids)
+        return ids.take(places)
+
+    def _keep(self, hashes: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        fitting = np.searchsorted(flat_bytes(words)[1], _MAX_REMEMBERED_BYTES, "right") - 1
+        order = np.argsort(hashes[: min(fitting, self._max_words)])
+        self._hashes, self._words, self._ids = hashes[order], words.take(order), ids.take(order)
+
+
 class Codec:
     """Gives the library's ids for whole texts, without added special tokens, truncation or padding.
 
     Most words of a corpus are repeats. Where the tokenizer treats each word on its own, the library is asked only
-    about words not seen lately, and the ids of the rest are gathered from memory. Any other tokenizer gets the texts.
+    about words not remembered, and the ids of the rest are gathered from memory. Any other tokenizer gets the texts.
     """
 
     def __init__(self, definition: str, max_remembered_words: int = MAX_REMEMBERED_WORDS):
@@ -72,10 +103,7 @@ class Codec:
         self.by_word = _is_word_local(json.loads(definition))
         is_byte_level = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
         self._takes_plain_words = self.by_word and is_byte_level
-        self._max_words = max_remembered_words
-        self._words = pa.array([], pa.binary())
-        self._ids = np.empty(0, TOKEN_ID)
-        self._offsets = np.zeros(1, np.int64)
+        self._memory = _WordMemory(max_remembered_words)
         size = max(self.tokenizer.get_vocab().values()) + 1
         self.spellings = pa.array(map(self.tokenizer.id_to_token, range(size)), pa.string())
 
@@ -88,11 +116,10 @@ class Codec:
             cuts[_word_ends(data)] = True
         word_offsets = np.flatnonzero(cuts)
 
-        words = self._look_up(binary_rows(data, word_offsets))
-        lengths = np.diff(self._offsets)[words]
-        ids = self._ids[ranges(self._offsets[words], lengths)]
-        offsets = offsets_of(lengths)[np.searchsorted(word_offsets, text_offsets)]
-        self._forget_latest()
+        words = binary_rows(data, word_offsets).dictionary_encode()
+        id_bytes, byte_offsets = flat_bytes(self._memory.ids_of(words.dictionary, self._encode_new).take(words.indices))
+        ids = id_bytes.view(TOKEN_ID)
+        offsets = byte_offsets[np.searchsorted(word_offsets, text_offsets)] // TOKEN_ID.itemsize
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -109,43 +136,24 @@ class Codec:
         rows = np.split(ids, offsets[1:-1])
         return pa.array([self.tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in rows], pa.string())
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in memory, after new words have been encoded and added."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = self._words[known:]
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for first, stop in row_slices(flat_bytes(new)[1], _BYTES_PER_CALL):
-            encoded = self._encode_new(new[first:stop])
-            ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
-        return numbered.indices.to_numpy()[known:]
-
-    def _encode_new(self, words: pa.Array) -> list[list[int]]:
+    def _encode_new(self, words: pa.Array) -> pa.Array:
         """The ids of each word. One that needs no splitting goes straight to the library's model, which is faster."""
         data, offsets = flat_bytes(words)
         data, merged = data.tobytes(), self.tokenizer.model.tokenize
-        spelled = data.decode("latin-1").translate(_BYTE_SPELLINGS)
+        spelled, _ = charmap_decode(data, "strict", _BYTE_SPELLINGS)
         plain = pc.and_(pc.match_substring_regex(words.view(pa.string()), f"^{_PLAIN_WORD}$"), self._takes_plain_words)
-        return [
-            [token.id for token in merged(spelled[start:stop])]
-            if is_plain
-            else self._library_ids(data[start:stop].decode(errors="replace"))
-            for (start, stop), is_plain in zip(pairwise(offsets.tolist()), plain.to_pylist())
-        ]
+        ids, ends = array("I"), [0]
+        for (start, stop), is_plain in zip(pairwise(offsets.tolist()), plain.to_numpy(False).tolist()):
+            if is_plain:
+                ids.fromlist([token.id for token in merged(spelled[start:stop])])
+            else:
+                ids.fromlist(self._library_ids(data[start:stop].decode(errors="replace")))
+            ends.append(len(ids))
+        return binary_rows(np.array(ids, TOKEN_ID), np.array(ends))
 
     def _library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _forget_latest(self) -> None:
-        """Frequent words turn up early, so those first seen last are the ones to let go."""
-        fitting = np.searchsorted(flat_bytes(self._words)[1], _MAX_REMEMBERED_BYTES, "right") - 1
-        kept = min(fitting, self._max_words)
-        self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-        self._ids = self._ids[: self._offsets[-1]]
-
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Places at which a text can be cut whatever surrounds them.
@@ -158,7 +166,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     third_last = data[gaps - 3]
     gaps = gaps[(data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
     lines = gaps[data[gaps] == 0x0A] + 1
-    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _PUNCTUATION.encode()])) + 1
+    marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
     return np.concatenate((gaps, lines[_is_letter(data[lines])], marks[_is_letter(data[marks - 1])]))
 
 
@@ -182,7 +190,8 @@ def _is_word_local(definition: dict) -> bool:
 
     def stays_in_word(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not (looks_around or re.search(rf"\s|[A-Za-z][{_PUNCTUATION}]|^{_PLAIN_WORD}$", token["content"]))
+        would_be_cut = re.search(rf"\s|[A-Za-z][{re.escape(_PUNCTUATION)}]", token["content"])
+        return not (looks_around or would_be_cut or re.fullmatch(_PLAIN_WORD, token["content"]))
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (

@@ -21,7 +21,7 @@ from tests.support import rows_of
 
 FRAGMENTS = [
     *("a", "ab", "The", "é", "e\u0301", "\u0316", "\u0301", "\u1100", "\u1161", "İ", "Σ", "😀"),
-    *("1", "!", ",", ".", "×", "ßíЖ", "\xad", "'", "'s", "'ll"),
+    *("1", "!", ",", ".", "×", "ßíЖ", "\xad", "'", "'s", "'ll", *'"()-/=+*#$%&@', "=\u0338"),
     *(" ", " ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 ]
 runs = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 41, 150]))
@@ -52,6 +52,13 @@ def test_remembering_words_changes_no_id(codec, texts):
     assert codec.decode(ids, offsets).to_pylist() == codec.tokenizer.decode_batch(expected, skip_special_tokens=False)
 
 
+def test_an_added_token_with_punctuation_inside_is_never_cut():
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.BYTE_BPE))
+    tokenizer.add_tokens(["<tool-call>"])
+    ids, _ = Codec(tokenizer.to_str()).encode(pa.array(["a <tool-call> b"]))
+    assert ids.tolist() == tokenizer.encode("a <tool-call> b", add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(Path(jobs.tokenizer_file(jobs.BYTE_BPE)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
