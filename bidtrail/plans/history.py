@@ -18,12 +18,28 @@ from bidtrail.plans.refresh import CENTRAL_TABLES, refresh
 from bidtrail.plans.run import Run, Table
 from bidtrail.session import in_parallel
 
+# The input tables on which the central tables depend.
+CENTRAL_INPUTS = (
+    "houses",
+    "currency_rates",
+    "categories",
+    "auctions",
+    "inventory",
+    "lot_wins",
+    "bid_audit",
+    "entered_bids",
+    "listings",
+    "tracking_events",
+)
+
 
 def restate(run: Run, cut_off: date) -> DataFrame:
     """Bring the central tables up to date with the log, and list the lots whose published increment changed.
 
     A target without published increments is first given the tables as they were on the cut-off day. A late event
     can change its user's source on any lot, and the tier thresholds of all, so the tables are rebuilt as a whole.
+    They are marked with the input files that they were built from. While those and the settings stay the same, only
+    tables that a stopped restatement left undone are written.
     """
     name = analytics.lot_focus_increment.name
     if not run.warehouse.find(name):
@@ -33,7 +49,7 @@ def restate(run: Run, cut_off: date) -> DataFrame:
         refresh(earlier, only=CENTRAL_TABLES)
     # The published version may be freed as soon as it is replaced.
     published = run.warehouse.read(name).select(*increments.PUBLISHED_COLUMNS).checkpoint()
-    refresh(run, only=CENTRAL_TABLES)
+    refresh(run, run.sources.fingerprint(CENTRAL_INPUTS), only=CENTRAL_TABLES)
     return increments.changes(published, run.warehouse.read(name))
 
 

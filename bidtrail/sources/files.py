@@ -65,6 +65,14 @@ class FileSources:
         """The table's size in bytes, or None where the source cannot tell."""
         return self.folder.size_of(self._file_name(table))
 
+    def fingerprint(self, tables: Sequence[str]) -> str | None:
+        """A digest of the names, sizes and times of the tables' files, or None unless all are files. Reads no row."""
+        if any(self.size(table) is None for table in tables):
+            return None
+        paths = [(self.folder / self._file_name(table)).path for table in tables]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
     def _file_name(self, table: str) -> str:
         uploaded = table in HAND_KEPT and self.folder.holds(f"{table}.csv")
         return f"{table}.csv" if uploaded else f"{table}.parquet"

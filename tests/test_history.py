@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -8,10 +9,12 @@ import pytest
 
 from bidtrail.jobs import upkeep
 from bidtrail.jobs.sql import sql_for
+from bidtrail.plans.history import CENTRAL_INPUTS
 from bidtrail.plans.refresh import CENTRAL_TABLES
 from bidtrail.settings import Settings
+from bidtrail.sources.files import FileSources
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_same, deliver, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +26,9 @@ def inputs(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("history"), **tables)
 
 
-def test_late_events_restate_the_stored_tables_once(spark, inputs, warehouse):
+def test_late_events_restate_the_stored_tables_once(spark, inputs, warehouse, monkeypatch):
+    read, read_table = set(), FileSources.read
+    monkeypatch.setattr(FileSources, "read", lambda sources, table: read.add(table) or read_table(sources, table))
     settings = Settings(target=warehouse.root.path, keep_versions=1)
     values = ["has_focus", "winner_source", "price_increment", "price_increment_eur"]
     expected = f"""
@@ -37,11 +42,26 @@ def test_late_events_restate_the_stored_tables_once(spark, inputs, warehouse):
     expected = run_sql(inputs, expected)
     assert "changed" in expected["change_type"].to_pylist()
     assert_same(upkeep.restate_attribution(spark, inputs, settings), expected)
+    stored_files = set(Path(warehouse.root.path).rglob("*"))
     assert rows_of(upkeep.restate_attribution(spark, inputs, settings)) == []
+    assert set(Path(warehouse.root.path).rglob("*")) == stored_files
+    assert read == set(CENTRAL_INPUTS)
     for table in CENTRAL_TABLES:
         assert_matches_sql(warehouse.read(table.name), inputs, table.name)
 
 
+def test_the_fingerprint_follows_new_and_rewritten_files_of_its_own_tables(spark, tmp_path):
+    sources, tables = FileSources(spark, write_tables(tmp_path)), ["houses", "tracking_events"]
+    first = sources.fingerprint(tables)
+    deliver(tmp_path, "tracking_clicks", [])
+    assert sources.fingerprint(tables) == first
+
+    deliver(tmp_path, "tracking_events", [])
+    delivered = sources.fingerprint(tables)
+    os.utime(next((tmp_path / "houses.parquet").iterdir()), (0, 0))
+    assert len({None, first, delivered, sources.fingerprint(tables)}) == 4
+
+
 def test_replacing_frees_all_but_the_newest_versions_and_nothing_foreign(spark, inputs, warehouse):
     foreign = Path(warehouse.root.path, "monthly_clicks", "notes.txt")
     foreign.parent.mkdir(parents=True)
