@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import parse_id
 from bidtrail.functions.times import within
 from bidtrail.functions.urls import last_segment
-from bidtrail.operators.relational import among, keep_last
+from bidtrail.operators.relational import among, keep_last, stack
 from bidtrail.settings import Period
 
 LISTING_COLUMNS = [
@@ -26,11 +30,12 @@ LISTING_COLUMNS = [
 _VERSION_ORDER = ["updated_ts", "store", "created_ts", "title", "url", "category_id", "house_id"]
 
 
-def listings_of_store(
-    listings: DataFrame, categories: DataFrame, houses: DataFrame, store: str, period: Period
+def listings_of_stores(
+    listings: DataFrame, categories: DataFrame, houses: DataFrame, periods: Mapping[str, Period]
 ) -> DataFrame:
-    """One store's listings for the given houses, created in the period. `lot_ref` is the url's last part."""
-    created = listings.where((F.col("store") == store) & within("created_ts", period))
+    """The given houses' listings that were created in their store's period. `lot_ref` is the url's last part."""
+    wanted = ((F.col("store") == store) & within("created_ts", period) for store, period in periods.items())
+    created = listings.where(reduce(or_, wanted))
     return (
         among(created, houses, ["house_id"])
         .join(categories, "category_id", "left")
@@ -39,9 +44,9 @@ def listings_of_store(
     )
 
 
-def combine(archive: DataFrame, live: DataFrame) -> DataFrame:
-    """Both stores without exact repeats. A lot that was revised or relisted keeps all its rows."""
-    return archive.unionByName(live).distinct()
+def combine(*extracts: DataFrame) -> DataFrame:
+    """The stores' listings without exact repeats. A lot that was revised or relisted keeps all its rows."""
+    return stack(*extracts).distinct()
 
 
 def latest_per_lot(listings: DataFrame) -> DataFrame:

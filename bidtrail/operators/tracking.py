@@ -33,6 +33,7 @@ TRACKED_BID_COLUMNS = [
     "session_id",
     "event_ts",
 ]
+REGISTRATION_COLUMNS = ["house_id", "traffic_source", "session_id", "event_ts"]
 
 
 def with_house(
@@ -107,7 +108,20 @@ def with_house_and_category(bids: DataFrame, houses: DataFrame, listed_categorie
 def registrations(events: DataFrame, houses: DataFrame, aliases: Sequence[HouseAlias]) -> DataFrame:
     """The registrations completed at the houses, repeats included."""
     completed = with_house(events.where(IS_REGISTRATION), houses, aliases)
-    return completed.select("house_id", "traffic_source", "session_id", "event_ts")
+    return completed.select(*REGISTRATION_COLUMNS)
+
+
+def bids_and_registrations(
+    events: DataFrame, houses: DataFrame, aliases: Sequence[HouseAlias], bid_period: Period, period: Period
+) -> tuple[DataFrame, DataFrame]:
+    """The `placed_bids` of `bid_period` and the `registrations` of `period`, computed in one pass over the log."""
+    is_bid = F.expr(IS_BID) & within("event_ts", bid_period)
+    is_registration = F.expr(IS_REGISTRATION) & within("event_ts", period)
+    # Parquet cannot test the value, so within the first filter that test would keep all of it from the scan.
+    wanted = events.where(is_bid | is_registration).where(f"{IS_REGISTRATION} OR {HAS_VALUE}")
+    resolved = with_bid_details(with_house(wanted, houses, aliases))
+    both = resolved.selectExpr(*TRACKED_BID_COLUMNS, f"{IS_BID} AS is_bid").checkpoint()
+    return both.where("is_bid").drop("is_bid"), both.where("NOT is_bid").select(*REGISTRATION_COLUMNS)
 
 
 def monthly_clicks(

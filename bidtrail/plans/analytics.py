@@ -65,12 +65,13 @@ def lot_increments(run: Run) -> DataFrame:
 
 def _activity(run: Run) -> tuple[DataFrame, ...]:
     """Clicks, registrations, bids, wins and increments: what both the funnel and the fee report sum up."""
-    *traffic, wins = run.together(
-        lambda: run.shared(raw.monthly_clicks),
-        lambda: run.shared(raw.extract_registrations),
-        lambda: processed.shared_outcomes(run),
-    )
-    return *traffic, processed.shared_bids(run), wins, lot_increments(run)
+
+    def outcomes() -> DataFrame:
+        raw.share_events(run)
+        return processed.shared_outcomes(run)
+
+    clicks, wins = run.together(lambda: run.shared(raw.monthly_clicks), outcomes)
+    return clicks, run.shared(raw.extract_registrations), processed.shared_bids(run), wins, lot_increments(run)
 
 
 @table()

@@ -53,28 +53,31 @@ def extract_entered_bids(run: Run) -> DataFrame:
     return sales.bids_on_lots(run.read_for_period("entered_bids"), run.rows(period_lots))
 
 
-def _listings_of(run: Run, store: str, period: Period) -> DataFrame:
-    return listings.listings_of_store(
-        run.read("listings"), run.for_lookup(categories), run.for_lookup(houses), store, period
+def _listings_of(run: Run, **periods: Period) -> DataFrame:
+    return listings.listings_of_stores(
+        run.read("listings"), run.for_lookup(categories), run.for_lookup(houses), periods
     )
 
 
 @table()
 def extract_archive_listings(run: Run) -> DataFrame:
     """The houses' listings in the portal's old store."""
-    return _listings_of(run, "archive", run.settings.archive_period)
+    return _listings_of(run, archive=run.settings.archive_period)
 
 
 @table()
 def extract_live_listings(run: Run) -> DataFrame:
     """The houses' listings in the portal's current store."""
-    return _listings_of(run, "live", run.settings.live_period)
+    return _listings_of(run, live=run.settings.live_period)
 
 
 @table(cluster_by=["lot_ref", "category_id"])
 def combine_listings(run: Run) -> DataFrame:
     """The distinct listings of both portal stores; a relisted lot has several."""
-    return listings.combine(run.rows(extract_archive_listings), run.rows(extract_live_listings))
+    extracts = extract_archive_listings, extract_live_listings
+    if any(map(run.has, extracts)):
+        return listings.combine(*map(run.rows, extracts))
+    return listings.combine(_listings_of(run, archive=run.settings.archive_period, live=run.settings.live_period))
 
 
 def bids_among(run: Run, events: DataFrame) -> DataFrame:
@@ -128,6 +131,17 @@ def extract_registrations(run: Run) -> DataFrame:
     return tracking.registrations(events, run.for_lookup(houses), run.settings.aliases)
 
 
+def share_events(run: Run) -> None:
+    """For a caller that needs both bids and registrations: unless the run has either, read the event log once."""
+    tables, settings = (placed_bids, extract_registrations), run.settings
+    if any(map(run.has, tables)):
+        return
+    events, periods = run.read("tracking_events"), (settings.tracked_bid_period, settings.period)
+    bids, registrations = tracking.bids_and_registrations(events, run.for_lookup(houses), settings.aliases, *periods)
+    run.adopt(placed_bids, bids)
+    run.adopt(extract_registrations, registrations)
+
+
 @table()
 def monthly_clicks(run: Run) -> DataFrame:
     """The portal's clicks to each house per month."""

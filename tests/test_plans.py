@@ -117,5 +117,12 @@ def test_the_reports_need_no_broadcast_no_cross_join_and_no_python(spark, awkwar
 
     everything = "".join(plans)
     assert [word for word in ("Broadcast", "Cartesian", "Python") if word in everything] == []
-    # Once for the bids and once for the registrations.
+    # Once for the increments' bids, and once more when the funnel asks for registrations.
     assert everything.count("tracking_events.parquet") == 2
+
+
+def test_a_report_reads_the_event_log_and_the_listings_once(spark, awkward_dir, plans):
+    Run(spark, awkward_dir).shared(analytics.funnel_report)
+    everything = "".join(plans)
+    assert (everything.count("tracking_events.parquet"), everything.count("listings.parquet")) == (1, 1)
+    assert "EqualTo(event_category,bid)" in everything
