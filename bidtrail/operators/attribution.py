@@ -13,7 +13,7 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import in_euros
 from bidtrail.functions.traffic import inferred_source, is_focus, source_votes
 from bidtrail.operators.columns import ATTRIBUTED_COLUMNS, LOT
-from bidtrail.operators.lists import with_euro_rate
+from bidtrail.operators.ranges import LotRanges
 from bidtrail.operators.relational import fill_missing, lookup
 from bidtrail.settings import TrafficSources
 
@@ -61,10 +61,13 @@ def first_sources(bids: DataFrame, traffic: TrafficSources, per_house: bool = Fa
     )
 
 
-def credit_sources(bids: DataFrame, traffic: TrafficSources, per_house: bool = False) -> DataFrame:
+def credit_sources(
+    bids: DataFrame, traffic: TrafficSources, per_house: bool = False, ranges: LotRanges | None = None
+) -> DataFrame:
     """Fill in unknown sources, and add the `bidder_source` that earns each bid.
 
     A user who first came to a lot through the focus source is credited to it for all their bids there.
+    Given the `ranges` that `with_lot_details` will use, the bids move once for both steps.
     """
     visit = ["lot_id", *_user_key(per_house)]
     changes = (
@@ -76,20 +79,25 @@ def credit_sources(bids: DataFrame, traffic: TrafficSources, per_house: bool = F
         bidder_source="coalesce(new_credit, traffic_source, assumed_source)",
         traffic_source="coalesce(traffic_source, assumed_source)",
     )
-    return lookup(bids, changes, visit).withColumns(sources).drop("assumed_source", "new_credit")
+    # A crowded lot may have too many users to copy them all to each of its ranges.
+    join = lookup if ranges is None or ranges.crowded else ranges.lookup
+    return join(bids, changes, visit).withColumns(sources).drop("assumed_source", "new_credit")
 
 
 def with_lot_details(
-    credited: DataFrame, lots: DataFrame, houses: DataFrame, listed_categories: DataFrame, rates: DataFrame
+    credited: DataFrame, lots: DataFrame, houses: DataFrame, listed_categories: DataFrame, ranges: LotRanges
 ) -> DataFrame:
-    """Give credited bids their lot, house and euro hammer price, once for each listing of the lot."""
+    """Give credited bids their lot, house and euro hammer price, once for each listing of the lot.
+
+    The bids bring their `euro_rate` along, since a later join could move them out of their `ranges`.
+    """
     listed = listed_categories.groupBy(*LOT, "category_name").agg(*named(listings="count(*)"))
-    listed_lots = lookup(lots.join(listed, LOT, "left"), houses, ["house_id"])
     details = assigned(
         is_client="match_type = 'winning' OR is_client",
         has_entered_match="match_type IN ('strict', 'relaxed')",
         hammer_price_eur=in_euros("hammer_price"),
     )
-    bids = with_euro_rate(lookup(credited, listed_lots, LOT, "inner"), rates)
+    listed_bids = ranges.lookup(credited, listed, LOT)
+    bids = ranges.lookup(listed_bids, lookup(lots, houses, ["house_id"]), LOT, "inner")
     once_per_listing = F.expr("explode(sequence(1, coalesce(listings, 1)))")
     return bids.withColumns(details).withColumn("listing", once_per_listing).selectExpr(*ATTRIBUTED_COLUMNS)

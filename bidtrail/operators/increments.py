@@ -9,6 +9,7 @@ from bidtrail.functions.numbers import in_euros
 from bidtrail.functions.traffic import is_focus
 from bidtrail.operators.columns import LOT
 from bidtrail.operators.lists import with_euro_rate
+from bidtrail.operators.ranges import LotRanges
 from bidtrail.operators.relational import lookup
 from bidtrail.operators.tiers import TIER_LABELS
 from bidtrail.settings import TrafficSources
@@ -74,8 +75,9 @@ def measure_increments(wins: DataFrame, rates: DataFrame, traffic: TrafficSource
 
 
 def tiered_increments(increments: DataFrame, lot_tiers: DataFrame) -> DataFrame:
-    """The increments with the price tier of their lots."""
-    tiered = increments.join(lot_tiers.select(*LOT, *TIER_LABELS), LOT, "left")
+    """The increments with the price tier of their lots, in ranges of lots."""
+    labels = lot_tiers.select(*LOT, *TIER_LABELS).dropna(subset=LOT)
+    tiered = LotRanges(increments, labels).lookup(increments, labels, LOT)
     return tiered.selectExpr(*_MEASURES, *TIER_LABELS, *_EXPLANATION)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.times import second_of
 from bidtrail.operators.columns import BID, LOT
+from bidtrail.operators.ranges import RANGE, LotRanges, with_range
 from bidtrail.operators.relational import fan_out, keep_first, lookup
 
 MATCH_COLUMNS = [
@@ -52,9 +53,10 @@ IDENTIFIED_COLUMNS = [
 _IS_OF_USE = "session_id IS NOT NULL OR hammer_price IS NOT NULL"
 
 
-def bids_with_lots(bids: DataFrame, lots: DataFrame) -> DataFrame:
+def bids_with_lots(bids: DataFrame, lots: DataFrame, ranges: LotRanges | None = None) -> DataFrame:
     """The tracked bids on the given lots, each with its lot's columns."""
-    return lookup(bids, lots, LOT, "inner").where(_IS_OF_USE)
+    join = ranges.lookup if ranges else lookup
+    return join(bids, lots, LOT, "inner").drop(RANGE).where(_IS_OF_USE)
 
 
 def lots_with_bids(lots: DataFrame, bids: DataFrame) -> DataFrame:
@@ -69,17 +71,18 @@ def match_bids(first_bids: DataFrame, entered_bids: DataFrame, tolerance_seconds
     nearest in time, and 'unmatched' if the house has no such amount. Ties go to the first id in text order.
     There is one tracked bid per lot and amount, so an entered bid is a candidate at most once.
     """
+    bid = with_range(BID, first_bids)
     candidates = (
-        first_bids.select(*BID, "event_ts")
-        .join(entered_bids, BID)
+        first_bids.select(*bid, "event_ts")
+        .join(entered_bids, bid)
         .withColumn("gap_seconds", F.abs(second_of("event_ts") - second_of("bid_ts")))
-        .selectExpr(*BID, "entered_bid_id", "user_id", "bid_type", "gap_seconds")
+        .selectExpr(*bid, "entered_bid_id", "user_id", "bid_type", "gap_seconds")
     )
     closeness = f"greatest(gap_seconds, {tolerance_seconds:d})"
-    best = keep_first(candidates, BID, [closeness, "CAST(entered_bid_id AS STRING) AS id_text"])
+    best = keep_first(candidates, bid, [closeness, "CAST(entered_bid_id AS STRING) AS id_text"])
     match_type = f"""CASE WHEN entered_bid_id IS NULL THEN 'unmatched'
                           WHEN gap_seconds <= {tolerance_seconds:d} THEN 'strict' ELSE 'relaxed' END"""
-    return first_bids.join(best, BID, "left").withColumn("match_type", F.expr(match_type))
+    return first_bids.join(best, bid, "left").withColumn("match_type", F.expr(match_type))
 
 
 def house_currencies(first_bids: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import in_euros
 from bidtrail.operators.columns import LOT
 from bidtrail.operators.lists import with_euro_rate
-from bidtrail.operators.relational import keep_first, lookup
+from bidtrail.operators.ranges import RANGE, LotRanges
+from bidtrail.operators.relational import keep_first, lookup, stack
 
 IS_WIN = "winning_sign = 'win'"
 # Columns of the attributed bids that neither decide a win nor get summed up. The functions here work without them.
@@ -81,37 +82,56 @@ def synthetic_wins(bids: DataFrame) -> DataFrame:
 
     The tracker did not see that winner, so the win takes the lot's greatest `bidder_source` in text order.
     """
-    return _wins(_contenders(bids).where("NOT is_claimed")).select(*bids.columns, "winning_sign")
+    return _decided(bids).where("match_type = 'synthetic'")
 
 
-def _decided(bids: DataFrame) -> DataFrame:
-    """Wins and losing bids. A bid that claims nothing loses on any lot, and so passes without a shuffle."""
-    contenders = _contenders(bids).checkpoint()
-    overruled = contenders.where(_IS_OVERRULED).select(*bids.columns)
-    losing = _on_sold_lots(bids).where(f"NOT {_CLAIMS_WIN}").union(overruled).where(_IS_PLAUSIBLE)
-    wins = _wins(contenders.where(f"NOT {_IS_OVERRULED}")).select(*bids.columns, "winning_sign")
-    return wins.union(losing.withColumn("winning_sign", F.lit("not_win")))
-
-
-def _contenders(bids: DataFrame) -> DataFrame:
-    """The few bids that may win, with facts about their lot: its claims or, if it has none, its highest bids."""
-    believed = _on_sold_lots(bids).where(f"{_CLAIMS_WIN} OR {_IS_PLAUSIBLE}")
-    lots = believed.groupBy(*LOT).agg(
+def _verdicts(sold: DataFrame) -> DataFrame:
+    """Per lot, the time, user and amount of its `best` contender, and whether it has claims.
+
+    The contenders are its valid claims or, if it has none, its highest bids. Of each user's lowest, the earliest wins.
+    """
+    claims = sold.where(_CLAIMS_WIN).selectExpr(*LOT, "user_id", f"NOT {_IS_NAMED} AS unnamed", "amount", "event_ts")
+    lowest = keep_first(claims, [*LOT, "user_id"], ["unnamed", "amount", "event_ts"])
+    believed = sold.where(f"NOT {_CLAIMS_WIN} AND {_IS_PLAUSIBLE}")
+    bid = "struct(event_ts, CAST(user_id AS STRING) AS user_text, amount) AS bid"
+    ranked = stack(
+        lowest.selectExpr(*LOT, "int(unnamed) AS standing", bid),
+        believed.selectExpr(*LOT, "2 AS standing", "-amount AS shortfall", bid, "bidder_source"),
+    )
+    first = "(min(struct(standing, shortfall, bid)) FILTER (WHERE standing < 2 OR shortfall IS NOT NULL))"
+    return ranked.groupBy(*LOT).agg(
         *named(
-            has_named_bid=f"any({_IS_NAMED})",
-            is_claimed=f"any({_CLAIMS_WIN})",
-            top_amount="max(amount)",
+            has_named_bid="min(standing) = 0",
+            is_claimed="min(standing) < 2",
+            best=f"{first}.bid",
             lot_source="max(bidder_source)",
         )
     )
-    return lookup(believed, lots, LOT, "inner").where(f"IF(is_claimed, {_CLAIMS_WIN}, amount = top_amount)")
 
 
-def _wins(contenders: DataFrame) -> DataFrame:
-    """Each user's lowest contender, and of those the earliest, as the lot's win."""
-    lowest = ["amount", "event_ts", "currency", "category_name", "session_id", "traffic_source"]
-    per_user = keep_first(contenders, [*LOT, "user_id"], lowest)
-    best = keep_first(per_user, LOT, ["event_ts", "CAST(user_id AS STRING) AS user_text"])
+def _decided(bids: DataFrame) -> DataFrame:
+    """Wins and losing bids, in ranges of lots. Wins are found from a few columns, so whole bids move only once."""
+    sold = _on_sold_lots(bids)
+    ranges = LotRanges(sold)
+    judged = ranges.lookup(ranges.deal(sold, ["user_id", "amount", "event_ts"]), _verdicts(sold), LOT)
+    is_best = f"""coalesce(
+        event_ts <=> best.event_ts AND CAST(user_id AS STRING) <=> best.user_text AND amount <=> best.amount
+        AND IF(is_claimed, {_CLAIMS_WIN} AND NOT {_IS_OVERRULED}, amount IS NOT NULL AND {_IS_PLAUSIBLE}), false)"""
+    ties = dict.fromkeys(["currency", "category_name", "session_id", "traffic_source", *bids.columns])
+    # This window spans a lot's bids in one range.
+    place = f"row_number() OVER (PARTITION BY {', '.join(LOT)}, {RANGE} ORDER BY is_best DESC, {', '.join(ties)})"
+    outcomes = assigned(
+        wins=f"is_best AND {place} = 1", loses=f"(NOT {_CLAIMS_WIN} OR {_IS_OVERRULED}) AND {_IS_PLAUSIBLE}"
+    )
+    # A bid that is remade as a win also stays as the losing bid that it was.
+    signs = """explode(CASE WHEN wins AND loses THEN array('win', 'not_win')
+                            WHEN wins THEN array('win') WHEN loses THEN array('not_win') END)"""
+    signed = judged.withColumn("is_best", F.expr(is_best)).withColumns(outcomes)
+    return _with_wins_as_sold(signed.withColumn("winning_sign", F.expr(signs))).select(*bids.columns, "winning_sign")
+
+
+def _with_wins_as_sold(bids: DataFrame) -> DataFrame:
+    """Put wins at the hammer price, and give those that no bid claimed to the recorded winner."""
     if_unclaimed = {
         "entered_bid_id": "winning_bid_id",
         "user_id": "winner_id",
@@ -120,8 +140,12 @@ def _wins(contenders: DataFrame) -> DataFrame:
         "match_type": "'synthetic'",
         "bidder_source": "lot_source",
     }
-    remade = {name: f"IF(is_claimed, {name}, {if_unclaimed[name]})" for name in best.columns if name in if_unclaimed}
-    return best.withColumns(assigned(amount="hammer_price", winning_sign="'win'", **remade))
+    remade = {
+        name: f"IF({IS_WIN} AND NOT is_claimed, {if_unclaimed[name]}, {name})"
+        for name in bids.columns
+        if name in if_unclaimed
+    }
+    return bids.withColumns(assigned(amount=f"IF({IS_WIN}, hammer_price, amount)", **remade))
 
 
 def winning_bids(bids: DataFrame, rates: DataFrame, house_commission_rate: Decimal) -> DataFrame:
@@ -136,4 +160,4 @@ def winning_bids(bids: DataFrame, rates: DataFrame, house_commission_rate: Decim
         buyers_premium="CAST(round(buyers_premium, 2) AS DECIMAL(20, 2))",
         commission="CAST(round(commission, 2) AS DECIMAL(20, 2))",
     )
-    return with_euro_rate(_decided(bids), rates).withColumns(money).drop("euro_rate")
+    return _decided(with_euro_rate(bids, rates)).withColumns(money).drop("euro_rate")

@@ -50,7 +50,7 @@ def measured_increments(run: Run) -> DataFrame:
     )
 
 
-@table(cluster_by=["lot_id"])
+@table(cluster_by=["lot_id"], in_ranges=True)
 def lot_focus_increment(run: Run) -> DataFrame:
     """For each sold lot, how far bidders from the focus source pushed the price and whether one won."""
     # Both branches start from the attributed bids, which must not be computed once for each.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bidtrail.operators import attribution, listings, matching, sales, wins
+from bidtrail.operators import attribution, listings, lists, matching, sales, wins
 from bidtrail.operators.columns import LOT_BID_COLUMNS
+from bidtrail.operators.ranges import LotRanges
 from bidtrail.operators.relational import broadcast_if_few, lookup, stack
 from bidtrail.plans import raw
 from bidtrail.plans.run import Run, table
@@ -26,14 +27,15 @@ def recorded_bids(run: Run) -> DataFrame:
     return sales.timed_bids(run.read_for_period("entered_bids"))
 
 
-def _matches(run: Run) -> DataFrame:
-    return matching.match_bids(raw.shared_first_bids(run), recorded_bids(run), run.settings.match_tolerance_seconds)
+def _matches(run: Run, tracked: DataFrame, recorded: DataFrame) -> DataFrame:
+    return matching.match_bids(tracked, recorded, run.settings.match_tolerance_seconds)
 
 
 @table()
 def matched_bids(run: Run) -> DataFrame:
     """Each bid that the tracker saw on a page of the period's lots, with the house's own record of it."""
-    return matching.bids_with_lots(_matches(run).where("url IS NOT NULL"), run.rows(raw.extract_auction_lots))
+    matches = _matches(run, raw.shared_first_bids(run), recorded_bids(run))
+    return matching.bids_with_lots(matches.where("url IS NOT NULL"), run.rows(raw.extract_auction_lots))
 
 
 @table()
@@ -43,8 +45,10 @@ def identified_bids(run: Run) -> DataFrame:
         lambda: run.shared(raw.extract_auction_lots),
         lambda: broadcast_if_few(matching.house_currencies(raw.shared_first_bids(run))),
     )
-    missed = matching.untracked_sales(lots, raw.shared_first_bids(run))
-    bids = stack(matching.bids_with_lots(_matches(run), lots), missed)
+    tracked, recorded = raw.shared_first_bids(run), recorded_bids(run)
+    ranges = LotRanges(tracked, recorded, lots)
+    matches = _matches(run, ranges.gather(tracked), ranges.gather(recorded))
+    bids = stack(matching.bids_with_lots(matches, lots, ranges), matching.untracked_sales(lots, tracked))
     return matching.with_sale_bids(bids, currencies, run.settings.default_currency).select(*matching.IDENTIFIED_COLUMNS)
 
 
@@ -57,16 +61,19 @@ def lot_listings(run: Run) -> DataFrame:
     return listings.listed_categories(listed)
 
 
-@table(cluster_by=["lot_id", "house_id"])
+@table(cluster_by=["lot_id", "house_id"], in_ranges=True)
 def attributed_bids(run: Run) -> DataFrame:
     """Tracked bids and untracked sales with their user, each credited to a traffic source."""
     bids, listed = run.together(lambda: run.shared(identified_bids), lambda: run.rows(lot_listings))
-    credited = attribution.credit_sources(bids, run.settings.traffic, run.settings.users_per_house)
+    lots = run.shared(raw.extract_auction_lots)
     houses, rates = run.for_lookup(raw.houses), run.for_lookup(raw.currency_rates)
-    return attribution.with_lot_details(credited, run.shared(raw.extract_auction_lots), houses, listed, rates)
+    ranges = LotRanges(bids, lots)
+    rated = lists.with_euro_rate(bids, rates)
+    credited = attribution.credit_sources(rated, run.settings.traffic, run.settings.users_per_house, ranges)
+    return attribution.with_lot_details(credited, lots, houses, listed, ranges)
 
 
-@table(cluster_by=["lot_id", "house_id"])
+@table(cluster_by=["lot_id", "house_id"], in_ranges=True)
 def winning_bids(run: Run) -> DataFrame:
     """The bids of sold lots, with exactly one win per lot and its commissions."""
     return _with_wins(run, run.shared(attributed_bids))

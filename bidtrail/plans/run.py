@@ -41,12 +41,14 @@ class Table:
         return self.spec.name
 
 
-def table(cluster_by: Sequence[str] = (), bounded_by: str | None = None) -> Callable[[Build], Table]:
+def table(
+    cluster_by: Sequence[str] = (), bounded_by: str | None = None, in_ranges: bool = False
+) -> Callable[[Build], Table]:
     """Declare a table by the function that builds it, which also gives it its name and description."""
 
     def declare(build: Build) -> Table:
         description = (inspect.getdoc(build) or "").partition("\n")[0]
-        return Table(TableSpec(build.__name__, description, tuple(cluster_by)), build, bounded_by)
+        return Table(TableSpec(build.__name__, description, tuple(cluster_by), in_ranges=in_ranges), build, bounded_by)
 
     return declare
 

@@ -34,13 +34,15 @@ _IDS_PER_RANGE = 4096
 class TableSpec:
     """A table's name, what it holds and how its files are arranged.
 
-    `partition_by` is a column or SQL expression that gives every row a whole number.
+    `partition_by` is a column or SQL expression that gives every row a whole number. `in_ranges` is a writer's
+    promise that its partitions already hold consecutive ranges of `cluster_by`; it is not stored with the table.
     """
 
     name: str
     description: str
     cluster_by: Sequence[str] = ()
     partition_by: str | None = None
+    in_ranges: bool = field(default=False, compare=False)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions to which the rows belong."""
@@ -80,12 +82,14 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to a table without partitions."""
-        if keys := self.spec.cluster_by:
+        keys = self.spec.cluster_by
+        if keys and not self.spec.in_ranges:
             # Files cover narrow key ranges, so readers can skip most of them. The ranges come from a sample, for
             # which the rows are not to be computed twice. Their numbers let a frequent key span many files.
             numbered = rows.withColumn("row_number", F.monotonically_increasing_id()).checkpoint()
-            rows = numbered.repartitionByRange(*keys, "row_number").drop("row_number").sortWithinPartitions(*keys)
-        rows.write.parquet(self.folder.path, "append")
+            rows = numbered.repartitionByRange(*keys, "row_number").drop("row_number")
+        ordered = rows.sortWithinPartitions(*keys) if keys else rows
+        ordered.write.parquet(self.folder.path, "append", compression=self._codec())
 
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
         """In a version not yet complete, empty some partitions and make `rows` the whole content of theirs."""
@@ -93,13 +97,17 @@ class StoredTable:
             raise ValueError(f"table {self.spec.name} is not partitioned")
         target = self.folder / uuid.uuid4().hex
         labelled = rows.withColumn(_PART, F.expr(self.spec.partition_by))
-        labelled.hint("rebalance", _PART).write.parquet(target.path, partitionBy=_PART)
+        labelled.hint("rebalance", _PART).write.parquet(target.path, partitionBy=_PART, compression=self._codec())
         for number in emptied:
             self.partitions.pop(number, None)
         for name in target.names():
             if name.startswith(f"{_PART}="):
                 self.partitions[int(name.removeprefix(f"{_PART}="))] = f"{self.folder.name}/{target.name}/{name}"
 
+    def _codec(self) -> str:
+        """Zstandard, for its smaller files, unless the session names a codec."""
+        return self.folder.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
 
 class Warehouse:
     """Stored tables under one root, for one writer at a time.
@@ -173,7 +181,8 @@ class Warehouse:
         self._own_folders.add(folder.path)
         table = StoredTable(spec, schema.toNullable(), folder, notes)
         yield table
-        record = {"spec": asdict(spec), "schema": table.schema.jsonValue(), "notes": notes}
+        layout = {key: value for key, value in asdict(spec).items() if key != "in_ranges"}
+        record = {"spec": layout, "schema": table.schema.jsonValue(), "notes": notes}
         folder.write_text(_COMPLETION_FILE, json.dumps(record | {"partitions": table.partitions}, indent=2))
         self._register(table)
 
