@@ -13,6 +13,7 @@ from bidtrail.functions.times import month_of, month_start, within
 from bidtrail.functions.traffic import resolved_program
 from bidtrail.functions.urls import lot_in_url
 from bidtrail.operators.columns import BID, LOT
+from bidtrail.operators.ranges import RANGE, LotRanges, with_range
 from bidtrail.operators.relational import fill_missing, keep_first, lookup
 from bidtrail.settings import HouseAlias, Period
 
@@ -76,7 +77,7 @@ def correct_currency(bids: DataFrame, corrections: Mapping[int, str]) -> DataFra
 
 def first_bids(bids: DataFrame) -> DataFrame:
     """The earliest sighting of each bid. Later ones are page reloads and repeated deliveries."""
-    return keep_first(bids.drop("event_label"), BID, FIRST_BID_ORDER)
+    return keep_first(bids.drop("event_label"), with_range(BID, bids), FIRST_BID_ORDER)
 
 
 def first_bid_candidates(bids: DataFrame) -> DataFrame:
@@ -99,10 +100,12 @@ def follow_labels(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     return candidates.where("NOT by_label").unionByName(moved)
 
 
-def with_house_and_category(bids: DataFrame, houses: DataFrame, listed_categories: DataFrame) -> DataFrame:
+def with_house_and_category(
+    bids: DataFrame, houses: DataFrame, listed_categories: DataFrame, ranges: LotRanges
+) -> DataFrame:
     """Add the house's name and client flag, and one portal category however often the lot was listed."""
     categories = listed_categories.groupBy(*LOT).agg(*named(category_name="max(category_name)"))
-    return lookup(lookup(bids, houses, ["house_id"]), categories, LOT)
+    return ranges.lookup(lookup(bids, houses, ["house_id"]), categories, LOT).drop(RANGE)
 
 
 def registrations(events: DataFrame, houses: DataFrame, aliases: Sequence[HouseAlias]) -> DataFrame:

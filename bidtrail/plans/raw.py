@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from bidtrail.functions.times import within
 from bidtrail.operators import listings, lists, sales, tracking
+from bidtrail.operators.ranges import LotRanges
 from bidtrail.plans.run import Run, table
 from bidtrail.settings import Period
 
@@ -110,11 +111,14 @@ def first_tracked_bids(run: Run) -> DataFrame:
     return tracking.first_bids(run.rows(correct_bid_currency))
 
 
-@table(cluster_by=["lot_id", "house_id"])
+@table(cluster_by=["lot_id", "house_id"], in_ranges=True)
 def clean_tracked_bids(run: Run) -> DataFrame:
     """The earliest tracked bid per house, lot and amount, with house name and portal category."""
     listed = listings.listed_categories(run.rows(combine_listings))
-    return tracking.with_house_and_category(run.rows(first_tracked_bids), run.for_lookup(houses), listed)
+    sightings = run.rows(correct_bid_currency)
+    ranges = LotRanges(sightings, listed)
+    bids = tracking.first_bids(ranges.gather(sightings) if run.is_broadcast(houses) else sightings)
+    return tracking.with_house_and_category(bids, run.for_lookup(houses), listed, ranges)
 
 
 def shared_first_bids(run: Run) -> DataFrame:

@@ -121,6 +121,10 @@ class Run:
             return broadcast_if_few(self.rows(table))
         return F.broadcast(self.rows(table)) if self._is_small(table.bounded_by) else self.rows(table)
 
+    def is_broadcast(self, table: Table) -> bool:
+        """Whether `for_lookup` is sure to broadcast the list, so that rows joined to it stay where they are."""
+        return self._is_small(table.bounded_by)
+
     def shared(self, table: Table) -> DataFrame:
         """A table for several uses: computed once into the checkpoint folder, unless it is stored."""
         with self._lock(table):

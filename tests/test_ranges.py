@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators.ranges import RANGE, LotRanges
 from bidtrail.operators.relational import lookup
+from bidtrail.plans import raw
 from bidtrail.plans.refresh import CENTRAL_TABLES, refresh
 from bidtrail.plans.run import Run
 from bidtrail.settings import Settings
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, sql_options
 
 
 def assert_stored_as_they_lie(spark, data_dir, warehouse, monkeypatch, tables):
@@ -35,6 +36,13 @@ def test_the_central_tables_are_stored_without_another_shuffle(spark, awkward_di
     assert_stored_as_they_lie(spark, awkward_dir, warehouse, monkeypatch, CENTRAL_TABLES)
 
 
+@pytest.mark.parametrize("list_bytes", [0, 2**20])
+def test_clean_bids_are_stored_without_another_shuffle(spark, awkward_dir, warehouse, monkeypatch, list_bytes):
+    monkeypatch.setattr("bidtrail.plans.run.BROADCAST_LIMIT_BYTES", list_bytes)
+    with sql_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_stored_as_they_lie(spark, awkward_dir, warehouse, monkeypatch, [raw.clean_tracked_bids])
+
+
 @pytest.mark.parametrize("crowded_lot", ["500", "NULL"])
 def test_a_crowded_lot_finds_its_facts_in_several_tasks(spark, monkeypatch, crowded_lot):
     monkeypatch.setattr("bidtrail.operators.ranges.ROWS_PER_RANGE", 500)
