@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidtrail.functions.times import second_of
 from bidtrail.operators.columns import BID, LOT
 from bidtrail.operators.ranges import RANGE, LotRanges, with_range
-from bidtrail.operators.relational import fan_out, keep_first, lookup
+from bidtrail.operators.relational import keep_first, lookup
 
 MATCH_COLUMNS = [
     "house_id",
@@ -60,8 +60,8 @@ def bids_with_lots(bids: DataFrame, lots: DataFrame, ranges: LotRanges | None =
 
 
 def lots_with_bids(lots: DataFrame, bids: DataFrame) -> DataFrame:
-    """Like `bids_with_lots`, and one row for each sold lot that has no tracked bid."""
-    return fan_out(lots, bids, LOT).where(_IS_OF_USE)
+    """Like `bids_with_lots`, and one row for each sold lot that has no tracked bid, in ranges of lots."""
+    return LotRanges(lots, bids).fan_out(lots, bids, LOT).where(_IS_OF_USE)
 
 
 def match_bids(first_bids: DataFrame, entered_bids: DataFrame, tolerance_seconds: int) -> DataFrame:

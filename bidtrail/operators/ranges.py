@@ -60,6 +60,12 @@ class LotRanges:
         dealt = rows if RANGE in rows.columns else self.deal(rows)
         return dealt.join(copies, F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
+    def fan_out(self, rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like `relational.fan_out`. A row without a partner gets an empty one, so that one join makes all rows."""
+        partners = partners.dropna(subset=list(keys))
+        lonely = rows.select(*keys).distinct().join(partners.select(*keys).distinct(), list(keys), "left_anti")
+        return self.lookup(stack(partners, lonely), rows, keys, "inner").drop(RANGE)
+
     def _moved(self, rows: DataFrame, number: Column) -> DataFrame:
         # Spark does not count a single partition as dealt by a key.
         return rows.withColumn(RANGE, number).repartitionById(max(2, len(self.bounds) + 1), RANGE)

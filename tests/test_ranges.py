@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators.ranges import RANGE, LotRanges
 from bidtrail.operators.relational import lookup
-from bidtrail.plans import raw
+from bidtrail.plans import processed, raw
 from bidtrail.plans.refresh import CENTRAL_TABLES, refresh
 from bidtrail.plans.run import Run
 from bidtrail.settings import Settings
@@ -43,6 +43,17 @@ def test_clean_bids_are_stored_without_another_shuffle(spark, awkward_dir, wareh
         assert_stored_as_they_lie(spark, awkward_dir, warehouse, monkeypatch, [raw.clean_tracked_bids])
 
 
+def test_lots_with_their_bids_are_stored_without_another_shuffle(spark, awkward_dir, warehouse, monkeypatch):
+    assert_stored_as_they_lie(spark, awkward_dir, warehouse, monkeypatch, [processed.lots_with_tracked_bids])
+
+
+def test_fanning_out_in_ranges_is_a_left_join(spark):
+    lots = spark.range(8).selectExpr("nullif(id % 4, 0) AS lot_id", "id AS lot")
+    bids = spark.range(6).selectExpr("nullif(id % 3, 0) AS lot_id", "id AS bid")
+    joined, expected = LotRanges(lots, bids).fan_out(lots, bids, ["lot_id"]), lots.join(bids, "lot_id", "left")
+    assert rows_of(joined, *expected.columns) == rows_of(expected)
+
+
 @pytest.mark.parametrize("crowded_lot", ["500", "NULL"])
 def test_a_crowded_lot_finds_its_facts_in_several_tasks(spark, monkeypatch, crowded_lot):
     monkeypatch.setattr("bidtrail.operators.ranges.ROWS_PER_RANGE", 500)
