@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from bidtrail.operators.relational import lookup
 _PRIOR_GAIN, _PRIOR_PAIRS = 0.1, 4
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
 _VOTE_UNIT = 10**9
+# A task keeps a score in memory for each listing and category that its votes name.
+VOTES_PER_TASK = 1_000_000
 # Of titles counted per category: their ordered pairs, and those within one category.
 _PAIRS = {"pairs": "pow(sum(count), 2) - sum(count)", "agreeing": "sum(pow(count, 2) - count)"}
 
@@ -36,8 +40,10 @@ def predict_categories(listings: DataFrame, categories: DataFrame) -> DataFrame:
     pairs, agreeing, commonest = training.groupBy("category").count().agg(*overall).first()
 
     in_titles = titled.select("listing_id", F.explode("words").alias("word"))
+    votes = _word_votes(training, agreeing / pairs if pairs else 0.0).checkpoint()
     elected = (
-        lookup(in_titles, _word_votes(training, agreeing / pairs if pairs else 0.0), ["word"], "inner")
+        lookup(in_titles, votes, ["word"], "inner")
+        .repartition(_counting_tasks(in_titles, votes), "listing_id")
         .select("listing_id", F.inline("votes"))
         .groupBy("listing_id", "category")
         .agg(*named(score="sum(vote)"))
@@ -48,6 +54,13 @@ def predict_categories(listings: DataFrame, categories: DataFrame) -> DataFrame:
     return titled.join(elected, "listing_id", "left").select("listing_id", "known_category_id", "data_split", predicted)
 
 
+def _counting_tasks(in_titles: DataFrame, votes: DataFrame) -> int:
+    """The tasks among which to share the votes. Spark would go by their compressed size, which says little."""
+    uses = in_titles.groupBy("word").count().join(votes, "word")
+    (total,) = uses.selectExpr("coalesce(sum(count * size(votes)), 0)").first()
+    return max(math.ceil(total / VOTES_PER_TASK), votes.sparkSession.sparkContext.defaultParallelism)
+
+
 def _word_votes(training: DataFrame, chance: float) -> DataFrame:
     """Each word's `votes`: its titles' shares of the categories, weighted by how telling the word is.
 

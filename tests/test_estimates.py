@@ -20,7 +20,7 @@ from bidtrail.operators.listings import newest_versions
 from bidtrail.settings import TrafficSources
 from bidtrail.sources.files import FileSources
 from bidtrail.sources.schemas import SCHEMAS
-from tests.support import frame, rows_of, run_sql, write_tables
+from tests.support import frame, rows_of, run_sql, sql_options, write_tables
 
 LOTS = "house_id BIGINT, has_focus BOOLEAN, initial_price DECIMAL(14, 2), hammer_price DECIMAL(14, 2)"
 
@@ -159,6 +159,17 @@ def test_categories_come_from_training_rows_whatever_the_title(spark):
     assert set(rows_of(one_category, "predicted_category_id")) == {(7,)}
 
 
+def test_more_votes_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(categories, "VOTES_PER_TASK", 200, raising=False)
+    listings = spark.range(2000).selectExpr("id AS listing_id", "'old k' || id % 4 AS title", "id % 4 AS category_id")
+    with sql_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        predicted = categories.predict_categories(listings, spark.range(4).toDF("category_id"))
+        rows = rows_of(predicted.select("known_category_id", "predicted_category_id", F.spark_partition_id()))
+    known, guesses, tasks = zip(*rows)
+    assert guesses == known
+    assert np.bincount(tasks).max() < 100
+
+
 def test_the_price_model_beats_a_constant_rise_on_held_out_lots(spark, realistic_dir):
     lots = estimates.hammer_price_model(spark, realistic_dir).selectExpr(
         "data_split", "ln(hammer_price / opening_price)", "ln(predicted_price / hammer_price)"
