@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.functions.times import outside_months
-from bidtrail.operators import attribution, engagement, identity, journeys, reports, tracking
+from bidtrail.operators import attribution, engagement, identity, journeys, reports, sales, tracking
 from bidtrail.operators.funnel import in_reported_months
+from bidtrail.operators.ranges import LotRanges
 from bidtrail.plans import analytics, processed, raw
 from bidtrail.plans.run import Inputs, Run
 from bidtrail.settings import DEFAULTS, Settings
@@ -106,7 +107,10 @@ def bidder_cohort_retention(spark: SparkSession, inputs: Inputs, settings: Setti
     run = Run(spark, inputs, settings)
     bids, wins = run.shared(processed.identified_bids), run.rows(processed.winning_bids)
     sources = attribution.user_sources(bids, settings.traffic, settings.users_per_house)
-    return journeys.cohort_retention(run.rows(raw.extract_entered_bids), wins, sources, settings.period.months())
+    # A task keeps each user and month of its bids in memory, so it gets one range of them however many there are.
+    recorded, lots = run.read_for_period("entered_bids"), run.rows(raw.period_lots)
+    entered = sales.bids_on_lots(recorded, lots, LotRanges(recorded, run.shared(raw.extract_auction_lots)))
+    return journeys.cohort_retention(entered, wins, sources, settings.period.months())
 
 
 def multi_touch_attribution(

@@ -8,6 +8,7 @@ from bidtrail.functions.expressions import assigned, named
 from bidtrail.functions.numbers import money_sum
 from bidtrail.functions.times import month_of, within
 from bidtrail.operators.columns import LOT, SALE_COLUMNS
+from bidtrail.operators.ranges import LotRanges
 from bidtrail.operators.relational import retype, side_by_side
 from bidtrail.settings import Period
 
@@ -49,10 +50,12 @@ def timed_bids(entered_bids: DataFrame) -> DataFrame:
     return entered_bids.where("bid_ts IS NOT NULL")
 
 
-def bids_on_lots(entered_bids: DataFrame, lots: DataFrame) -> DataFrame:
-    """The bids placed on the given lots, each with its lot's auction."""
+def bids_on_lots(entered_bids: DataFrame, lots: DataFrame, ranges: LotRanges | None = None) -> DataFrame:
+    """The bids placed on the given lots, each with its lot's auction. With `ranges`, a task gets one of those."""
     bid = ["entered_bid_id", "user_id", "amount", "bid_ts", "bid_type"]
-    return timed_bids(entered_bids).join(lots, LOT).select("house_id", "auction_id", "end_ts", "lot_id", *bid)
+    timed = timed_bids(entered_bids)
+    on_lots = ranges.lookup(timed.dropna(subset=LOT), lots, LOT, "inner") if ranges else timed.join(lots, LOT)
+    return on_lots.select("house_id", "auction_id", "end_ts", "lot_id", *bid)
 
 
 def with_plain_numbers(lots: DataFrame) -> DataFrame:

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bidtrail.jobs import insights
+from bidtrail.operators import journeys
 from bidtrail.operators.ranges import RANGE, LotRanges
 from bidtrail.operators.relational import lookup
 from bidtrail.plans import processed, raw
 from bidtrail.plans.refresh import CENTRAL_TABLES, refresh
 from bidtrail.plans.run import Run
 from bidtrail.settings import Settings
-from tests.support import assert_matches_sql, rows_of, sql_options
+from tests.support import assert_matches_sql, rows_of, sql_options, write_tables
 
 
 def assert_stored_as_they_lie(spark, data_dir, warehouse, monkeypatch, tables):
@@ -62,3 +64,23 @@ def test_a_crowded_lot_finds_its_facts_in_several_tasks(spark, monkeypatch, crow
     joined = LotRanges(bids).lookup(bids, facts, ["lot_id"]).drop(RANGE)
     assert rows_of(joined) == rows_of(lookup(bids, facts, ["lot_id"]))
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1000,)
+
+
+def test_cohorts_are_summed_up_from_a_bounded_number_of_bids_per_task(spark, tmp_path, monkeypatch):
+    day = "2025-03-01"
+    data_dir = write_tables(
+        tmp_path,
+        auctions=[(1, 101, day, day)],
+        inventory=[(lot, 101, 1, None, day) for lot in range(50)],
+        entered_bids=[(bid, 101, bid % 50, bid, 10, day, "direct") for bid in range(1000)],
+    )
+    task_rows, cohort_retention = [], journeys.cohort_retention
+
+    def measured(entered, *others):
+        task_rows.extend(rows_of(entered.groupBy(F.spark_partition_id()).count(), "count"))
+        return cohort_retention(entered, *others)
+
+    monkeypatch.setattr(journeys, "cohort_retention", measured)
+    monkeypatch.setattr("bidtrail.operators.ranges.ROWS_PER_RANGE", 200)
+    assert_matches_sql(insights.bidder_cohort_retention(spark, data_dir), data_dir, "bidder_cohort_retention")
+    assert max(task_rows) < (300,)
